@@ -62,7 +62,9 @@ def _backlog_columns(rows: DataFrame, priority: str | None) -> DataFrame:
     return rows.select(*cols)
 
 
-_BACKLOG_ORDER = [F.col("camera_idx").asc_nulls_last(), F.col("cksum").asc_nulls_last(), F.col("path").asc()]
+def _backlog_order() -> list[Column]:
+    """Camera ascending with nulls last, then checksum (nulls last), then path."""
+    return [F.col("camera_idx").asc_nulls_last(), F.col("cksum").asc_nulls_last(), F.col("path").asc()]
 
 
 def _ordered_checksums() -> Column:
@@ -76,7 +78,7 @@ def camera_batches(backlog: DataFrame, limit: int = 1000) -> DataFrame:
 
     The limit counts frames before grouping; it is a bounded top-N, kept by every partition and merged.
     """
-    top = backlog.orderBy(*_BACKLOG_ORDER).limit(limit)
+    top = backlog.orderBy(*_backlog_order()).limit(limit)
     return top.groupBy("camera_idx").agg(_ordered_checksums().alias("checksums"))
 
 
@@ -149,7 +151,7 @@ def priority_batches(tiered: DataFrame, n_images: int = 1000) -> DataFrame:
     the whole fill is one global top-N over (tier, camera, checksum, path): every partition keeps its
     first ``n_images`` rows and the merge keeps the overall first ones.
     """
-    top = tiered.orderBy(F.col("tier").asc(), *_BACKLOG_ORDER).limit(n_images)
+    top = tiered.orderBy(F.col("tier").asc(), *_backlog_order()).limit(n_images)
     return top.groupBy("tier", "operation", "camera_idx").agg(_ordered_checksums().alias("checksums")).select(
         F.col("tier").cast("int").alias("tier"), "operation", "camera_idx", "checksums"
     )

@@ -21,10 +21,19 @@ from reefcat.streaming.state import run_folding_stream
 
 
 def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A typed Parquet stream of catalogue rows of kind ``name`` (``raw_files``, ``status_events``...)."""
+    """A typed Parquet stream of catalogue rows of kind ``name`` (``raw_files``, ``status_events``...).
+
+    ``path`` is a folder that receives new Parquet files, or one Parquet file.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        # A single file: watch its folder for files of that name.
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
 
 
