@@ -118,9 +118,32 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+_STORED_SCHEMAS: dict[tuple[str, int], T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in the Parquet table at ``path``.
+
+    Inferring it reads file footers, so it is remembered per path and modification time; a table
+    whose modification time is unknown is inferred every time.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    mtime = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath) \
+        .getModificationTime()
+    key = (path, mtime)
+    if mtime <= 0 or key not in _STORED_SCHEMAS:
+        schema = spark.read.parquet(path).schema
+        if mtime <= 0:
+            return schema
+        _STORED_SCHEMAS[key] = schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Typed scan of one catalogue table; columns absent from the stored data take their defaults."""
-    return conform(spark.read.parquet(table_path(location, name)), name)
+    path = table_path(location, name)
+    return conform(spark.read.schema(stored_schema(spark, path)).parquet(path), name)
 
 
 def priority_ranks(spark: SparkSession) -> DataFrame:
