@@ -70,6 +70,14 @@ def update_join(
     on = [on] if isinstance(on, str) else list(on)
     target_on = on if target_on is None else ([target_on] if isinstance(target_on, str) else list(target_on))
     columns = list(columns)
+    # Rows with a null key never match; keeping them out of the join keeps them out of one
+    # shuffle partition (most frames carry no job id, for example).
+    no_key = None
+    for k in target_on:
+        term = F.col(k).isNull()
+        no_key = term if no_key is None else no_key | term
+    unmatched = target.where(no_key)
+    target = target.where(~no_key)
     renamed = changes.select(
         *[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)],
         *[F.col(c).alias(f"__v_{c}") for c in columns],
@@ -86,7 +94,7 @@ def update_join(
             out.append(F.when(F.col("__matched"), F.col(f"__v_{c}")).otherwise(target[c]).alias(c))
         else:
             out.append(target[c])
-    return joined.select(*out)
+    return joined.select(*out).unionByName(unmatched)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -180,11 +180,12 @@ def release_jobs(images: DataFrame, released: DataFrame) -> tuple[DataFrame, Dat
     for job_type, column in JOB_COLUMNS.items():
         ids = released.where(F.col("job_type") == job_type).select(F.col("job_id").alias("__rel")).distinct()
         touched.append(images.join(ids, images[column] == ids["__rel"], "left_semi").select("path"))
-        joined = out.join(ids, out[column] == ids["__rel"], "left")
-        out = joined.select(
-            *[F.when(F.col("__rel").isNotNull(), F.lit(None).cast("string")).otherwise(out[c]).alias(c)
-              if c == column else out[c] for c in out.columns]
-        )
+        # Frames without a job id pass around the join, so their null keys never meet in one partition.
+        stamped = out.where(F.col(column).isNotNull()).join(ids, F.col(column) == ids["__rel"], "left")
+        out = stamped.select(
+            *[F.when(F.col("__rel").isNotNull(), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
+              if c == column else F.col(c) for c in out.columns]
+        ).unionByName(out.where(F.col(column).isNull()))
     changed_paths = union_all(touched).distinct()
     changed = out.join(changed_paths, "path", "left_semi").select(
         "path", "preprocess_job_id", "preprocess_laser_job_id"

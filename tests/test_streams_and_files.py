@@ -130,3 +130,19 @@ def test_store_then_fetch_round_trip(spark, tmp_path):
     (root / "d" / "P1.ORF").unlink()
     gone = {r["key"]: r["error"] for r in blobs.fetch_blobs(keys, images, canonical, mounts, 40).collect()}
     assert gone[key] == "missing"
+
+
+def test_tags_decoded_on_executors(spark):
+    # Made-up file bytes: the decoder below reads a time and a serial from plain text.
+    listing = table(spark, "raw_files", [
+        {"data_path": 1, "path": "d/P1.JPG", "content": b"T=2024:05:11 17:49:01"},
+        {"data_path": 1, "path": "d/P1.ORF", "content": b"S=  BH123\t"},
+        {"data_path": 1, "path": "d/P2.ORF", "content": b"\xff"},
+    ])
+
+    def decoder(content: bytes, path: str):
+        text = content.decode("ascii")
+        return (text[2:], None) if text.startswith("T=") else (None, text[2:])
+
+    got = {r["path"]: (r["tag_datetime"], r["tag_serial"]) for r in files.decode_tags(listing, decoder).collect()}
+    assert got == {"d/P1.JPG": ("2024:05:11 17:49:01", None), "d/P1.ORF": (None, "  BH123\t"), "d/P2.ORF": (None, None)}
