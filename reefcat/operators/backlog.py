@@ -28,30 +28,39 @@ def canonical_frames(images: DataFrame, canonical: DataFrame, priority: str | No
 
 
 def preprocess_backlog(
-    images: DataFrame, canonical: DataFrame, cameras: DataFrame, priority: str | None = "HIGH"
+    images: DataFrame, canonical: DataFrame, cameras: DataFrame, priority: str | None = "HIGH",
+    exclude_assigned: bool = False,
 ) -> DataFrame:
     """Frames waiting for a preprocessed JPEG: ``path, cksum, camera_idx`` (+ ``priority`` when None).
 
     Non-ignored frames of canonical dives of that priority without a preprocessed JPEG. A checksum
-    copied into several canonical dives appears once per copy; recorded assignments do not exclude.
+    copied into several canonical dives appears once per copy. Recorded assignments do not exclude a
+    frame unless ``exclude_assigned`` is set (then frames holding a preprocess job id are left out).
     """
     rows = canonical_frames(images, canonical, priority).where(
         ~F.col("ignore") & F.col("preprocess_jpeg_path").isNull()
     )
+    if exclude_assigned:
+        rows = rows.where(F.col("preprocess_job_id").isNull())
     return _backlog_columns(with_camera_idx(rows, cameras), priority)
 
 
 def laser_jpeg_backlog(
     images: DataFrame, canonical: DataFrame, laser_labels: DataFrame, cameras: DataFrame,
-    priority: str | None = "HIGH",
+    priority: str | None = "HIGH", exclude_assigned: bool = False,
 ) -> DataFrame:
-    """Frames with a complete laser label still waiting for a laser JPEG; columns as the preprocess backlog."""
+    """Frames with a complete laser label still waiting for a laser JPEG; columns as the preprocess backlog.
+
+    ``exclude_assigned`` leaves out frames that already hold a laser preprocessing job id.
+    """
     done = laser_labels.where(F.col("complete")).select(F.col("cksum").alias("image_md5"))
     rows = (
         canonical_frames(images, canonical, priority)
         .where(~F.col("ignore") & F.col("preprocess_laser_jpeg_path").isNull())
         .join(done, "image_md5", "left_semi")
     )
+    if exclude_assigned:
+        rows = rows.where(F.col("preprocess_laser_job_id").isNull())
     return _backlog_columns(with_camera_idx(rows, cameras), priority)
 
 
@@ -129,15 +138,15 @@ DEFAULT_TIERS = [
 
 def tiered_backlog(
     images: DataFrame, canonical: DataFrame, laser_labels: DataFrame, cameras: DataFrame,
-    tiers: Sequence[tuple[int, str, str, str]] = DEFAULT_TIERS,
+    tiers: Sequence[tuple[int, str, str, str]] = DEFAULT_TIERS, exclude_assigned: bool = False,
 ) -> DataFrame:
     """All tier rows at once: ``tier, operation, path, cksum, camera_idx``."""
     parts = []
     for tier, operation, kind, priority in tiers:
         if kind == "preprocess":
-            rows = preprocess_backlog(images, canonical, cameras, priority)
+            rows = preprocess_backlog(images, canonical, cameras, priority, exclude_assigned)
         elif kind == "laser_jpeg":
-            rows = laser_jpeg_backlog(images, canonical, laser_labels, cameras, priority)
+            rows = laser_jpeg_backlog(images, canonical, laser_labels, cameras, priority, exclude_assigned)
         else:
             raise ValueError(f"unknown backlog kind {kind!r}")
         parts.append(rows.select(F.lit(tier).alias("tier"), F.lit(operation).alias("operation"), "*"))

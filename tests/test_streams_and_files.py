@@ -117,6 +117,18 @@ def test_store_then_fetch_round_trip(spark, tmp_path):
     assert new_images.where(F.col("preprocess_jpeg_path").isNotNull()).count() == 2
     stored_file = tmp_path / "store" / f"{key}.JPG"
     assert hashlib.md5(stored_file.read_bytes()).hexdigest() == hashlib.md5(content).hexdigest()
+    back = {r["key"]: (r["content"], r["error"]) for r in blobs.fetch_derived(
+        spark.createDataFrame([(key,), ("nope",)], "key string"), new_images, canonical,
+        str(tmp_path / "store")).collect()}
+    assert hashlib.md5(bytes(back[key][0])).hexdigest() == hashlib.md5(content).hexdigest()
+    assert back["nope"] == (None, "unknown")
+    package = tmp_path / "lens.pkg"
+    package.write_bytes(b"lens")
+    cameras = table(spark, "cameras", [{"idx": 3, "serial_number": "S", "lens_cal_path": str(package)},
+                                       {"idx": 4, "serial_number": "T"}])
+    lens = {r["key"]: (r["content"], r["error"]) for r in blobs.fetch_lens_packages(
+        spark.createDataFrame([("3",), ("4",)], "key string"), cameras, 100).collect()}
+    assert lens == {"3": (bytearray(b"lens"), None), "4": (None, "unknown")}
 
     root = tmp_path / "root"
     (root / "d").mkdir(parents=True)
