@@ -196,3 +196,127 @@ def exception_reports(
             F.lit("unknown_checksum").alias("kind"), F.col("cksum").alias("key"),
             F.lit("no usable raw copy").alias("detail")),
     ])
+
+
+def label_bounds_audit(tasks: DataFrame, laser_labels: DataFrame, headtail_labels: DataFrame) -> DataFrame:
+    """Label points outside the image they were drawn on.
+
+    The image size of a checksum is the ``original_width`` and ``original_height`` of the first result
+    of its latest annotated task (largest ``seq``) of that label kind. One row per point outside
+    ``0 <= x < width`` or ``0 <= y < height``: ``kind, cksum, task_id, point, x, y, width, height``.
+    Labels whose checksum has no sized task, and points without coordinates, are not checked.
+    """
+    from reefcat.functions.values import HEADTAIL_PROJECTS, LASER_PROJECTS
+    from reefcat.operators.labels import keyed_tasks
+
+    def sizes(projects: list[int]) -> DataFrame:
+        first = F.get(F.get(F.col("annotations"), 0)["result"], 0)
+        sized = keyed_tasks(tasks, projects).select("cksum", "seq", first["original_width"].alias("w"),
+                                                    first["original_height"].alias("h"))
+        return sized.where(F.col("w").isNotNull() & F.col("h").isNotNull()).groupBy("cksum").agg(
+            F.max_by(F.struct("w", "h"), "seq").alias("size")
+        ).select("cksum", F.col("size.w").alias("width"), F.col("size.h").alias("height"))
+
+    laser = laser_labels.select(F.lit("laser").alias("kind"), "cksum", "task_id", F.lit("laser").alias("point"),
+                                "x", "y").join(sizes(LASER_PROJECTS), "cksum")
+    ht = headtail_labels.join(sizes(HEADTAIL_PROJECTS), "cksum")
+    heads = ht.select(F.lit("headtail").alias("kind"), "cksum", "task_id", F.lit("head").alias("point"),
+                      F.col("head_x").alias("x"), F.col("head_y").alias("y"), "width", "height")
+    tails = ht.select(F.lit("headtail").alias("kind"), "cksum", "task_id", F.lit("tail").alias("point"),
+                      F.col("tail_x").alias("x"), F.col("tail_y").alias("y"), "width", "height")
+    cols = ["kind", "cksum", "task_id", "point", "x", "y", "width", "height"]
+    points = union_all([p.select(*cols) for p in (laser, heads, tails)]).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
+    outside = (F.col("x") < 0) | (F.col("x") >= F.col("width")) | (F.col("y") < 0) | (F.col("y") >= F.col("height"))
+    return points.where(outside)
+
+
+LABEL_BOUNDS_AUDIT_SQL = """
+WITH latest AS (
+  SELECT id AS task_id, project_id, seq, data.img AS url, annotations FROM annotation_tasks
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+),
+sized AS (
+  SELECT CASE WHEN project_id IN (42, 43) THEN 'laser' ELSE 'headtail' END AS kind,
+         regexp_replace(regexp_extract(regexp_extract(url, '^([^?#]*)', 1), '[^/]*$'), '\\.[^.]*$', '') AS cksum,
+         seq, annotations[1].result[1].original_width AS w, annotations[1].result[1].original_height AS h
+  FROM latest WHERE project_id IN (42, 43, 44, 45)
+),
+sizes AS (
+  SELECT kind, cksum, arg_max(w, seq) AS width, arg_max(h, seq) AS height FROM sized
+  WHERE w IS NOT NULL AND h IS NOT NULL GROUP BY kind, cksum
+),
+pts AS (
+  SELECT 'laser' AS kind, cksum, task_id, 'laser' AS point, x, y FROM laser_labels
+  UNION ALL SELECT 'headtail', cksum, task_id, 'head', head_x, head_y FROM headtail_labels
+  UNION ALL SELECT 'headtail', cksum, task_id, 'tail', tail_x, tail_y FROM headtail_labels
+)
+SELECT p.kind, p.cksum, p.task_id, p.point, p.x, p.y, s.width, s.height
+FROM pts p JOIN sizes s ON s.kind = p.kind AND s.cksum = p.cksum
+WHERE p.x IS NOT NULL AND p.y IS NOT NULL AND (p.x < 0 OR p.x >= s.width OR p.y < 0 OR p.y >= s.height)
+"""
+
+
+def orphan_derivatives(images: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Derived JPEG paths recorded on frames whose checksum has no usable raw copy.
+
+    Such files can no longer be served or regenerated from a curated copy. One row per (frame,
+    column): ``path, column, file, image_md5``.
+    """
+    from reefcat.operators.common import known_checksums
+
+    known = known_checksums(images, canonical).select(F.col("cksum").alias("image_md5"))
+    parts = [
+        images.where(F.col(c).isNotNull()).select("path", F.lit(c).alias("column"), F.col(c).alias("file"), "image_md5")
+        for c in ("preprocess_jpeg_path", "preprocess_laser_jpeg_path")
+    ]
+    rows = union_all(parts)
+    return rows.where(F.col("image_md5").isNull()).unionByName(rows.join(known, "image_md5", "left_anti")
+                                                               .select("path", "column", "file", "image_md5")).distinct()
+
+
+ORPHAN_DERIVATIVES_SQL = """
+WITH known AS (
+  SELECT DISTINCT image_md5 FROM images
+  WHERE NOT ignore AND image_md5 IS NOT NULL AND dive IN (SELECT path FROM canonical_dives)
+),
+d AS (
+  SELECT path, 'preprocess_jpeg_path' AS "column", preprocess_jpeg_path AS file, image_md5 FROM images
+  WHERE preprocess_jpeg_path IS NOT NULL
+  UNION ALL
+  SELECT path, 'preprocess_laser_jpeg_path', preprocess_laser_jpeg_path, image_md5 FROM images
+  WHERE preprocess_laser_jpeg_path IS NOT NULL
+)
+SELECT DISTINCT * FROM d WHERE image_md5 IS NULL OR image_md5 NOT IN (SELECT image_md5 FROM known)
+"""
+
+
+def camera_clock_drift(images: DataFrame, dives: DataFrame, unset_before: str = "2001-01-01",
+                       tolerance_days: int = 1) -> DataFrame:
+    """Frames whose camera clock looks wrong: ``path, dive, date, dive_date, problem``.
+
+    ``unset_clock``: captured before ``unset_before`` (a camera that lost its time falls back to its
+    epoch). ``off_dive_date``: more than ``tolerance_days`` from the recorded date of its folder.
+    Undated frames and folders are not checked.
+    """
+    d = dives.where(F.col("date").isNotNull()).select(F.col("path").alias("dive"), F.col("date").alias("dive_date"))
+    dated = images.where(F.col("date").isNotNull()).select("path", "dive", "date")
+    checked = dated.join(d, "dive", "left")
+    day = F.to_date("date")
+    problem = (
+        F.when(day < F.lit(unset_before).cast("date"), F.lit("unset_clock"))
+        .when(F.abs(F.datediff(day, F.col("dive_date"))) > tolerance_days, F.lit("off_dive_date"))
+    )
+    return checked.select("path", "dive", "date", "dive_date", problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
+CAMERA_CLOCK_DRIFT_SQL = """
+WITH c AS (
+  SELECT i.path, i.dive, i.date, d.date AS dive_date,
+         CASE WHEN CAST(i.date AS DATE) < DATE '2001-01-01' THEN 'unset_clock'
+              WHEN abs(date_diff('day', d.date, CAST(i.date AS DATE))) > 1 THEN 'off_dive_date' END AS problem
+  FROM images i LEFT JOIN dives d ON d.path = i.dive AND d.date IS NOT NULL
+  WHERE i.date IS NOT NULL
+)
+SELECT * FROM c WHERE problem IS NOT NULL
+"""

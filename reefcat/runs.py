@@ -406,3 +406,18 @@ def stream_discovery(spark: SparkSession, location: str) -> DataFrame:
 def read_catalog(spark: SparkSession, location: str) -> DataFrame:
     """Typed read of ``images`` with defaults for columns that older data lacks."""
     return _cat(spark, location).images.select("path", "dive", "image_md5", "ignore", "field_cal_ignore")
+
+
+def label_bounds_audit(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    return R.label_bounds_audit(c.annotation_tasks, c.laser_labels, c.headtail_labels)
+
+
+def orphan_derivatives(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    return R.orphan_derivatives(c.images, c.canonical_dives)
+
+
+def camera_clock_drift(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    return R.camera_clock_drift(c.images, c.dives)

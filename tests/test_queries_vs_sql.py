@@ -74,6 +74,9 @@ CASES = [
     ("progress_report", R.PROGRESS_REPORT_SQL),
     ("catalog_summary", R.catalog_summary_sql(D.ELECT_CANONICAL_DIVES_SQL)),
     ("audit_constraints", R.AUDIT_CONSTRAINTS_SQL),
+    ("label_bounds_audit", R.LABEL_BOUNDS_AUDIT_SQL),
+    ("orphan_derivatives", R.ORPHAN_DERIVATIVES_SQL),
+    ("camera_clock_drift", R.CAMERA_CLOCK_DRIFT_SQL),
 ]
 
 SCALES = ["sf0.01", "odd"]
