@@ -158,3 +158,29 @@ def test_tags_decoded_on_executors(spark):
 
     got = {r["path"]: (r["tag_datetime"], r["tag_serial"]) for r in files.decode_tags(listing, decoder).collect()}
     assert got == {"d/P1.JPG": ("2024:05:11 17:49:01", None), "d/P1.ORF": (None, "  BH123\t"), "d/P2.ORF": (None, None)}
+
+
+def test_uri_roots_write_and_read_in_place(spark, tmp_path, monkeypatch):
+    # Spark gives its checkpoint folder as a URI ("file:/..."); blob tasks must open it as one.
+    work = tmp_path / "cwd"
+    work.mkdir()
+    monkeypatch.chdir(work)
+    key = hashlib.md5(b"raw").hexdigest()
+    images = table(spark, "images", [{"path": "d/P1.ORF", "dive": "d", "image_md5": key, "data_path": 1}])
+    canonical = table(spark, "canonical_dives", [{"path": "d", "priority": "LOW"}])
+    uploads = spark.createDataFrame([(key, b"jpeg")], "key string, content binary")
+    store = f"file:{tmp_path}/store"
+    stored, new_images = blobs.store_derivatives(uploads, images, canonical, store)
+    assert stored.count() == 1
+    assert (tmp_path / "store" / f"{key}.JPG").read_bytes() == b"jpeg"
+    back = blobs.fetch_derived(spark.createDataFrame([(key,)], "key string"), new_images, canonical, store)
+    assert [bytes(r["content"]) for r in back.collect()] == [b"jpeg"]
+
+    (tmp_path / "root" / "d").mkdir(parents=True)
+    (tmp_path / "root" / "d" / "P1.ORF").write_bytes(b"raw")
+    mounts = spark.createDataFrame([(1, f"file:{tmp_path}/root/")], "idx int, local_root string")
+    got = blobs.fetch_blobs(spark.createDataFrame([(key,)], "key string"), images, canonical, mounts, 40)
+    assert [(bytes(r["content"]), r["error"]) for r in got.collect()] == [(b"raw", None)]
+    walked = files.list_on_executors(mounts)
+    assert [(r["path"], r["length"]) for r in walked.collect()] == [("d/P1.ORF", 3)]
+    assert list(work.iterdir()) == []
