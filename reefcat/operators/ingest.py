@@ -68,14 +68,12 @@ QUALIFY row_number() OVER (PARTITION BY data_path, path ORDER BY modification_ti
 """
 
 
-def register_new_files(listing: DataFrame, images: DataFrame, dives: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Add raw files whose relative path is not catalogued yet, and their folders.
+def new_files(listing: DataFrame, images: DataFrame, dives: DataFrame) -> DataFrame:
+    """Raw files whose relative path is not catalogued yet: ``path, dive, data_path, image_md5, ignore, new_dive``.
 
     The catalogue key is the relative path alone, so a path listed under several roots is added once,
     with the smallest root. Known paths are dropped by an anti-join on the path-only listing before
-    any content is hashed. Returns ``(added, images, dives)``: ``added`` is ``path, dive, data_path,
-    image_md5, ignore, new_dive``; the new tables are the old ones with the rows appended. A second run
-    on the new tables adds nothing.
+    any content is hashed. ``new_dive`` marks folders not yet in ``dives``.
     """
     candidates = scan_raw_files(listing)
     new_paths = (
@@ -85,7 +83,7 @@ def register_new_files(listing: DataFrame, images: DataFrame, dives: DataFrame)
     raw = listing.where(is_raw_file("path")).join(new_paths, ["data_path", "path"], "left_semi")
     hashed = latest_listing(raw).select("data_path", "path", "image_md5")
     known_dives = dives.select(F.col("path").alias("dive")).distinct().withColumn("__had", F.lit(True))
-    added = (
+    return (
         hashed.withColumn("dive", parent_folder("path"))
         .join(known_dives, "dive", "left")
         .select(
@@ -93,6 +91,14 @@ def register_new_files(listing: DataFrame, images: DataFrame, dives: DataFrame)
             F.col("__had").isNull().alias("new_dive"),
         )
     )
+
+
+def append_new_files(added: DataFrame, images: DataFrame, dives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``images`` and ``dives`` with the rows of :func:`new_files` appended (new folders once each).
+
+    Pass the stored ``added`` table so the appended tables read it rather than hash files again; the
+    old tables are read as they are, so only the new rows are ever written before the next step.
+    """
     image_rows = added.select(
         *[
             (F.col(f.name) if f.name in ("path", "dive", "data_path", "image_md5", "ignore")
@@ -107,7 +113,17 @@ def register_new_files(listing: DataFrame, images: DataFrame, dives: DataFrame)
             for f in SCHEMAS["dives"].fields
         ]
     )
-    return added, images.unionByName(image_rows.select(*images.columns)), dives.unionByName(dive_rows.select(*dives.columns))
+    return images.unionByName(image_rows.select(*images.columns)), dives.unionByName(dive_rows.select(*dives.columns))
+
+
+def register_new_files(listing: DataFrame, images: DataFrame, dives: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Add raw files whose relative path is not catalogued yet, and their folders.
+
+    Returns ``(added, images, dives)``: ``added`` is :func:`new_files`; the new tables are the old ones
+    with the rows appended (:func:`append_new_files`). A second run on the new tables adds nothing.
+    """
+    added = new_files(listing, images, dives)
+    return (added, *append_new_files(added, images, dives))
 
 
 REGISTER_NEW_FILES_SQL = f"""

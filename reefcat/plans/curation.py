@@ -79,12 +79,12 @@ def discovery_pass(catalog: Catalog, listing: DataFrame, out: str) -> DiscoveryR
     Ingest new files (hashing only those), read capture times and serials once per checksum and set
     them on every copy, refingerprint and date every folder, assign cameras to canonical folders,
     propose canonical copies and write the pass's exception report. Every intermediate table is
-    written to ``out`` and read back, so each step starts from stored data.
+    written to ``out`` and read back, so each step starts from stored data. The appended files are
+    stored on their own and read beside the old tables, so ``images`` is written once per pass, after
+    enrichment, and files are hashed once.
     """
-    added, images, dives = G.register_new_files(listing, catalog.images, catalog.dives)
-    registered = write_table(added, out, "registered_files")
-    images = write_table(images, f"{out}/stage", "images")
-    dives = write_table(dives, f"{out}/stage", "dives")
+    registered = write_table(G.new_files(listing, catalog.images, catalog.dives), out, "registered_files")
+    images, dives = G.append_new_files(registered, catalog.images, catalog.dives)
 
     times = write_table(G.extract_capture_times(images, listing), out, "capture_times")
     serials = write_table(G.extract_camera_serials(images, listing), out, "camera_serials")

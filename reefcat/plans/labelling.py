@@ -18,7 +18,6 @@ def laser_label_import(catalog: Catalog, out: str) -> DataFrame:
     """
     tasks = catalog.annotation_tasks.where(F.col("project_id").isin(LASER_PROJECTS))
     _, laser, _ = L.register_label_tasks(catalog.laser_labels, catalog.headtail_labels, tasks)
-    laser = write_table(laser, f"{out}/stage", "laser_labels")
     points = L.laser_points(tasks)
     quarantined = L.keyed_tasks(tasks, LASER_PROJECTS).join(points.select("task_id"), "task_id", "left_anti") \
         .select("task_id", "cksum", F.lit("no usable point").alias("reason"))
@@ -33,7 +32,6 @@ def headtail_label_import(catalog: Catalog, out: str) -> DataFrame:
     """
     tasks = catalog.annotation_tasks.where(F.col("project_id").isin(HEADTAIL_PROJECTS))
     _, _, headtail = L.register_label_tasks(catalog.laser_labels, catalog.headtail_labels, tasks)
-    headtail = write_table(headtail, f"{out}/stage", "headtail_labels")
     points = write_table(L.headtail_points(tasks), out, "headtail_points")
     write_table(points.where(~F.col("accepted")).select("task_id", "cksum", "reason"), out, "headtail_rejects")
     return write_table(L.apply_headtail_labels(headtail, points), out, "headtail_labels")
