@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefcat.functions.values import (
@@ -17,6 +17,7 @@ from reefcat.functions.values import (
     STATUS_NAMES, status_code,
 )
 from reefcat.operators.common import union_all, update_join
+from reefcat.operators.sequences import ordered_steps
 
 JOB_ID_PATTERN = r"^[0-9a-f]{32}$"
 
@@ -136,15 +137,14 @@ def job_status_history(validated: DataFrame) -> DataFrame:
     """Accepted status changes of each job in ``seq`` order, with the time since the previous one.
 
     Columns ``job_id, seq, job_status, ts, step, seconds_since_previous`` (negative for a report whose
-    time is earlier than its predecessor's; null for the first step).
+    time is earlier than its predecessor's; null for the first step). A job with a huge share of the
+    reports is split over several tasks (:func:`~reefcat.operators.sequences.ordered_steps`).
     """
-    ok = validated.where("accepted")
-    w = Window.partitionBy("job_id").orderBy("seq")
-    prev = F.lag("ts").over(w)
-    return ok.select(
-        "job_id", "seq", "job_status", "ts",
-        F.row_number().over(w).cast("int").alias("step"),
-        ((F.unix_micros("ts") - F.unix_micros(prev)) / F.lit(1e6)).alias("seconds_since_previous"),
+    ok = validated.where("accepted").select("job_id", "seq", "job_status", "ts")
+    stepped = ordered_steps(ok, "job_id", "seq", "ts")
+    return stepped.select(
+        "job_id", "seq", "job_status", "ts", F.col("step").cast("int").alias("step"),
+        ((F.unix_micros("ts") - F.unix_micros("previous")) / F.lit(1e6)).alias("seconds_since_previous"),
     )
 
 

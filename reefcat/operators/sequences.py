@@ -1,0 +1,93 @@
+"""Running position and previous value within each key, without gathering a key into one task.
+
+A window partitioned by key sends every row of a key to one task, so a key holding a third of all
+rows is sorted and scanned by a single task. :func:`ordered_steps` range-partitions by ``(key,
+order)`` instead: a hot key is cut into consecutive slices over several tasks. Each slice is numbered
+locally in one vectorised pass over the sorted partition; keys that carry over from earlier
+partitions then take an offset and a previous value from a summary with at most one row per
+partition, which is broadcast.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reefcat.operators.common import ship_to_executors
+from reefcat.session import work_root
+
+ship_to_executors(__name__)
+
+
+def _local_steps(key: str, value: str):
+    """Number rows within runs of equal ``key`` in a sorted partition and take the previous ``value``.
+
+    Runs continue across Arrow batches of the same partition.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        started, last_key, last_value, carried = False, None, None, 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            keys = batch.column(key).to_numpy(zero_copy_only=False)
+            values = batch.column(value)
+            new = np.empty(n, dtype=bool)
+            new[0] = not started or keys[0] != last_key
+            new[1:] = keys[1:] != keys[:-1]
+            idx = np.arange(n)
+            start = np.maximum.accumulate(np.where(new, idx, 0))
+            step = idx - start + 1
+            if not new[0]:
+                step[start == 0] += carried
+            shifted = values.slice(0, n - 1)
+            head = pa.array([last_value if not new[0] else None], values.type)
+            prev = pc.if_else(pa.array(~new), pa.concat_arrays([head, shifted]), pa.nulls(n, values.type))
+            started, last_key, carried, last_value = True, keys[-1], int(step[-1]), values[n - 1].as_py()
+            yield batch.append_column("__step", pa.array(step, pa.int64())).append_column("__prev", prev)
+    return run
+
+
+def ordered_steps(df: DataFrame, key: str, order: str, value: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``step`` (1, 2, ... within ``key`` by ``order``) and ``previous`` (``value`` of the
+    row before, null for a key's first row).
+
+    ``order`` must be unique within a key. Rows with a null key form one key of their own.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    spread = df.repartitionByRange(partitions, key, order) if partitions else df.repartitionByRange(key, order)
+    sorted_rows = spread.sortWithinPartitions(key, order).withColumn("__pid", F.spark_partition_id())
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sorted_rows.schema.fields)
+    value_type = sorted_rows.schema[value].dataType.simpleString()
+    # Stored so the partition ids seen by the summary and by the rows are the same ones.
+    local = sorted_rows.mapInArrow(
+        _local_steps(key, value), f"{fields}, __step bigint, __prev {value_type}"
+    ).checkpoint()
+    ends = local.groupBy("__pid").agg(
+        F.min(F.struct(F.col(key).alias("k"), F.col(order).alias("o"))).alias("first"),
+        F.max(F.struct(F.col(key).alias("k"), F.col(order).alias("o"), F.col("__step").alias("n"),
+                       F.col(value).alias("v"))).alias("last"),
+    )
+    firsts = ends.select("__pid", F.col("first.k").alias("__key"))
+    lasts = ends.select(F.col("__pid").alias("__q"), F.col("last.k").alias("__qkey"),
+                        F.col("last.n").alias("__n"), F.col("last.v").alias("__v"))
+    carry = (
+        firsts.join(lasts, firsts["__key"].eqNullSafe(lasts["__qkey"]) & (lasts["__q"] < firsts["__pid"]))
+        .groupBy("__pid", "__key")
+        .agg(F.sum("__n").alias("__offset"), F.max_by("__v", "__q").alias("__carried"))
+    )
+    joined = local.join(
+        F.broadcast(carry), (local["__pid"] == carry["__pid"]) & local[key].eqNullSafe(carry["__key"]), "left"
+    )
+    continues = carry["__offset"].isNotNull()
+    return joined.select(
+        *[local[c] for c in df.columns],
+        (local["__step"] + F.coalesce(carry["__offset"], F.lit(0))).alias("step"),
+        F.when(continues & (local["__step"] == 1), carry["__carried"]).otherwise(local["__prev"]).alias("previous"),
+    )

@@ -1,0 +1,43 @@
+"""Step numbers and previous values per key equal a window's, also when one key spans many tasks."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from reefcat.operators.sequences import ordered_steps
+
+
+def _by_window(df):
+    w = Window.partitionBy("k").orderBy("o")
+    return df.select("k", "o", "v", F.row_number().over(w).alias("step"), F.lag("v").over(w).alias("previous"))
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+
+
+def test_hot_key_split_over_partitions_matches_window(spark):
+    base = datetime(2025, 1, 1)
+    rows = [("hot", i, base + timedelta(seconds=(i * 37) % 101)) for i in range(3000)]
+    rows += [(f"job{j}", i, base + timedelta(seconds=i)) for j in range(40) for i in range(j % 5 + 1)]
+    rows += [(None, i, None if i % 2 else base) for i in range(7)]
+    rows += [("gaps", i, None) for i in (5, 9, 11)]
+    df = spark.createDataFrame(rows, "k string, o int, v timestamp")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        got = ordered_steps(df, "k", "o", "v", partitions=8)
+        assert _rows(got.select("k", "o", "v", "step", "previous")) == _rows(_by_window(df))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+
+def test_hot_key_is_cut_into_several_partitions(spark):
+    df = spark.range(4000).select(F.lit("hot").alias("k"), F.col("id").alias("o"), F.col("id").alias("v"))
+    got = ordered_steps(df, "k", "o", "v", partitions=4)
+    per_task = got.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) >= 2
+    assert _rows(got) == _rows(_by_window(df))
