@@ -124,14 +124,44 @@ GROUP BY c.checksum
 """
 
 
-def remap_paths(paths: DataFrame, mounts: DataFrame, column: str = "unc", key: str = "path") -> DataFrame:
+# Mount tables up to this many rows are matched inside each row by an ordered prefix test (no shuffle).
+INLINE_MOUNTS = 64
+
+
+def remap_paths(
+    paths: DataFrame, mounts: DataFrame, column: str = "unc", key: str = "path", inline_limit: int = INLINE_MOUNTS,
+) -> DataFrame:
     """Local mount path of each network path in ``column``: adds ``local_path, n_matches``.
 
     ``mounts`` has ``idx`` (configured order), ``unc_path`` and ``path``, both ending in '/', so only
     whole components match. The first matching mount in ``idx`` order wins, not the longest; no match
-    gives a null local path and ``n_matches`` 0. The prefix test is an equi-join: every path offers
-    its '/'-terminated prefixes (one per component) to the mount table. ``key`` identifies a row.
+    gives a null local path and ``n_matches`` 0.
+
+    A mount table of at most ``inline_limit`` rows (storage roots are few) is read once and tested in
+    each row as an ordered chain of prefix tests, so the paths are never shuffled. A larger one is
+    matched by an equi-join of each path's '/'-terminated prefixes; ``key`` identifies a row there.
     """
+    rows = mounts.select("idx", "unc_path", "path").limit(inline_limit + 1).collect()
+    if len(rows) <= inline_limit:
+        return _remap_inline(paths, rows, column)
+    return _remap_by_join(paths, mounts, column, key)
+
+
+def _remap_inline(paths: DataFrame, rows: list, column: str) -> DataFrame:
+    unc = F.col(column)
+    mounts = [r for r in rows if r["unc_path"] is not None]
+    ranked = sorted((r for r in mounts if r["idx"] is not None), key=lambda r: r["idx"])
+    local = F.lit(None).cast("string")
+    for r in reversed(ranked):
+        local = F.when(unc.startswith(r["unc_path"]),
+                       F.concat(F.lit(r["path"]), F.substring(unc, len(r["unc_path"]) + 1, 1 << 30))).otherwise(local)
+    n = F.lit(0)
+    for r in mounts:
+        n = n + F.coalesce(unc.startswith(r["unc_path"]).cast("int"), F.lit(0))
+    return paths.select("*", local.alias("local_path"), n.cast("int").alias("n_matches"))
+
+
+def _remap_by_join(paths: DataFrame, mounts: DataFrame, column: str, key: str) -> DataFrame:
     keyed = paths.withColumn("__row", F.col(key))
     offers = keyed.select("__row", column, F.explode(component_prefixes(column)).alias("__prefix"))
     m = mounts.select(F.col("idx").alias("__m_idx"), F.col("unc_path").alias("__prefix"), F.col("path").alias("__mount"))

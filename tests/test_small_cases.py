@@ -79,6 +79,24 @@ def test_first_configured_mount_wins(spark):
     paths = spark.createDataFrame([("p1", "//h/a/b/f"), ("p2", "//h/ab/f")], "path string, unc string")
     got = {r["path"]: (r["local_path"], r["n_matches"]) for r in K.remap_paths(paths, mounts).collect()}
     assert got == {"p1": ("/m1/b/f", 2), "p2": (None, 0)}
+    joined = {r["path"]: (r["local_path"], r["n_matches"])
+              for r in K.remap_paths(paths, mounts, inline_limit=0).collect()}
+    assert joined == got
+
+
+def test_mount_lookup_in_rows_equals_join(spark):
+    mounts = table(spark, "data_paths", [{"idx": 3, "unc_path": "//h/a/", "path": "/m3/"},
+                                         {"idx": 1, "unc_path": "//h/a/", "path": "/m1/"},
+                                         {"idx": None, "unc_path": "//h/a/b/", "path": "/mx/"},
+                                         {"idx": 5, "unc_path": "//h/c/", "path": "/m5/"},
+                                         {"idx": 6, "unc_path": None, "path": "/m6/"}])
+    paths = spark.createDataFrame(
+        [("p1", "//h/a/b/f"), ("p2", "//h/c/d/e"), ("p3", "//h/z"), ("p4", None), ("p5", "//h/a/b/")],
+        "path string, unc string")
+    inline = sorted(tuple(r) for r in K.remap_paths(paths, mounts).collect())
+    joined = sorted(tuple(r) for r in K.remap_paths(paths, mounts, inline_limit=0).collect())
+    assert inline == joined
+    assert dict((r[0], (r[2], r[3])) for r in inline)["p1"] == ("/m1/b/f", 3)
 
 
 def _task(spark, rows):
