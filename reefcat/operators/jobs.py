@@ -173,24 +173,27 @@ def release_jobs(images: DataFrame, released: DataFrame) -> tuple[DataFrame, Dat
     """Clear the job-id column of each released job (``job_id, job_type``) on every frame holding it.
 
     Returns ``(changed, images)``: the changed rows (``path`` and both job columns after the change)
-    and the whole new images table.
+    and the whole new images table. Each frame is marked by the same join that clears it, so the
+    changed rows are a filter of the new table rather than a second join on the path.
     """
-    out = images
-    touched = []
+    marked = images
+    hits = []
     for job_type, column in JOB_COLUMNS.items():
-        ids = released.where(F.col("job_type") == job_type).select(F.col("job_id").alias("__rel")).distinct()
-        touched.append(images.join(ids, images[column] == ids["__rel"], "left_semi").select("path"))
+        hit = f"__hit_{column}"
+        ids = released.where(F.col("job_type") == job_type).select(F.col("job_id").alias("__rel")).distinct() \
+            .withColumn(hit, F.lit(True))
         # Frames without a job id pass around the join, so their null keys never meet in one partition.
-        stamped = out.where(F.col(column).isNotNull()).join(ids, F.col(column) == ids["__rel"], "left")
-        out = stamped.select(
-            *[F.when(F.col("__rel").isNotNull(), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-              if c == column else F.col(c) for c in out.columns]
-        ).unionByName(out.where(F.col(column).isNull()))
-    changed_paths = union_all(touched).distinct()
-    changed = out.join(changed_paths, "path", "left_semi").select(
-        "path", "preprocess_job_id", "preprocess_laser_job_id"
+        stamped = marked.where(F.col(column).isNotNull()).join(ids, F.col(column) == ids["__rel"], "left").drop("__rel")
+        marked = stamped.unionByName(marked.where(F.col(column).isNull()).withColumn(hit, F.lit(None).cast("boolean")))
+        hits.append(hit)
+    columns = {column: f"__hit_{column}" for column in JOB_COLUMNS.values()}
+    cleared = marked.select(
+        *[F.when(F.col(columns[c]), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) if c in columns
+          else F.col(c) for c in images.columns],
+        F.greatest(*[F.coalesce(F.col(h), F.lit(False)) for h in hits]).alias("__changed"),
     )
-    return changed, out
+    changed = cleared.where("__changed").select("path", "preprocess_job_id", "preprocess_laser_job_id")
+    return changed, cleared.drop("__changed")
 
 
 def release_cancelled(images: DataFrame, jobs: DataFrame, validated: DataFrame) -> tuple[DataFrame, DataFrame]:
