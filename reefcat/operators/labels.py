@@ -321,7 +321,10 @@ def duplicate_task_groups(unmatched: DataFrame, raw_files: DataFrame) -> tuple[D
     (any root; the smallest ``data_path`` when listed more than once). Returns ``(groups, bad_paths)``:
     ``md5, task_ids, n_tasks`` per content (groups of one included) and the tasks without a file.
     """
-    files = raw_files.groupBy(F.col("path").alias("__fp")).agg(
+    # Only files some task names are hashed, not the whole listing.
+    wanted = unmatched.select(F.col("path").alias("__fp")).where(F.col("__fp").isNotNull()).distinct()
+    named = raw_files.join(wanted, raw_files["path"] == wanted["__fp"], "left_semi")
+    files = named.groupBy(F.col("path").alias("__fp")).agg(
         F.min_by(F.md5("content"), F.struct("data_path", F.md5("content"))).alias("md5")
     )
     located = unmatched.select("task_id", "path").join(files, F.col("path") == F.col("__fp"), "left")
