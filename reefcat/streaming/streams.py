@@ -57,9 +57,9 @@ def stream_file_registration(listing: DataFrame, images: DataFrame, dives: DataF
     spark = listing.sparkSession
 
     def fold(batch: DataFrame, previous: DataFrame | None, batch_id: int, where: str) -> DataFrame:
-        raw = batch.where(is_raw_file("path"))
-        hashed = latest_listing(raw).select("path", "data_path", "image_md5").withColumn("dive", parent_folder("path"))
-        fresh = hashed.join(catalogued, "path", "left_anti")
+        # Catalogued paths are dropped before any content is hashed.
+        raw = batch.where(is_raw_file("path")).join(catalogued, "path", "left_anti")
+        fresh = latest_listing(raw).select("path", "data_path", "image_md5").withColumn("dive", parent_folder("path"))
         merged = fresh if previous is None else previous.select(*_CANDIDATE_COLUMNS).unionByName(fresh)
         state = merged.groupBy("path").agg(
             F.min_by(F.struct("data_path", "image_md5", "dive"), "data_path").alias("s")
