@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reefcat.functions.paths import fingerprint_line
 from reefcat.operators.common import camera_ids, canonical_paths, ship_to_executors, update_join
+from reefcat.session import work_root
 
 ship_to_executors(__name__)
 
@@ -24,69 +25,157 @@ ship_to_executors(__name__)
 # ---------------------------------------------------------------------------------------------
 
 
-def _hash_sorted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """MD5 of each dive's lines, from a stream sorted by (dive, line).
+# Folder text is handed between stages in pieces of this size; a folder run inside one partition is
+# kept in memory up to the buffer size, beyond which it is handed on as pieces too.
+PIECE_BYTES = 4 << 20
+BUFFER_BYTES = 64 << 20
 
-    The hash state is updated run by run, so memory stays constant however many frames a dive holds.
-    Null lines (frames without a checksum) are skipped; a dive with no line hashes to null.
+_SLICE_SCHEMA = "dive string, checksum string, final boolean, pid int, piece int, data binary"
+
+
+def _hash_slices(piece_bytes: int, buffer_bytes: int):
+    """First stage, over partitions sorted by (dive, line): hash the folders a partition holds whole.
+
+    A folder that starts the partition, ends it, or outgrows ``buffer_bytes`` may continue in a
+    neighbouring partition or be too long to keep; its text is emitted as numbered pieces
+    (``final`` false) for :func:`_hash_pieces`. Other folders get their checksum here (``final``
+    true; null when no frame has a checksum). Null lines are skipped.
     """
-    current: str | None = None
-    digest = None
-    seen_line = False
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        pid = None
+        current = None
+        first_run = True
+        streaming = False
+        parts: list[bytes] = []
+        size = 0
+        piece = 0
+
+        def emit_pieces(dive, flush: bool):
+            nonlocal parts, size, piece
+            data = b"".join(parts)
+            while len(data) >= piece_bytes or (flush and (data or piece == 0)):
+                rows.append((dive, None, False, pid, piece, data[:piece_bytes]))
+                data = data[piece_bytes:]
+                piece += 1
+                if not data:
+                    break
+            parts, size = ([data], len(data)) if data else ([], 0)
+
+        def close_run(dive, last: bool):
+            if streaming or last:
+                emit_pieces(dive, flush=True)
+            else:
+                rows.append((dive, hashlib.md5(b"".join(parts)).hexdigest() if size else None, True, pid, 0, None))
+
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            if pid is None:
+                pid = batch.column(2)[0].as_py()
+            dives, lines = batch.column(0), batch.column(1)
+            if n > 1:
+                change = pc.not_equal(dives.slice(1), dives.slice(0, n - 1))
+                starts = [0] + [i + 1 for i in pc.indices_nonzero(change).to_pylist()]
+            else:
+                starts = [0]
+            for s, e in zip(starts, starts[1:] + [n]):
+                dive = dives[s].as_py()
+                if dive != current:
+                    if current is not None:
+                        close_run(current, last=False)
+                        first_run = False
+                    current, parts, size, piece = dive, [], 0, 0
+                    streaming = first_run
+                text = "".join(pc.drop_null(lines.slice(s, e - s)).to_pylist()).encode("utf-8")
+                if text:
+                    parts.append(text)
+                    size += len(text)
+                if not streaming and size > buffer_bytes:
+                    streaming = True
+                if streaming and size >= piece_bytes:
+                    emit_pieces(dive, flush=False)
+            if rows:
+                yield _slice_batch(rows)
+                rows = []
+        if current is not None:
+            close_run(current, last=True)
+        if rows:
+            yield _slice_batch(rows)
+    return run
+
+
+def _slice_batch(rows: list[tuple]) -> pa.RecordBatch:
+    dive, checksum, final, pid, piece, data = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(dive, pa.string()), pa.array(checksum, pa.string()), pa.array(final, pa.bool_()),
+         pa.array(pid, pa.int32()), pa.array(piece, pa.int32()), pa.array(data, pa.binary())],
+        ["dive", "checksum", "final", "pid", "piece", "data"],
+    )
+
+
+def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Second stage, over pieces sorted by (dive, pid, piece): one MD5 stream per folder."""
+    current, digest, seen = None, None, False
+    out_dive: list[str] = []
+    out_sum: list[str | None] = []
     for batch in batches:
-        dives, lines = batch.column(0), batch.column(1)
-        n = batch.num_rows
-        if n == 0:
-            continue
-        if n > 1:
-            change = pc.not_equal(dives.slice(1), dives.slice(0, n - 1))
-            starts = [0] + [i + 1 for i in pc.indices_nonzero(change).to_pylist()]
-        else:
-            starts = [0]
-        ends = starts[1:] + [n]
-        out_dive: list[str] = []
-        out_sum: list[str | None] = []
-        for s, e in zip(starts, ends):
-            dive = dives[s].as_py()
+        for dive, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if dive != current:
                 if current is not None:
                     out_dive.append(current)
-                    out_sum.append(digest.hexdigest() if seen_line else None)
-                current, digest, seen_line = dive, hashlib.md5(), False
-            run = pc.drop_null(lines.slice(s, e - s))
-            if len(run):
-                digest.update("".join(run.to_pylist()).encode("utf-8"))
-                seen_line = True
+                    out_sum.append(digest.hexdigest() if seen else None)
+                current, digest, seen = dive, hashlib.md5(), False
+            if data:
+                digest.update(data)
+                seen = True
         if out_dive:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_dive, pa.string()), pa.array(out_sum, pa.string())], ["dive", "checksum"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(out_dive, pa.string()), pa.array(out_sum, pa.string())],
+                                             ["dive", "checksum"])
+            out_dive, out_sum = [], []
     if current is not None:
         yield pa.RecordBatch.from_arrays(
-            [pa.array([current], pa.string()),
-             pa.array([digest.hexdigest() if seen_line else None], pa.string())],
+            [pa.array([current], pa.string()), pa.array([digest.hexdigest() if seen else None], pa.string())],
             ["dive", "checksum"],
         )
 
 
-def dive_fingerprints(images: DataFrame) -> DataFrame:
+def dive_fingerprints(images: DataFrame, piece_bytes: int = PIECE_BYTES, buffer_bytes: int = BUFFER_BYTES,
+                      partitions: int | None = None) -> DataFrame:
     """Fingerprint of every folder: MD5 of its sorted ``<basename>:<md5>\\n`` lines.
 
     Ignored frames count; frames without a checksum do not; a folder with no line gets null. Moving a
     folder keeps its fingerprint, renaming or changing a file changes it.
 
-    Lines sort in UTF-8 byte order. MD5 cannot be merged from partial hashes, so each folder's lines
-    are shuffled to one task and hashed as a sorted stream there (external sort, constant memory),
-    rather than gathered into one string.
+    Lines sort in UTF-8 byte order. They are range-partitioned by (folder, line), so a folder holding
+    a third of all frames is sorted by many tasks, and each task hashes the folders it holds whole.
+    MD5 cannot be merged from partial hashes, so only folders at partition edges (at most two per
+    partition) and runs longer than ``buffer_bytes`` are handed on, as ordered pieces of their text,
+    to a second stage that hashes each such folder as one stream. The first stage is checkpointed so
+    both stages see the same partitions.
     """
+    spark = images.sparkSession
+    work_root(spark)
     lines = images.where(F.col("dive").isNotNull()).select(
         "dive", fingerprint_line("path", "image_md5").alias("line")
     )
-    return (
-        lines.repartition("dive")
-        .sortWithinPartitions("dive", "line")
-        .mapInArrow(_hash_sorted_lines, "dive string, checksum string")
+    spread = lines.repartitionByRange(partitions, "dive", "line") if partitions \
+        else lines.repartitionByRange("dive", "line")
+    sliced = (
+        spread.sortWithinPartitions("dive", "line")
+        .withColumn("__pid", F.spark_partition_id())
+        .mapInArrow(_hash_slices(piece_bytes, buffer_bytes), _SLICE_SCHEMA)
+        .checkpoint()
+    )
+    whole = sliced.where("final").select("dive", "checksum")
+    pieced = (
+        sliced.where(~F.col("final")).select("dive", "data", "pid", "piece")
+        .repartition("dive").sortWithinPartitions("dive", "pid", "piece")
+        .select("dive", "data")
+        .mapInArrow(_hash_pieces, "dive string, checksum string")
     )
+    return whole.unionByName(pieced)
 
 
 DIVE_FINGERPRINTS_SQL = """

@@ -43,7 +43,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "laser_task_id" not in scan and "headtail_task_id" not in scan
 
 
-def test_fingerprint_hashes_one_sorted_stream_per_folder(spark, data_dir):
+def test_fingerprint_pieces_meet_in_order_per_folder(spark, data_dir):
     plan = _plan(runs.dive_fingerprints(spark, str(data_dir / "sf0.01")))
     assert "Exchange hashpartitioning(dive" in plan
     assert "Sort [dive" in plan

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import table
@@ -40,6 +41,32 @@ def test_fingerprint_ignores_row_order_and_folder_name(spark):
     assert got["f"] == got["g"] == hashlib.md5(b"".join(lines)).hexdigest()
 
 
+def _brute_fingerprints(rows):
+    by_dive: dict = {}
+    for r in rows:
+        by_dive.setdefault(r["dive"], [])
+        if r["image_md5"] is not None:
+            by_dive[r["dive"]].append(f"{r['path'].rsplit('/', 1)[-1]}:{r['image_md5']}\n".encode())
+    return {d: hashlib.md5(b"".join(sorted(ls))).hexdigest() if ls else None for d, ls in by_dive.items()}
+
+
+@pytest.mark.parametrize("piece_bytes, buffer_bytes", [(50, 100), (7, 10), (1 << 20, 1 << 22)])
+def test_hot_folder_split_over_partitions_matches_brute_force(spark, piece_bytes, buffer_bytes):
+    rows = [{"path": f"hot/P{i:05d}.ORF", "dive": "hot", "image_md5": hashlib.md5(str(i).encode()).hexdigest()}
+            for i in range(1500)]
+    rows += [{"path": f"d{j}/P{i}.ORF", "dive": f"d{j}", "image_md5": hashlib.md5(f"{j}-{i}".encode()).hexdigest()}
+             for j in range(30) for i in range(j % 4 + 1)]
+    rows += [{"path": "hot/NOSUM.ORF", "dive": "hot", "image_md5": None},
+             {"path": "empty/P1.ORF", "dive": "empty", "image_md5": None},
+             {"path": "twin/P1.ORF", "dive": "twin", "image_md5": MD5_A},
+             {"path": "twin/P1.ORF", "dive": "twin", "image_md5": MD5_A}]
+    got = D.dive_fingerprints(table(spark, "images", rows), piece_bytes=piece_bytes, buffer_bytes=buffer_bytes,
+                              partitions=4)
+    pairs = [(r["dive"], r["checksum"]) for r in got.collect()]
+    assert len(pairs) == len({d for d, _ in pairs})
+    assert dict(pairs) == _brute_fingerprints(rows)
+
+
 def test_election_takes_smallest_path_unless_canonical(spark):
     dives = table(spark, "dives", [{"path": "b/d1", "checksum": "c1"}, {"path": "a/d1", "checksum": "c1"},
                                    {"path": "n", "checksum": None}])
