@@ -23,6 +23,7 @@ class Files:
 
     def __init__(self) -> None:
         self._by_prefix: dict[str, pafs.FileSystem] = {}
+        self._made: set[tuple[int, str]] = set()
 
     def resolve(self, uri: str) -> tuple[pafs.FileSystem, str]:
         """The file system holding ``uri`` and the path within it."""
@@ -63,7 +64,9 @@ class Files:
         """
         fs, path = self.resolve(uri)
         folder = path.rsplit("/", 1)[0]
-        fs.create_dir(folder, recursive=True)
+        if (id(fs), folder) not in self._made:
+            fs.create_dir(folder, recursive=True)
+            self._made.add((id(fs), folder))
         tmp = f"{folder}/.{uuid.uuid4().hex}.part"
         with fs.open_output_stream(tmp) as fh:
             fh.write(content)
