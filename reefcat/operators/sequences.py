@@ -4,8 +4,8 @@ A window partitioned by key sends every row of a key to one task, so a key holdi
 rows is sorted and scanned by a single task. :func:`ordered_steps` range-partitions by ``(key,
 order)`` instead: a hot key is cut into consecutive slices over several tasks. Each slice is numbered
 locally in one vectorised pass over the sorted partition; keys that carry over from earlier
-partitions then take an offset and a previous value from a summary with at most one row per
-partition, which is broadcast.
+partitions then take an offset and a previous value from a running sum over a summary with at most
+one row per partition, which is broadcast.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefcat.operators.common import ship_to_executors
@@ -74,13 +74,26 @@ def ordered_steps(df: DataFrame, key: str, order: str, value: str, partitions: i
         F.max(F.struct(F.col(key).alias("k"), F.col(order).alias("o"), F.col("__step").alias("n"),
                        F.col(value).alias("v"))).alias("last"),
     )
-    firsts = ends.select("__pid", F.col("first.k").alias("__key"))
-    lasts = ends.select(F.col("__pid").alias("__q"), F.col("last.k").alias("__qkey"),
-                        F.col("last.n").alias("__n"), F.col("last.v").alias("__v"))
+    # Keys are contiguous in range order, so a key that starts partition p and began earlier ended
+    # the previous non-empty partition; its rows there and before are a running sum over the
+    # partitions that end with that key. The summary has one row per partition, so these windows
+    # are bounded by the partition count.
+    by_last = Window.partitionBy("__lastk").orderBy("__pid")
+    in_order = Window.orderBy("__pid")
+    summary = ends.select(
+        "__pid", F.col("first.k").alias("__key"), F.col("last.k").alias("__lastk"),
+        F.col("last.n").alias("__n"), F.col("last.v").alias("__v"),
+    ).withColumn("__run", F.sum("__n").over(by_last))
     carry = (
-        firsts.join(lasts, firsts["__key"].eqNullSafe(lasts["__qkey"]) & (lasts["__q"] < firsts["__pid"]))
-        .groupBy("__pid", "__key")
-        .agg(F.sum("__n").alias("__offset"), F.max_by("__v", "__q").alias("__carried"))
+        summary.select(
+            "__pid", "__key",
+            F.lag("__pid").over(in_order).alias("__prev_pid"),
+            F.lag("__lastk").over(in_order).alias("__prev_key"),
+            F.lag("__run").over(in_order).alias("__offset"),
+            F.lag("__v").over(in_order).alias("__carried"),
+        )
+        .where(F.col("__prev_pid").isNotNull() & F.col("__prev_key").eqNullSafe(F.col("__key")))
+        .select("__pid", "__key", "__offset", "__carried")
     )
     joined = local.join(
         F.broadcast(carry), (local["__pid"] == carry["__pid"]) & local[key].eqNullSafe(carry["__key"]), "left"

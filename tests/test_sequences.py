@@ -41,3 +41,13 @@ def test_hot_key_is_cut_into_several_partitions(spark):
     per_task = got.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(per_task) >= 2
     assert _rows(got) == _rows(_by_window(df))
+
+
+def test_two_hot_keys_each_spanning_partitions(spark):
+    df = spark.range(6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("a")).when(F.col("id") % 3 == 1, F.lit("b")).otherwise(F.lit(None))
+        .alias("k"),
+        F.col("id").alias("o"), (F.col("id") * 7 % 11).alias("v"),
+    )
+    got = ordered_steps(df, "k", "o", "v", partitions=9)
+    assert _rows(got) == _rows(_by_window(df))
