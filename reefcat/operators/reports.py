@@ -291,6 +291,37 @@ SELECT DISTINCT * FROM d WHERE image_md5 IS NULL OR image_md5 NOT IN (SELECT ima
 """
 
 
+def uncovered_frames(images: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Per folder, the frames no curated copy can serve: ``dive, n_frames, n_uncovered``.
+
+    A checksum is covered when a non-ignored copy of it sits in a canonical folder; only covered
+    frames are ever queued for preprocessing and labelling. ``n_frames`` counts a folder's distinct
+    non-null checksums and ``n_uncovered`` those that are not covered, so a copy that holds frames
+    missing from its canonical version shows up here. Every folder with a checksum gets a row.
+    """
+    from reefcat.operators.common import known_checksums
+
+    held = images.where(F.col("dive").isNotNull() & F.col("image_md5").isNotNull()) \
+        .select("dive", "image_md5").distinct()
+    known = known_checksums(images, canonical).select(F.col("cksum").alias("image_md5"), F.lit(True).alias("__known"))
+    return held.join(known, "image_md5", "left").groupBy("dive").agg(
+        F.count(F.lit(1)).alias("n_frames"),
+        F.count_if(F.col("__known").isNull()).alias("n_uncovered"),
+    )
+
+
+UNCOVERED_FRAMES_SQL = """
+WITH held AS (SELECT DISTINCT dive, image_md5 FROM images WHERE dive IS NOT NULL AND image_md5 IS NOT NULL),
+known AS (
+  SELECT DISTINCT image_md5 FROM images
+  WHERE NOT ignore AND image_md5 IS NOT NULL AND dive IN (SELECT path FROM canonical_dives)
+)
+SELECT h.dive, count(*) AS n_frames, count(*) FILTER (WHERE k.image_md5 IS NULL) AS n_uncovered
+FROM held h LEFT JOIN known k ON k.image_md5 = h.image_md5
+GROUP BY h.dive
+"""
+
+
 def camera_clock_drift(images: DataFrame, dives: DataFrame, unset_before: str = "2001-01-01",
                        tolerance_days: int = 1) -> DataFrame:
     """Frames whose camera clock looks wrong: ``path, dive, date, dive_date, problem``.

@@ -418,6 +418,11 @@ def orphan_derivatives(spark: SparkSession, location: str) -> DataFrame:
     return R.orphan_derivatives(c.images, c.canonical_dives)
 
 
+def uncovered_frames(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    return R.uncovered_frames(c.images, c.canonical_dives)
+
+
 def camera_clock_drift(spark: SparkSession, location: str) -> DataFrame:
     c = _cat(spark, location)
     return R.camera_clock_drift(c.images, c.dives)

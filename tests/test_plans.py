@@ -18,7 +18,7 @@ PLANNED = [
     "worker_job_summary", "job_assignment_audit", "job_status_history", "read_annotation_export",
     "task_image_keys", "laser_points", "headtail_points", "laser_labeling_queue", "headtail_labeling_queue",
     "apply_laser_labels", "apply_headtail_labels", "progress_report", "catalog_summary", "audit_constraints",
-    "approx_distinct_frames", "copy_coverage", "refresh_canonical_checksums",
+    "approx_distinct_frames", "copy_coverage", "refresh_canonical_checksums", "uncovered_frames",
 ]
 
 

@@ -77,6 +77,7 @@ CASES = [
     ("label_bounds_audit", R.LABEL_BOUNDS_AUDIT_SQL),
     ("orphan_derivatives", R.ORPHAN_DERIVATIVES_SQL),
     ("camera_clock_drift", R.CAMERA_CLOCK_DRIFT_SQL),
+    ("uncovered_frames", R.UNCOVERED_FRAMES_SQL),
 ]
 
 SCALES = ["sf0.01", "odd"]

@@ -16,6 +16,7 @@ from reefcat.operators import ingest as G
 from reefcat.operators import jobs as J
 from reefcat.operators import labels as L
 from reefcat.operators import lookups as K
+from reefcat.operators import reports as R
 
 MD5_A = hashlib.md5(b"a").hexdigest()
 MD5_B = hashlib.md5(b"b").hexdigest()
@@ -308,3 +309,18 @@ def test_registration_is_idempotent(spark):
     assert got == {"n/P1.ORF": (1, MD5_A, True), "n/_P2.orf": (1, "d41d8cd98f00b204e9800998ecf8427e", True)}
     assert dives2.count() == 2
     assert G.register_new_files(listing, images2, dives2)[0].count() == 0
+
+
+def test_uncovered_frames_count_checksums_without_a_curated_copy(spark):
+    images = table(spark, "images", [
+        {"path": "c/P1.ORF", "dive": "c", "image_md5": MD5_A, "ignore": False},
+        {"path": "c/P2.ORF", "dive": "c", "image_md5": MD5_B, "ignore": True},
+        {"path": "k/P1.ORF", "dive": "k", "image_md5": MD5_A, "ignore": False},
+        {"path": "k/P2.ORF", "dive": "k", "image_md5": MD5_B, "ignore": False},
+        {"path": "k/P3.ORF", "dive": "k", "image_md5": MD5_B, "ignore": False},
+        {"path": "k/P4.ORF", "dive": "k", "image_md5": None, "ignore": False},
+        {"path": "n/P1.ORF", "dive": "n", "image_md5": None, "ignore": False},
+    ])
+    canonical = table(spark, "canonical_dives", [{"path": "c", "priority": "LOW"}])
+    got = {r["dive"]: (r["n_frames"], r["n_uncovered"]) for r in R.uncovered_frames(images, canonical).collect()}
+    assert got == {"c": (2, 1), "k": (2, 1)}
