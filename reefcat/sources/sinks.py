@@ -19,7 +19,10 @@ def write_table(df: DataFrame, location: str, name: str, partition_by: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    # The written schema is known, so reading it back needs no footer read; partition columns move
+    # to the end on read, so partitioned tables infer theirs.
+    return reader.parquet(path) if partition_by else reader.schema(df.schema).parquet(path)
 
 
 def write_text_document(doc: DataFrame, location: str, name: str) -> str:
