@@ -28,8 +28,10 @@ class Files:
     def resolve(self, uri: str) -> tuple[pafs.FileSystem, str]:
         """The file system holding ``uri`` and the path within it."""
         for prefix, fs in self._by_prefix.items():
-            if (uri.startswith(prefix) if prefix else uri.startswith("/")):
-                return fs, uri[len(prefix):]
+            rest = uri[len(prefix):]
+            # "file:/x" and "file:///x" share a scheme but not a prefix form; resolve the other anew.
+            if (uri.startswith(prefix) if prefix else uri.startswith("/")) and not rest.startswith("//"):
+                return fs, rest
         fs, path = pafs.FileSystem.from_uri(uri)
         if uri.endswith(path):
             self._by_prefix[uri[: len(uri) - len(path)]] = fs
