@@ -30,7 +30,9 @@ PIECE_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 # An occurrence: its anchor, the hash of its surroundings, document, version of its text, and place.
-_FOUND = [("anchor", "<u8"), ("around", "<u8"), ("id", "<i8"), ("version", "<i4"), ("at", "<i8")]
+# Packed, each takes so many of its lower bytes; places in a text stay below 2 ** 40.
+_BYTES = {"anchor": 6, "around": 6, "id": 8, "version": 2, "at": 5}
+_FOUND = [(name, "<i8") for name in _BYTES]
 
 
 def _powers(factor: int, n: int) -> np.ndarray:
@@ -54,7 +56,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         raise ValueError(f"passages need {2 * GRAM} bytes or more")
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).withColumn("version", F.hash("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).withColumn("version", F.pmod(F.hash("text"), F.lit(1 << 15)))
     long = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
 
     # Packed occurrences: about twenty bytes each instead of a row. Buckets are as many as fit the shuffle.
@@ -128,27 +130,33 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> It
             at, text = at[new], text[new]
             start, end = np.maximum(at - reach, bounds[text]), np.minimum(at + length, bounds[text + 1])
             part = np.zeros(len(at), _FOUND)
-            part["anchor"] = grams[at]
-            part["around"] = _stretch(sums, start, end) + (at - start).astype(np.uint64) * np.uint64(_FACTOR)
+            part["anchor"] = grams[at] >> np.uint64(16)
+            part["around"] = mix(_stretch(sums, start, end) + (at - start).astype(np.uint64)) >> np.uint64(16)
             part["id"], part["version"] = ids[rows[text]], versions[rows[text]]
             part["at"] = at - bounds[text] + begins[text]
             found.append(part)
         found = np.concatenate(found) if found else np.zeros(0, _FOUND)
-        bucket = (found["anchor"] % np.uint64(buckets)).astype(np.int32)
+        bucket = (found["anchor"] % buckets).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         found, bucket = found[order], bucket[order]
         borders = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(found) else np.zeros(0, int)
         # Column by column, as that compresses better.
-        packed = [b"".join(found[a:b][c].tobytes() for c, _ in _FOUND) for a, b in zip(borders, [*borders[1:], len(found)], strict=False)]
+        packed = [_pack(found[a:b]) for a, b in zip(borders, [*borders[1:], len(found)], strict=False)]
         yield pa.RecordBatch.from_arrays([pa.array(bucket[borders], pa.int32()), pa.array(packed, pa.binary())], ["bucket", "found"])
 
 
+def _pack(found: np.ndarray) -> bytes:
+    return b"".join(np.ascontiguousarray(found[c]).view(np.uint8).reshape(-1, 8)[:, :n].tobytes() for c, n in _BYTES.items())
+
+
 def _unpack(packed: bytes) -> np.ndarray:
-    n, start = len(packed) // np.dtype(_FOUND).itemsize, 0
+    n, start = len(packed) // sum(_BYTES.values()), 0
     found = np.zeros(n, _FOUND)
-    for name, kind in _FOUND:
-        found[name] = np.frombuffer(packed, kind, n, start)
-        start += n * np.dtype(kind).itemsize
+    for name, width in _BYTES.items():
+        whole = np.zeros((n, 8), np.uint8)
+        whole[:, :width] = np.frombuffer(packed, np.uint8, n * width, start).reshape(n, width)
+        found[name] = whole.view("<i8").ravel()
+        start += n * width
     return found
 
 
@@ -178,7 +186,7 @@ def _settle(found: np.ndarray) -> pa.RecordBatch:
     chosen = repeated | (kinds > 1)
     found, repeated = found[chosen], repeated[chosen]
     return pa.RecordBatch.from_arrays(
-        [pa.array(found["id"]), pa.array(found["version"]), pa.array(found["at"]), pa.array(found["anchor"].view(np.int64), mask=repeated)],
+        [pa.array(found["id"]), pa.array(found["version"].astype(np.int32)), pa.array(found["at"]), pa.array(found["anchor"], mask=repeated)],
         ["id", "version", "at", "anchor"],
     )
 

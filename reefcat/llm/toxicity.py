@@ -92,8 +92,8 @@ def _features(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator
             abusive = [k for k, w in enumerate(words) if known[w]]
             aimed = sum(not SECOND_PERSON.isdisjoint(words[max(0, k - 5) : k + 6]) for k in abusive)
             letters, n = max(1, len(text)), max(1, len(words))
-            capitals = len(text) - len(text.translate(_NO_CAPITALS))
-            marks = len(text) - len(text.translate(_NO_MARKS))
+            raw = text.encode()
+            capitals, marks = (len(raw) - len(raw.translate(None, of)) for of in (_CAPITALS, _MARKS))
             rows[i] = (
                 len(abusive), len(abusive) / n, len({words[k] for k in abusive}), aimed / n, capitals / letters,
                 marks / letters, len(_DISGUISED.findall(text)) / n, (text.count("!") + text.count("?")) / letters,
@@ -102,8 +102,8 @@ def _features(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array(c) for c in rows.T)], [*kept, *FEATURES])
 
 
-_NO_CAPITALS = dict.fromkeys(range(65, 91))
-_NO_MARKS = dict.fromkeys(map(ord, "!?.,;:*#$%&@'\"-()"))
+_CAPITALS = bytes(range(65, 91))
+_MARKS = b"!?.,;:*#$%&@'\"-()"
 
 
 def toxicity_scores(
@@ -117,7 +117,7 @@ def toxicity_scores(
     mean as score, and no labels the score 0. A null text scores like an empty one.
     """
     labelled = labelled.where("text is not null and label is not null").select("text", F.col("label").cast("double").alias("label"))
-    known = staged(labelled.orderBy(F.xxhash64("text"), "label").limit(sample).withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4))), "labelled")
+    known = staged(labelled.orderBy(F.xxhash64("text"), "label").limit(sample).repartition(16, F.xxhash64("text")).withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4))), "labelled")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kinds = known.agg(F.avg("label").alias("mean"), F.count_distinct(F.when(F.col("part") > 0, F.col("label"))).alias("kinds")).first()
     if kinds["kinds"] < 2:
