@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 
 from reefcat.llm.staging import staged
 from reefcat.llm.words import mix, slices, text_bytes
+from reefcat.operators.common import ship_to_executors
+
+ship_to_executors(__name__)
 
 GRAM = 16
 PIECE_BYTES = 1 << 20
 
 _FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 # An occurrence: its anchor, the hash of its surroundings, document, version of its text, and place.
 # Packed, each takes so many of its lower bytes; places in a text stay below 2 ** 40.
@@ -41,9 +45,6 @@ def _powers(factor: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-_UP, _DOWN = _powers(_FACTOR, PIECE_BYTES + 1), _powers(pow(_FACTOR, -1, 1 << 64), PIECE_BYTES + 1)
-
-
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut every byte that lies in a passage of ``length`` bytes that also begins in a document of smaller id.
 
@@ -96,24 +97,24 @@ def _pieces(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np
             yield part, np.array([0, len(part)]), np.array([first]), np.array([start])
 
 
-def _prefix_sums(data: np.ndarray) -> np.ndarray:
+def _prefix_sums(data: np.ndarray, up: np.ndarray) -> np.ndarray:
     """Sums from which the hash of any stretch of ``data`` follows."""
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * _UP[: len(data)], dtype=np.uint64)])
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * up[: len(data)], dtype=np.uint64)])
 
 
-def _stretch(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return mix((sums[end] - sums[start]) * _DOWN[start])
+def _stretch(sums: np.ndarray, start: np.ndarray, end: np.ndarray, down: np.ndarray) -> np.ndarray:
+    return mix((sums[end] - sums[start]) * down[start])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    reach = length - GRAM
+    reach, up, down = length - GRAM, _powers(_FACTOR, PIECE_BYTES + 1), _powers(_INVERSE, PIECE_BYTES + 1)
     for batch in batches:
         ids, versions, found = batch.column("id").to_numpy(), batch.column("version").to_numpy(), []
         for data, bounds, rows, begins in _pieces(batch, length):
             if len(data) < length:
                 continue
-            sums = _prefix_sums(data)
-            grams = mix((sums[GRAM:] - sums[:-GRAM]) * _DOWN[: len(data) - GRAM + 1])
+            sums = _prefix_sums(data, up)
+            grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[: len(data) - GRAM + 1])
             # The smallest of each reach + 1 grams in a row, with its place; of equal ones the first.
             least = (grams & np.uint64(0xFFFFFFFFFFF00000)) | np.arange(len(grams), dtype=np.uint64) % np.uint64(1 << 20)
             width = 1
@@ -131,7 +132,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> It
             start, end = np.maximum(at - reach, bounds[text]), np.minimum(at + length, bounds[text + 1])
             part = np.zeros(len(at), _FOUND)
             part["anchor"] = grams[at] >> np.uint64(16)
-            part["around"] = mix(_stretch(sums, start, end) + (at - start).astype(np.uint64)) >> np.uint64(16)
+            part["around"] = mix(_stretch(sums, start, end, down) + (at - start).astype(np.uint64)) >> np.uint64(16)
             part["id"], part["version"] = ids[rows[text]], versions[rows[text]]
             part["at"] = at - bounds[text] + begins[text]
             found.append(part)
@@ -234,7 +235,7 @@ def _passages(ends: pa.Table, length: int) -> pa.RecordBatch:
     grid = np.zeros((len(ids), reach + length), np.uint64)
     grid[np.repeat(np.arange(len(ids)), sizes), places] = _VALUES[np.frombuffer(b"".join(around.to_pylist()), np.uint8)]
     sums = np.zeros((len(ids), reach + length + 1), np.uint64)
-    np.cumsum(grid * _UP[: reach + length], axis=1, dtype=np.uint64, out=sums[:, 1:])
+    np.cumsum(grid * _powers(_FACTOR, reach + length), axis=1, dtype=np.uint64, out=sums[:, 1:])
     found = []
     for k in range(reach + 1):  # the passage that begins k bytes after the farthest one
         fits = np.flatnonzero((k >= reach - before) & (k + length <= reach - before + sizes))
