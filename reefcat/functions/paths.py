@@ -18,7 +18,7 @@ def basename(path: str | Column) -> Column:
 def parent_folder(path: str | Column) -> Column:
     """The folder of a file: the path up to its last '/', or '.' for a file at the root."""
     p = _c(path)
-    return F.when(F.instr(p, "/") > 0, F.regexp_extract(p, r"^(.*)/[^/]*$", 1)).otherwise(F.lit("."))
+    return F.when(F.instr(p, "/") > 0, F.regexp_extract(p, r"(?s)^(.*)/[^/]*\z", 1)).otherwise(F.lit("."))
 
 
 def is_raw_file(path: str | Column) -> Column:
@@ -28,7 +28,7 @@ def is_raw_file(path: str | Column) -> Column:
 
 def sidecar_jpeg(path: str | Column) -> Column:
     """The sidecar JPEG of a raw file: a final upper-case '.ORF' becomes '.JPG'; other paths stay."""
-    return F.regexp_replace(_c(path), r"\.ORF$", ".JPG")
+    return F.regexp_replace(_c(path), r"\.ORF\z", ".JPG")
 
 
 def under_root(root: str | Column, path: str | Column) -> Column:

@@ -47,7 +47,7 @@ def exif_time(text: str | Column) -> Column:
     daylight-saving gap can move a camera-clock value; impossible fields give null.
     """
     t = _c(text)
-    pattern = r"^(\d{4}):(\d{2}):(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    pattern = r"^(\d{4}):(\d{2}):(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
     def part(i: int) -> Column:
         return F.regexp_extract(t, pattern, i).try_cast("int")

@@ -183,11 +183,11 @@ def _tag_of(frames: DataFrame, listing: DataFrame, tag: str) -> DataFrame:
     When the frame's root is unknown, the file under the smallest root is read. Adds ``__found`` and
     the tag column.
     """
-    # Only the files some frame names are hashed, not the whole listing.
+    # Only tags of files that some frame names are read, never their contents.
     needed = frames.select(F.col("__file").alias("path")).where(F.col("path").isNotNull()).distinct()
-    files = latest_listing(listing.join(needed, "path", "left_semi")).select(
-        F.col("data_path").alias("__ldp"), F.col("path").alias("__lpath"), F.col(tag).alias("__tag")
-    )
+    files = listing.join(needed, "path", "left_semi").groupBy("data_path", "path").agg(
+        F.max(F.struct("modification_time", tag)).alias("latest")
+    ).select(F.col("data_path").alias("__ldp"), F.col("path").alias("__lpath"), F.col(f"latest.{tag}").alias("__tag"))
     cond = (F.col("__file") == F.col("__lpath")) & (F.col("__root").isNull() | (F.col("__root") == F.col("__ldp")))
     matched = frames.join(files, cond, "left")
     return matched.groupBy("cksum").agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefcat.functions.values import (
@@ -17,9 +17,8 @@ from reefcat.functions.values import (
     STATUS_NAMES, status_code,
 )
 from reefcat.operators.common import union_all, update_join
-from reefcat.operators.sequences import ordered_steps
 
-JOB_ID_PATTERN = r"^[0-9a-f]{32}$"
+JOB_ID_PATTERN = r"^[0-9a-f]{32}\z"
 
 # Reasons a status report is rejected, in the order the checks run.
 REJECT_REASONS = ["malformed_job_id", "unknown_job_id", "unknown_status", "progress_out_of_range"]
@@ -137,14 +136,14 @@ def job_status_history(validated: DataFrame) -> DataFrame:
     """Accepted status changes of each job in ``seq`` order, with the time since the previous one.
 
     Columns ``job_id, seq, job_status, ts, step, seconds_since_previous`` (negative for a report whose
-    time is earlier than its predecessor's; null for the first step). A job with a huge share of the
-    reports is split over several tasks (:func:`~reefcat.operators.sequences.ordered_steps`).
+    time is earlier than its predecessor's; null for the first step). A job lives for an hour, so no job
+    has more than a small share of the reports.
     """
-    ok = validated.where("accepted").select("job_id", "seq", "job_status", "ts")
-    stepped = ordered_steps(ok, "job_id", "seq", "ts")
-    return stepped.select(
-        "job_id", "seq", "job_status", "ts", F.col("step").cast("int").alias("step"),
-        ((F.unix_micros("ts") - F.unix_micros("previous")) / F.lit(1e6)).alias("seconds_since_previous"),
+    steps = Window.partitionBy("job_id").orderBy("seq")
+    since = F.unix_micros("ts") - F.lag(F.unix_micros("ts")).over(steps)
+    return validated.where("accepted").select(
+        "job_id", "seq", "job_status", "ts", F.row_number().over(steps).alias("step"),
+        (since / F.lit(1e6)).alias("seconds_since_previous"),
     )
 
 
@@ -360,11 +359,11 @@ def record_assignments(
     """One pending job per batch, and its id stamped on every copy of its frames.
 
     ``batches`` carry ``job_id`` (see :func:`assign_job_ids`). A frame's id goes into the column of the
-    job's type; when several batches hold one checksum, the later tier wins. ``origin`` is a caller
+    job's type; when several batches hold one checksum, the later tier wins, then the later camera. ``origin`` is a caller
     label (never a credential). Returns ``(new_jobs, images)``; ``new_jobs`` has the jobs columns plus
     ``camera_idx`` and ``frames``.
 
-    The batches hold at most the requested frame budget, so their exploded frame list is broadcast.
+    The batches hold at most the requested frame budget; Spark broadcasts their frames when they are few.
     """
     expires = F.lit(as_of) + F.make_dt_interval(secs=F.lit(ttl_seconds))
     new_jobs = batches.select(
@@ -374,14 +373,15 @@ def record_assignments(
         expires.alias("expiration"), F.lit(origin).alias("origin"),
         "camera_idx", F.col("checksums").alias("frames"), "tier",
     )
-    frames = batches.select("job_id", "operation", "tier", F.explode("checksums").alias("image_md5")) \
+    order = F.struct("tier", F.col("camera_idx").isNull(), "camera_idx", "job_id").alias("order")
+    frames = batches.select("job_id", "operation", order, F.explode("checksums").alias("image_md5")) \
         .where(F.col("image_md5").isNotNull())
     out = images
     for job_type, column in JOB_COLUMNS.items():
         stamps = frames.where(F.col("operation") == job_type).groupBy("image_md5").agg(
-            F.max_by("job_id", "tier").alias(column)
+            F.max_by("job_id", "order").alias(column)
         )
-        out = update_join(out, F.broadcast(stamps), "image_md5", [column])
+        out = update_join(out, stamps, "image_md5", [column])
     return new_jobs, out
 
 

@@ -133,15 +133,17 @@ def remap_paths(
 ) -> DataFrame:
     """Local mount path of each network path in ``column``: adds ``local_path, n_matches``.
 
-    ``mounts`` has ``idx`` (configured order), ``unc_path`` and ``path``, both ending in '/', so only
-    whole components match. The first matching mount in ``idx`` order wins, not the longest; no match
+    ``mounts`` has ``idx`` (configured order), ``unc_path`` and ``path``. Both count as ending in '/', written
+    or not, so only whole components match. The first matching mount in ``idx`` order wins, not the longest; no match
     gives a null local path and ``n_matches`` 0.
 
     A mount table of at most ``inline_limit`` rows (storage roots are few) is read once and tested in
     each row as an ordered chain of prefix tests, so the paths are never shuffled. A larger one is
     matched by an equi-join of each path's '/'-terminated prefixes; ``key`` identifies a row there.
     """
-    rows = mounts.select("idx", "unc_path", "path").limit(inline_limit + 1).collect()
+    folder = {c: F.regexp_replace(c, "(?<!/)\\z", "/").alias(c) for c in ("unc_path", "path")}
+    mounts = mounts.select("idx", folder["unc_path"], folder["path"])
+    rows = mounts.limit(inline_limit + 1).collect()
     if len(rows) <= inline_limit:
         return _remap_inline(paths, rows, column)
     return _remap_by_join(paths, mounts, column, key)
@@ -213,6 +215,78 @@ WHERE complete AND cksum IN (SELECT image_md5 FROM usable)
 """
 
 
+def completed_headtail_labels(headtail_labels: DataFrame, images: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Complete head/tail labels of known checksums, with their coordinates as stored."""
+    return (
+        headtail_labels.where(F.col("complete"))
+        .join(known_checksums(images, canonical), "cksum", "left_semi")
+        .select("cksum", "task_id", "head_x", "head_y", "tail_x", "tail_y")
+    )
+
+
+COMPLETED_HEADTAIL_LABELS_SQL = f"""
+WITH {_USABLE_SQL}
+SELECT cksum, task_id, head_x, head_y, tail_x, tail_y FROM headtail_labels
+WHERE complete AND cksum IN (SELECT image_md5 FROM usable)
+"""
+
+
+def measurement_inputs(
+    images: DataFrame, canonical: DataFrame, laser_labels: DataFrame, headtail_labels: DataFrame,
+    cameras: DataFrame, lens_cal: DataFrame, depth_cal: DataFrame,
+) -> DataFrame:
+    """What measuring a fish needs, for each checksum with a complete laser and head/tail label.
+
+    Gives the usable copy with the smallest path, its camera, the label points, and the ids of all lens
+    calibrations of that camera and depth calibrations of that folder (empty when there are none; no date is
+    preferred). ``ready`` says that no coordinate is missing and both kinds of calibration exist.
+    """
+    laser = laser_labels.where("complete").select("cksum", F.col("x").alias("laser_x"), F.col("y").alias("laser_y"))
+    points = ["head_x", "head_y", "tail_x", "tail_y"]
+    labelled = laser.join(headtail_labels.where("complete").select("cksum", *points), "cksum")
+    copies = usable_copies(images, canonical).groupBy(F.col("image_md5").alias("cksum")).agg(
+        F.min(F.struct("path", "dive", "camera_sn")).alias("copy")
+    )
+    frames = labelled.join(copies, "cksum").select("*", "copy.path", "copy.dive", "copy.camera_sn")
+    serials = cameras.where("serial_number is not null").groupBy(F.col("serial_number").alias("camera_sn")).agg(
+        F.min("idx").alias("camera_idx")
+    )
+    lenses = lens_cal.groupBy("camera_idx").agg(F.sort_array(F.collect_list("idx")).alias("lens_cals"))
+    depths = depth_cal.groupBy(F.col("calibration_data").alias("checksum")).agg(F.sort_array(F.collect_list("idx")).alias("depth_cals"))
+    dives = canonical.select(F.col("path").alias("dive"), "checksum").join(depths, "checksum").select("dive", "depth_cals")
+    none = F.array().cast("array<bigint>")
+    found = frames.join(serials, "camera_sn", "left").join(lenses, "camera_idx", "left").join(dives, "dive", "left").select(
+        "cksum", "path", "dive", "camera_idx", "laser_x", "laser_y", *points,
+        F.coalesce("lens_cals", none).alias("lens_cals"), F.coalesce("depth_cals", none).alias("depth_cals"),
+    )
+    complete = F.array_size(F.array_compact(F.array("laser_x", "laser_y", *points))) == 6
+    return found.withColumn("ready", complete & (F.size("lens_cals") > 0) & (F.size("depth_cals") > 0))
+
+
+MEASUREMENT_INPUTS_SQL = f"""
+WITH {_USABLE_SQL},
+copy AS (SELECT image_md5, path, dive, camera_sn FROM usable QUALIFY row_number() OVER (PARTITION BY image_md5 ORDER BY path) = 1),
+f AS (
+  SELECT l.cksum, c.path, c.dive, (SELECT min(idx) FROM cameras WHERE serial_number = c.camera_sn) AS camera_idx,
+         l.x AS laser_x, l.y AS laser_y, h.head_x, h.head_y, h.tail_x, h.tail_y
+  FROM laser_labels l JOIN headtail_labels h ON h.cksum = l.cksum AND h.complete JOIN copy c ON c.image_md5 = l.cksum
+  WHERE l.complete
+),
+lens AS (SELECT camera_idx, list_sort(list(idx)) AS ids FROM lens_cal GROUP BY camera_idx),
+depth AS (
+  SELECT d.path AS dive, list_sort(list(p.idx)) AS ids
+  FROM canonical_dives d JOIN depth_cal p ON p.calibration_data = d.checksum GROUP BY d.path
+),
+g AS (
+  SELECT f.*, coalesce(lens.ids, []) AS lens_cals, coalesce(depth.ids, []) AS depth_cals
+  FROM f LEFT JOIN lens ON lens.camera_idx = f.camera_idx LEFT JOIN depth ON depth.dive = f.dive
+)
+SELECT *, laser_x IS NOT NULL AND laser_y IS NOT NULL AND head_x IS NOT NULL AND head_y IS NOT NULL
+       AND tail_x IS NOT NULL AND tail_y IS NOT NULL AND len(lens_cals) > 0 AND len(depth_cals) > 0 AS ready
+FROM g
+"""
+
+
 def calibration_lookup(lens_cal: DataFrame, depth_cal: DataFrame, cameras: DataFrame) -> DataFrame:
     """Every calibration with what it is looked up by: ``kind, key, idx, date, parameters, ...``.
 

@@ -322,6 +322,67 @@ GROUP BY h.dive
 """
 
 
+def backup_gaps(images: DataFrame) -> DataFrame:
+    """Per folder, the frames that a single storage root holds: ``dive, n_checksums, n_single_root``.
+
+    Those would be lost with the root. Copies on one root are no backup of each other, and an unknown root
+    is none. Ignored frames count.
+    """
+    held = images.where("image_md5 is not null")
+    roots = held.groupBy("image_md5").agg((F.min("data_path") < F.max("data_path")).alias("spread"))
+    single = ~F.coalesce("spread", F.lit(False))
+    return held.where("dive is not null").select("dive", "image_md5").distinct().join(roots, "image_md5").groupBy("dive").agg(
+        F.count("*").alias("n_checksums"), F.count_if(single).alias("n_single_root")
+    )
+
+
+BACKUP_GAPS_SQL = """
+WITH r AS (SELECT image_md5, count(DISTINCT data_path) AS roots FROM images WHERE image_md5 IS NOT NULL GROUP BY image_md5),
+h AS (SELECT DISTINCT dive, image_md5 FROM images WHERE dive IS NOT NULL AND image_md5 IS NOT NULL)
+SELECT dive, count(*) AS n_checksums, count(*) FILTER (WHERE roots <= 1) AS n_single_root
+FROM h JOIN r ON r.image_md5 = h.image_md5 GROUP BY dive
+"""
+
+
+def verify_archive(images: DataFrame, files: DataFrame) -> DataFrame:
+    """Compare recorded checksums with the files' present ones: ``path, data_path, recorded, actual, status, ...``.
+
+    ``files`` are checksums of listed files (``data_path, path, image_md5``). ``status`` is ``unrecorded``,
+    ``intact`` or ``changed``; for changed frames ``restore_root`` and ``restore_path`` name a file that still
+    has the recorded content, from the smallest root and path. A frame without a root takes the file on the
+    smallest root; frames whose file isn't listed give no row.
+    """
+    listed = files.select(F.col("data_path").alias("root"), F.col("path").alias("file"), F.col("image_md5").alias("actual"))
+    frames = images.select("path", "data_path", F.col("image_md5").alias("recorded"))
+    first = listed.groupBy("file").agg(F.min(F.struct("root", "actual")).alias("first")).select("file", "first.*")
+    rooted = frames.join(listed, (F.col("file") == F.col("path")) & (F.col("root") == F.col("data_path")))
+    loose = frames.where("data_path is null").join(first, F.col("file") == F.col("path"))
+    columns = ["path", F.col("root").alias("data_path"), "recorded", "actual"]
+    status = F.when(F.col("recorded").isNull(), "unrecorded").when(F.col("recorded") == F.col("actual"), "intact").otherwise("changed")
+    found = rooted.select(*columns).unionByName(loose.select(*columns)).withColumn("status", status)
+    intact = listed.groupBy(F.col("actual").alias("wanted")).agg(F.min(F.struct("root", "file")).alias("copy"))
+    return found.join(intact, (F.col("wanted") == F.col("recorded")) & (F.col("status") == "changed"), "left").select(
+        "path", "data_path", "recorded", "actual", "status", F.col("copy.root").alias("restore_root"), F.col("copy.file").alias("restore_path")
+    )
+
+
+VERIFY_ARCHIVE_SQL = """
+WITH files AS (
+  SELECT data_path, path, md5(content) AS actual FROM raw_files WHERE lower(path) LIKE '%.orf'
+  QUALIFY row_number() OVER (PARTITION BY data_path, path ORDER BY modification_time DESC, md5(content) DESC) = 1
+),
+m AS (
+  SELECT i.path, f.data_path, i.image_md5 AS recorded, f.actual,
+         CASE WHEN i.image_md5 IS NULL THEN 'unrecorded' WHEN i.image_md5 = f.actual THEN 'intact' ELSE 'changed' END AS status
+  FROM images i JOIN files f ON f.path = i.path
+   AND f.data_path = coalesce(i.data_path, (SELECT min(data_path) FROM files WHERE files.path = i.path))
+),
+r AS (SELECT actual, data_path, path FROM files QUALIFY row_number() OVER (PARTITION BY actual ORDER BY data_path, path) = 1)
+SELECT m.*, r.data_path AS restore_root, r.path AS restore_path
+FROM m LEFT JOIN r ON m.status = 'changed' AND r.actual = m.recorded
+"""
+
+
 def camera_clock_drift(images: DataFrame, dives: DataFrame, unset_before: str = "2001-01-01",
                        tolerance_days: int = 1) -> DataFrame:
     """Frames whose camera clock looks wrong: ``path, dive, date, dive_date, problem``.

@@ -18,7 +18,7 @@ def laser_label_import(catalog: Catalog, out: str) -> DataFrame:
     """
     tasks = catalog.annotation_tasks.where(F.col("project_id").isin(LASER_PROJECTS))
     _, laser, _ = L.register_label_tasks(catalog.laser_labels, catalog.headtail_labels, tasks)
-    points = L.laser_points(tasks)
+    points = L.laser_points(tasks).where("x is not null and y is not null")
     quarantined = L.keyed_tasks(tasks, LASER_PROJECTS).join(points.select("task_id"), "task_id", "left_anti") \
         .select("task_id", "cksum", F.lit("no usable point").alias("reason"))
     write_table(quarantined, out, "laser_quarantine")

@@ -116,6 +116,23 @@ def completed_labels(spark: SparkSession, location: str) -> DataFrame:
     return K.completed_labels(c.laser_labels, c.images, c.canonical_dives)
 
 
+def completed_headtail_labels(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    return K.completed_headtail_labels(c.headtail_labels, c.images, c.canonical_dives)
+
+
+def measurement_inputs(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    return K.measurement_inputs(
+        c.images, c.canonical_dives, c.laser_labels, c.headtail_labels, c.cameras, c.lens_cal, c.depth_cal
+    )
+
+
+def calibration_lookup(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    return K.calibration_lookup(c.lens_cal, c.depth_cal, c.cameras)
+
+
 # --- backlogs --------------------------------------------------------------------------------
 
 def preprocess_backlog(spark: SparkSession, location: str) -> DataFrame:
@@ -418,6 +435,15 @@ def orphan_derivatives(spark: SparkSession, location: str) -> DataFrame:
     return R.orphan_derivatives(c.images, c.canonical_dives)
 
 
+def backup_gaps(spark: SparkSession, location: str) -> DataFrame:
+    return R.backup_gaps(_cat(spark, location).images)
+
+
+def verify_archive(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    return R.verify_archive(c.images, G.file_checksums(c.raw_files))
+
+
 def uncovered_frames(spark: SparkSession, location: str) -> DataFrame:
     c = _cat(spark, location)
     return R.uncovered_frames(c.images, c.canonical_dives)

@@ -7,6 +7,8 @@ later; a read fills those with their declared defaults and leaves stored nulls a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,13 +120,27 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-_STORED_SCHEMAS: dict[tuple[str, int], T.StructType] = {}
+# A stored schema and the files that have it; no files stand for the whole table.
+Stored = list[tuple[T.StructType, list[str]]]
+_STORED_SCHEMAS: dict[tuple[str, int], Stored] = {}
+
+
+def _infer_schemas(spark: SparkSession, path: str) -> Stored:
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    if len(files) < 2:
+        return [(whole.schema, [])]
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for file in files:
+        schema = spark.read.option("basePath", path).parquet(file).schema
+        groups.setdefault(schema.json(), (schema, []))[1].append(file)
+    return list(groups.values()) if len(groups) > 1 else [(next(iter(groups.values()))[0], [])]
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in the Parquet table at ``path``.
+def stored_schemas(spark: SparkSession, path: str) -> Stored:
+    """The schemas stored in the Parquet table at ``path``: one, unless some files are older than a column.
 
-    Inferring it reads file footers, so it is remembered per path and modification time; a table
+    Inferring them reads file footers, so they are remembered per path and modification time; a table
     whose modification time is unknown is inferred every time.
     """
     jvm = spark.sparkContext._jvm
@@ -133,17 +149,25 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType:
         .getModificationTime()
     key = (path, mtime)
     if mtime <= 0 or key not in _STORED_SCHEMAS:
-        schema = spark.read.parquet(path).schema
+        found = _infer_schemas(spark, path)
         if mtime <= 0:
-            return schema
-        _STORED_SCHEMAS[key] = schema
+            return found
+        _STORED_SCHEMAS[key] = found
     return _STORED_SCHEMAS[key]
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Typed scan of one catalogue table; columns absent from the stored data take their defaults."""
+    """Typed scan of one catalogue table.
+
+    A column takes its default only in rows of files that lack it; stored values and nulls stay.
+    """
     path = table_path(location, name)
-    return conform(spark.read.schema(stored_schema(spark, path)).parquet(path), name)
+    reader = spark.read.option("basePath", path)
+    parts = [
+        conform((reader if files else spark.read).schema(schema).parquet(*(files or [path])), name)
+        for schema, files in stored_schemas(spark, path)
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def priority_ranks(spark: SparkSession) -> DataFrame:

@@ -20,9 +20,9 @@ def write_table(df: DataFrame, location: str, name: str, partition_by: list[str]
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     reader = df.sparkSession.read
-    # The written schema is known, so reading it back needs no footer read; partition columns move
-    # to the end on read, so partitioned tables infer theirs.
-    return reader.parquet(path) if partition_by else reader.schema(df.schema).parquet(path)
+    # The written schema is known, so reading it back needs no footer read and works for an empty table;
+    # partition columns move to the end on read.
+    return reader.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_text_document(doc: DataFrame, location: str, name: str) -> str:

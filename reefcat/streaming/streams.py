@@ -162,6 +162,8 @@ def stream_activity_totals(events: DataFrame, jobs: DataFrame, out: str) -> Data
         return v.dropDuplicates(["seq"])
 
     state = run_folding_stream(events, f"{out}/activity", fold)
+    if state is None:  # nothing has arrived yet
+        state = events.sparkSession.createDataFrame([], "seq long, label string, job_id string, progress int")
     return activity_totals(state)
 
 

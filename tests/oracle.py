@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "data_paths", "cameras", "dive_slates", "images", "dives", "canonical_dives", "laser_labels",
-    "headtail_labels", "jobs", "status_events", "annotation_tasks", "raw_files",
+    "headtail_labels", "jobs", "status_events", "annotation_tasks", "raw_files", "lens_cal", "depth_cal",
 ]
 
 

@@ -21,6 +21,10 @@ CASES = [
     ("dive_frames", K.DIVE_FRAMES_SQL),
     ("remap_paths", K.REMAP_PATHS_SQL),
     ("completed_labels", K.COMPLETED_LABELS_SQL),
+    ("completed_headtail_labels", K.COMPLETED_HEADTAIL_LABELS_SQL),
+    ("measurement_inputs", K.MEASUREMENT_INPUTS_SQL),
+    ("backup_gaps", R.BACKUP_GAPS_SQL),
+    ("verify_archive", R.VERIFY_ARCHIVE_SQL),
     ("preprocess_backlog", B.PREPROCESS_BACKLOG_SQL),
     ("laser_jpeg_backlog", B.LASER_JPEG_BACKLOG_SQL),
     ("camera_batches", B.CAMERA_BATCHES_SQL),
