@@ -147,7 +147,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> It
 
 
 def _pack(found: np.ndarray) -> bytes:
-    return b"".join(np.ascontiguousarray(found[c]).view(np.uint8).reshape(-1, 8)[:, :n].tobytes() for c, n in _BYTES.items())
+    """All lowest bytes of a column, then all second ones and so on: the higher ones are mostly zero and compress well."""
+    return b"".join(np.ascontiguousarray(found[c]).view(np.uint8).reshape(-1, 8)[:, :n].T.tobytes() for c, n in _BYTES.items())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -155,7 +156,7 @@ def _unpack(packed: bytes) -> np.ndarray:
     found = np.zeros(n, _FOUND)
     for name, width in _BYTES.items():
         whole = np.zeros((n, 8), np.uint8)
-        whole[:, :width] = np.frombuffer(packed, np.uint8, n * width, start).reshape(n, width)
+        whole[:, :width] = np.frombuffer(packed, np.uint8, n * width, start).reshape(width, n).T
         found[name] = whole.view("<i8").ravel()
         start += n * width
     return found
