@@ -57,8 +57,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         raise ValueError(f"passages need {2 * GRAM} bytes or more")
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).withColumn("version", F.pmod(F.hash("text"), F.lit(1 << 15)))
-    long = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).withColumn("version", F.hash("text").bitwiseAND((1 << 15) - 1))
+    # Both joins below take the texts in this very form, so that Spark shuffles them once for the two.
+    named = texts.where(F.col("id").isNotNull())
+    long = named.where(F.octet_length("text") >= length)
 
     # Packed occurrences: about twenty bytes each instead of a row. Buckets are as many as fit the shuffle.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -69,15 +71,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     reach = length - GRAM
     whole = met.where("anchor is null").select("id", "version", F.greatest(F.lit(0), F.col("at") - reach).alias("start"), (F.col("at") + length).alias("end"))
     ends = met.where("anchor is not null").groupBy("id", "version").agg(F.collect_list(F.struct("at", "anchor")).alias("ends"))
-    around = long.join(ends, ["id", "version"]).mapInArrow(
+    around = named.join(ends, ["id", "version"]).mapInArrow(
         partial(_surroundings, length=length), "id long, version int, at long, anchor long, before int, around binary"
     )
     around = around.repartition("anchor").sortWithinPartitions("anchor")
     parts = around.mapInArrow(partial(_compare, length=length), "id long, version int, start long, end long")
     cuts = whole.unionByName(parts).groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    return texts.join(cuts, ["id", "version"], "left").select("id", "text", "cuts").mapInArrow(
-        _cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    found = named.join(cuts, ["id", "version"], "left").select("id", "text", "cuts")
+    nameless = texts.where(F.col("id").isNull()).select("id", "text", F.lit(None).cast(found.schema["cuts"].dataType).alias("cuts"))
+    return found.unionByName(nameless).mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def _pieces(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
