@@ -356,6 +356,57 @@ WHERE c.checksum IS NOT NULL AND d.checksum IS NOT NULL AND c.checksum <> d.chec
 """
 
 
+def plan_canonical_checksums(fingerprints: DataFrame, dives: DataFrame, canonical: DataFrame, calibrations: DataFrame) -> DataFrame:
+    """Which canonical dives take the fingerprint of their present frames.
+
+    ``fingerprints`` are those of :func:`dive_fingerprints`; ``calibrations`` has the ``calibration_data`` of every
+    calibration. One row per canonical dive: ``path, old_checksum, checksum, changed, clash, n_calibrations``.
+
+    A dive takes a new checksum when its folder is still in ``dives`` and both checksums are known and differ.
+    It keeps the old one, and ``clash`` is true, if another canonical dive has the new one or would take it too,
+    so checksums stay unique. ``n_calibrations`` counts the calibrations that refer to a changed dive.
+    """
+    present = fingerprints.join(dives.select(F.col("path").alias("dive")).distinct(), "dive", "left_semi")
+    held = canonical.select("path", F.col("checksum").alias("old_checksum")).distinct()
+    found = held.join(present.select(F.col("dive").alias("path"), F.col("checksum").alias("new_checksum")), "path", "left")
+    found = found.withColumn("new_checksum", F.when(F.col("old_checksum") != F.col("new_checksum"), F.col("new_checksum")))
+    claims = held.select("path", F.col("old_checksum").alias("new_checksum")).unionByName(found.select("path", "new_checksum"))
+    claims = claims.where("new_checksum is not null").groupBy("new_checksum").agg((F.min("path") != F.max("path")).alias("contested"))
+    decided = found.join(claims, "new_checksum", "left").select(
+        "path", "old_checksum", "new_checksum", F.coalesce("contested", F.lit(False)).alias("clash")
+    ).withColumn("changed", F.col("new_checksum").isNotNull() & ~F.col("clash"))
+    uses = calibrations.groupBy(F.col("calibration_data").alias("old_checksum")).agg(F.count("*").alias("uses"))
+    return decided.join(uses, "old_checksum", "left").select(
+        "path", "old_checksum", F.when(F.col("changed"), F.col("new_checksum")).otherwise(F.col("old_checksum")).alias("checksum"),
+        "changed", "clash", F.when(F.col("changed"), F.coalesce("uses", F.lit(0))).otherwise(0).cast("int").alias("n_calibrations"),
+    )
+
+
+def replace_checksums(table: DataFrame, column: str, decided: DataFrame) -> DataFrame:
+    """``table`` with the old checksums of changed dives in ``column`` replaced by their new ones."""
+    new = decided.where("changed").groupBy(F.col("old_checksum").alias("__old")).agg(F.min_by("checksum", "path").alias("__new"))
+    joined = table.join(new, F.col(column) == F.col("__old"), "left")
+    return joined.withColumn(column, F.coalesce("__new", column)).select(*table.columns)
+
+
+APPLY_CANONICAL_CHECKSUMS_SQL = f"""
+WITH fp AS ({DIVE_FINGERPRINTS_SQL}),
+w AS (
+  SELECT c.path, c.checksum AS old, CASE WHEN fp.checksum <> c.checksum THEN fp.checksum END AS new
+  FROM (SELECT DISTINCT path, checksum FROM canonical_dives) c
+  LEFT JOIN fp ON fp.dive = c.path AND c.path IN (SELECT path FROM dives WHERE path IS NOT NULL)
+),
+k AS (
+  SELECT *, new IS NOT NULL AND EXISTS (SELECT 1 FROM w o WHERE o.path <> w.path AND (o.old = w.new OR o.new = w.new)) AS clash FROM w
+),
+u AS (SELECT calibration_data FROM lens_cal UNION ALL SELECT calibration_data FROM depth_cal)
+SELECT path, old AS old_checksum, CASE WHEN new IS NOT NULL AND NOT clash THEN new ELSE old END AS checksum,
+       new IS NOT NULL AND NOT clash AS changed, clash,
+       CAST(CASE WHEN new IS NOT NULL AND NOT clash THEN (SELECT count(*) FROM u WHERE u.calibration_data = k.old) ELSE 0 END AS INTEGER) AS n_calibrations
+FROM k
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Roll-ups per dive
 # ---------------------------------------------------------------------------------------------

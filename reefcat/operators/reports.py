@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reefcat.operators.common import union_all
 
@@ -201,58 +202,62 @@ def exception_reports(
 def label_bounds_audit(tasks: DataFrame, laser_labels: DataFrame, headtail_labels: DataFrame) -> DataFrame:
     """Label points outside the image they were drawn on.
 
-    The image size of a checksum is the ``original_width`` and ``original_height`` of the first result
-    of its latest annotated task (largest ``seq``) of that label kind. One row per point outside
-    ``0 <= x < width`` or ``0 <= y < height``: ``kind, cksum, task_id, point, x, y, width, height``.
-    Labels whose checksum has no sized task, and points without coordinates, are not checked.
+    Every point has its own image size: the ``original_width`` and ``original_height`` of its result (head:
+    ``Snout``, tail: ``Fork``, laser: the first one) in the latest annotated task (largest ``seq``) of the
+    checksum. One row per point outside ``0 <= x < width`` or ``0 <= y < height``: ``kind, project_id, cksum,
+    task_id, point, x, y, width, height``, where ``project_id`` is the project of that task. Points without
+    coordinates or without a sized result are not checked.
     """
     from reefcat.functions.values import HEADTAIL_PROJECTS, LASER_PROJECTS
     from reefcat.operators.labels import keyed_tasks
 
-    def sizes(projects: list[int]) -> DataFrame:
-        first = F.get(F.get(F.col("annotations"), 0)["result"], 0)
-        sized = keyed_tasks(tasks, projects).select("cksum", "seq", first["original_width"].alias("w"),
-                                                    first["original_height"].alias("h"))
-        return sized.where(F.col("w").isNotNull() & F.col("h").isNotNull()).groupBy("cksum").agg(
-            F.max_by(F.struct("w", "h"), "seq").alias("size")
-        ).select("cksum", F.col("size.w").alias("width"), F.col("size.h").alias("height"))
-
-    laser = laser_labels.select(F.lit("laser").alias("kind"), "cksum", "task_id", F.lit("laser").alias("point"),
-                                "x", "y").join(sizes(LASER_PROJECTS), "cksum")
-    ht = headtail_labels.join(sizes(HEADTAIL_PROJECTS), "cksum")
-    heads = ht.select(F.lit("headtail").alias("kind"), "cksum", "task_id", F.lit("head").alias("point"),
-                      F.col("head_x").alias("x"), F.col("head_y").alias("y"), "width", "height")
-    tails = ht.select(F.lit("headtail").alias("kind"), "cksum", "task_id", F.lit("tail").alias("point"),
-                      F.col("tail_x").alias("x"), F.col("tail_y").alias("y"), "width", "height")
-    cols = ["kind", "cksum", "task_id", "point", "x", "y", "width", "height"]
-    points = union_all([p.select(*cols) for p in (laser, heads, tails)]).where(
-        F.col("x").isNotNull() & F.col("y").isNotNull())
-    outside = (F.col("x") < 0) | (F.col("x") >= F.col("width")) | (F.col("y") < 0) | (F.col("y") >= F.col("height"))
-    return points.where(outside)
+    def outside(labels: DataFrame, projects: list[int], kind: str, point: str, x: str, y: str, label: str | None = None) -> DataFrame:
+        results = F.get(F.col("annotations"), 0)["result"]
+        if label:
+            results = F.filter(results, lambda r: F.get(r["value"]["keypointlabels"], 0) == label)
+        drawn = F.get(results, 0)
+        sized = keyed_tasks(tasks, projects).select(
+            "cksum", "seq", "project_id", drawn["original_width"].alias("width"), drawn["original_height"].alias("height")
+        ).where("width is not null and height is not null")
+        latest = sized.groupBy("cksum").agg(F.max_by(F.struct("project_id", "width", "height"), "seq").alias("of"))
+        points = labels.join(latest, "cksum").select(
+            F.lit(kind).alias("kind"), "of.project_id", "cksum", "task_id", F.lit(point).alias("point"),
+            F.col(x).alias("x"), F.col(y).alias("y"), "of.width", "of.height",
+        )
+        return points.where("x < 0 or x >= width or y < 0 or y >= height").where("x is not null and y is not null")
+
+    return union_all([
+        outside(laser_labels, LASER_PROJECTS, "laser", "laser", "x", "y"),
+        outside(headtail_labels, HEADTAIL_PROJECTS, "headtail", "head", "head_x", "head_y", "Snout"),
+        outside(headtail_labels, HEADTAIL_PROJECTS, "headtail", "tail", "tail_x", "tail_y", "Fork"),
+    ])
 
 
 LABEL_BOUNDS_AUDIT_SQL = """
 WITH latest AS (
-  SELECT id AS task_id, project_id, seq, data.img AS url, annotations FROM annotation_tasks
+  SELECT project_id, seq, data.img AS url, annotations[1].result AS res FROM annotation_tasks
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
 ),
-sized AS (
-  SELECT CASE WHEN project_id IN (42, 43) THEN 'laser' ELSE 'headtail' END AS kind,
-         regexp_replace(regexp_extract(regexp_extract(url, '^([^?#]*)', 1), '[^/]*$'), '\\.[^.]*$', '') AS cksum,
-         seq, annotations[1].result[1].original_width AS w, annotations[1].result[1].original_height AS h
-  FROM latest WHERE project_id IN (42, 43, 44, 45)
+keyed AS (
+  SELECT *, regexp_replace(regexp_extract(regexp_extract(url, '^([^?#]*)', 1), '[^/]*$'), '\\.[^.]*$', '') AS cksum FROM latest
+),
+drawn AS (
+  SELECT 'laser' AS point, cksum, seq, project_id, res[1] AS r FROM keyed WHERE project_id IN (42, 43)
+  UNION ALL SELECT 'head', cksum, seq, project_id, [r FOR r IN res IF r.value.keypointlabels[1] = 'Snout'][1] FROM keyed WHERE project_id IN (44, 45)
+  UNION ALL SELECT 'tail', cksum, seq, project_id, [r FOR r IN res IF r.value.keypointlabels[1] = 'Fork'][1] FROM keyed WHERE project_id IN (44, 45)
 ),
 sizes AS (
-  SELECT kind, cksum, arg_max(w, seq) AS width, arg_max(h, seq) AS height FROM sized
-  WHERE w IS NOT NULL AND h IS NOT NULL GROUP BY kind, cksum
+  SELECT point, cksum, project_id, r.original_width AS width, r.original_height AS height FROM drawn
+  WHERE r.original_width IS NOT NULL AND r.original_height IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY point, cksum ORDER BY seq DESC) = 1
 ),
 pts AS (
   SELECT 'laser' AS kind, cksum, task_id, 'laser' AS point, x, y FROM laser_labels
   UNION ALL SELECT 'headtail', cksum, task_id, 'head', head_x, head_y FROM headtail_labels
   UNION ALL SELECT 'headtail', cksum, task_id, 'tail', tail_x, tail_y FROM headtail_labels
 )
-SELECT p.kind, p.cksum, p.task_id, p.point, p.x, p.y, s.width, s.height
-FROM pts p JOIN sizes s ON s.kind = p.kind AND s.cksum = p.cksum
+SELECT p.kind, s.project_id, p.cksum, p.task_id, p.point, p.x, p.y, s.width, s.height
+FROM pts p JOIN sizes s ON s.point = p.point AND s.cksum = p.cksum
 WHERE p.x IS NOT NULL AND p.y IS NOT NULL AND (p.x < 0 OR p.x >= s.width OR p.y < 0 OR p.y >= s.height)
 """
 
@@ -383,32 +388,38 @@ FROM m LEFT JOIN r ON m.status = 'changed' AND r.actual = m.recorded
 """
 
 
-def camera_clock_drift(images: DataFrame, dives: DataFrame, unset_before: str = "2001-01-01",
-                       tolerance_days: int = 1) -> DataFrame:
-    """Frames whose camera clock looks wrong: ``path, dive, date, dive_date, problem``.
+def camera_clock_drift(images: DataFrame, unset_before: str = "2001-01-01", gap_days: int = 2) -> DataFrame:
+    """Frames whose camera clock looks wrong: ``path, dive, camera_sn, date, first_day, last_day, problem``.
 
-    ``unset_clock``: captured before ``unset_before`` (a camera that lost its time falls back to its
-    epoch). ``off_dive_date``: more than ``tolerance_days`` from the recorded date of its folder.
-    Undated frames and folders are not checked.
+    ``unset_clock``: captured before ``unset_before`` (a camera that lost its time falls back to its epoch).
+    ``outside_dive``: outside the day range of its folder, ``first_day`` to ``last_day``. That range is the run
+    of days, at most ``gap_days`` apart, with most of the folder's frames (of equal ones the earliest), so a dive
+    may last any number of days. Undated frames are not checked.
     """
-    d = dives.where(F.col("date").isNotNull()).select(F.col("path").alias("dive"), F.col("date").alias("dive_date"))
-    dated = images.where(F.col("date").isNotNull()).select("path", "dive", "date")
-    checked = dated.join(d, "dive", "left")
-    day = F.to_date("date")
-    problem = (
-        F.when(day < F.lit(unset_before).cast("date"), F.lit("unset_clock"))
-        .when(F.abs(F.datediff(day, F.col("dive_date"))) > tolerance_days, F.lit("off_dive_date"))
-    )
-    return checked.select("path", "dive", "date", "dive_date", problem.alias("problem")).where(F.col("problem").isNotNull())
+    dated = images.where("date is not null").select("path", "dive", "camera_sn", "date", F.to_date("date").alias("day"))
+    unset = F.col("day") < F.lit(unset_before).cast("date")
+    order = Window.partitionBy("dive").orderBy("day")
+    days = dated.where(~unset & F.col("dive").isNotNull()).groupBy("dive", "day").agg(F.count("*").alias("n"))
+    days = days.withColumn("starts", (F.datediff("day", F.lag("day").over(order)) > gap_days).cast("int"))
+    days = days.withColumn("run", F.coalesce(F.sum("starts").over(order), F.lit(0)))
+    spans = days.groupBy("dive", "run").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("n").alias("n"))
+    ranges = spans.groupBy("dive").agg(F.max_by(F.struct("first_day", "last_day"), F.struct("n", -F.col("run"))).alias("of"))
+    checked = dated.join(ranges, "dive", "left").select("path", "dive", "camera_sn", "date", "day", "of.first_day", "of.last_day")
+    problem = F.when(unset, "unset_clock").when(~F.col("day").between(F.col("first_day"), F.col("last_day")), "outside_dive")
+    return checked.withColumn("problem", problem).drop("day").where("problem is not null")
 
 
 CAMERA_CLOCK_DRIFT_SQL = """
-WITH c AS (
-  SELECT i.path, i.dive, i.date, d.date AS dive_date,
-         CASE WHEN CAST(i.date AS DATE) < DATE '2001-01-01' THEN 'unset_clock'
-              WHEN abs(date_diff('day', d.date, CAST(i.date AS DATE))) > 1 THEN 'off_dive_date' END AS problem
-  FROM images i LEFT JOIN dives d ON d.path = i.dive AND d.date IS NOT NULL
-  WHERE i.date IS NOT NULL
+WITH c AS (SELECT path, dive, camera_sn, date, CAST(date AS DATE) AS day FROM images WHERE date IS NOT NULL),
+d AS (SELECT dive, day, count(*) AS n FROM c WHERE dive IS NOT NULL AND day >= DATE '2001-01-01' GROUP BY dive, day),
+g AS (SELECT *, day - lag(day) OVER (PARTITION BY dive ORDER BY day) > 2 AS starts FROM d),
+r AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY dive ORDER BY day) AS run FROM g),
+s AS (
+  SELECT dive, min(day) AS first_day, max(day) AS last_day FROM r GROUP BY dive, run
+  QUALIFY row_number() OVER (PARTITION BY dive ORDER BY sum(n) DESC, min(day)) = 1
 )
-SELECT * FROM c WHERE problem IS NOT NULL
+SELECT path, c.dive, camera_sn, date, first_day, last_day,
+       CASE WHEN day < DATE '2001-01-01' THEN 'unset_clock' ELSE 'outside_dive' END AS problem
+FROM c LEFT JOIN s ON s.dive = c.dive
+WHERE day < DATE '2001-01-01' OR day < first_day OR day > last_day
 """

@@ -44,6 +44,18 @@ def accept_canonical_dives(catalog: Catalog, out: str) -> DataFrame:
     return decided
 
 
+def apply_canonical_checksums(catalog: Catalog, out: str) -> DataFrame:
+    """Give canonical dives the fingerprint of their present frames; writes them and both calibration tables."""
+    lens, depth = catalog.lens_cal, catalog.depth_cal
+    calibrations = lens.select("calibration_data").unionByName(depth.select("calibration_data"))
+    planned = D.plan_canonical_checksums(D.dive_fingerprints(catalog.images), catalog.dives, catalog.canonical_dives, calibrations)
+    decided = write_table(planned, out, "checksum_changes")
+    write_table(D.replace_checksums(catalog.canonical_dives, "checksum", decided), out, "canonical_dives")
+    write_table(D.replace_checksums(lens, "calibration_data", decided), out, "lens_cal")
+    write_table(D.replace_checksums(depth, "calibration_data", decided), out, "depth_cal")
+    return decided
+
+
 def register_new_files(catalog: Catalog, listing: DataFrame, out: str) -> DataFrame:
     """Ingest: append new raw files to ``images`` and their folders to ``dives``; returns the added rows."""
     added, images, dives = G.register_new_files(listing, catalog.images, catalog.dives)

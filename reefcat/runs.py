@@ -76,6 +76,10 @@ def refresh_canonical_checksums(spark: SparkSession, location: str) -> DataFrame
     return D.refresh_canonical_checksums(c.dives, c.canonical_dives)
 
 
+def apply_canonical_checksums(spark: SparkSession, location: str) -> DataFrame:
+    return curation.apply_canonical_checksums(_cat(spark, location), run_folder(spark, "apply_canonical_checksums"))
+
+
 def dive_locations(spark: SparkSession, location: str) -> DataFrame:
     c = _cat(spark, location)
     return D.dive_locations(c.dives, c.canonical_dives, c.data_paths, "all")
@@ -450,5 +454,4 @@ def uncovered_frames(spark: SparkSession, location: str) -> DataFrame:
 
 
 def camera_clock_drift(spark: SparkSession, location: str) -> DataFrame:
-    c = _cat(spark, location)
-    return R.camera_clock_drift(c.images, c.dives)
+    return R.camera_clock_drift(_cat(spark, location).images)

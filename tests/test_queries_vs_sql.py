@@ -40,6 +40,7 @@ CASES = [
     ("list_fingerprints", D.LIST_FINGERPRINTS_SQL),
     ("accept_canonical_dives", D.ACCEPT_CANONICAL_DIVES_SQL),
     ("refresh_canonical_checksums", D.REFRESH_CANONICAL_CHECKSUMS_SQL),
+    ("apply_canonical_checksums", D.APPLY_CANONICAL_CHECKSUMS_SQL),
     ("dive_locations", D.DIVE_LOCATIONS_SQL),
     ("resolve_slate_chains", D.RESOLVE_SLATE_CHAINS_SQL),
     ("copy_coverage", D.COPY_COVERAGE_SQL),

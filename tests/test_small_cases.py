@@ -324,3 +324,37 @@ def test_uncovered_frames_count_checksums_without_a_curated_copy(spark):
     canonical = table(spark, "canonical_dives", [{"path": "c", "priority": "LOW"}])
     got = {r["dive"]: (r["n_frames"], r["n_uncovered"]) for r in R.uncovered_frames(images, canonical).collect()}
     assert got == {"c": (2, 1), "k": (2, 1)}
+
+
+def test_head_and_tail_are_checked_against_their_own_image_size(spark):
+    def result(width, label):
+        return {"original_width": width, "original_height": 100, "value": {"x": 1.0, "y": 1.0, "keypointlabels": [label]}}
+
+    tasks = table(spark, "annotation_tasks", [{
+        "id": 1, "project_id": 44, "seq": 1, "data": {"img": "http://host/preprocess_jpeg/aa"},
+        "annotations": [{"result": [result(100, "Snout"), result(200, "Fork")]}],
+    }])
+    labels = table(spark, "headtail_labels", [
+        {"cksum": "aa", "task_id": 1, "head_x": 150, "head_y": 5, "tail_x": 150, "tail_y": 5, "complete": True}])
+    found = R.label_bounds_audit(tasks, table(spark, "laser_labels", [{"cksum": "zz"}]), labels).collect()
+    assert [(r.project_id, r.point, r.width) for r in found] == [(44, "head", 100)]
+
+
+def test_all_days_of_a_long_dive_are_inside_it(spark):
+    days = [datetime(2024, 5, d) for d in (1, 2, 3, 4, 5, 20)] + [datetime(2000, 1, 1)]
+    images = table(spark, "images", [{"path": f"a/{i}.ORF", "dive": "a", "camera_sn": "s", "date": d} for i, d in enumerate(days)])
+    assert {(r.path, r.problem) for r in R.camera_clock_drift(images).collect()} == {("a/5.ORF", "outside_dive"), ("a/6.ORF", "unset_clock")}
+
+
+def test_changed_checksums_stay_unique_and_take_their_calibrations_along(spark):
+    fingerprints = spark.createDataFrame([("a", "new"), ("b", "same"), ("c", "same"), ("d", "old e"), ("gone", "x")], "dive string, checksum string")
+    dives = table(spark, "dives", [{"path": p} for p in "abcde"])
+    canonical = table(spark, "canonical_dives", [{"path": p, "checksum": f"old {p}"} for p in ("a", "b", "c", "d", "e", "gone")])
+    lenses = table(spark, "lens_cal", [{"idx": 1, "calibration_data": "old a"}, {"idx": 2, "calibration_data": "old b"}, {"idx": 3, "calibration_data": None}])
+    decided = D.plan_canonical_checksums(fingerprints, dives, canonical, lenses)
+    assert sorted((r.path, r.checksum, r.changed, r.clash, r.n_calibrations) for r in decided.collect()) == [
+        ("a", "new", True, False, 1), ("b", "old b", False, True, 0), ("c", "old c", False, True, 0),
+        ("d", "old d", False, True, 0), ("e", "old e", False, False, 0), ("gone", "old gone", False, False, 0),
+    ]
+    carried = D.replace_checksums(lenses, "calibration_data", decided)
+    assert sorted((r.idx, r.calibration_data) for r in carried.collect()) == [(1, "new"), (2, "old b"), (3, None)]
