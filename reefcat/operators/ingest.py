@@ -93,12 +93,8 @@ def new_files(listing: DataFrame, images: DataFrame, dives: DataFrame) -> DataFr
     )
 
 
-def append_new_files(added: DataFrame, images: DataFrame, dives: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``images`` and ``dives`` with the rows of :func:`new_files` appended (new folders once each).
-
-    Pass the stored ``added`` table so the appended tables read it rather than hash files again; the
-    old tables are read as they are, so only the new rows are ever written before the next step.
-    """
+def catalogue_rows(added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`new_files` in the layout of ``images``, and their new folders, once each, as ``dives``."""
     image_rows = added.select(
         *[
             (F.col(f.name) if f.name in ("path", "dive", "data_path", "image_md5", "ignore")
@@ -113,6 +109,16 @@ def append_new_files(added: DataFrame, images: DataFrame, dives: DataFrame) -> t
             for f in SCHEMAS["dives"].fields
         ]
     )
+    return image_rows, dive_rows
+
+
+def append_new_files(added: DataFrame, images: DataFrame, dives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``images`` and ``dives`` with the rows of :func:`new_files` appended (new folders once each).
+
+    Pass the stored ``added`` table so the appended tables read it rather than hash files again; the
+    old tables are read as they are, so only the new rows are ever written before the next step.
+    """
+    image_rows, dive_rows = catalogue_rows(added)
     return images.unionByName(image_rows.select(*images.columns)), dives.unionByName(dive_rows.select(*dives.columns))
 
 

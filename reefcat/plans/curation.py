@@ -58,8 +58,8 @@ def apply_canonical_checksums(catalog: Catalog, out: str) -> DataFrame:
 
 def register_new_files(catalog: Catalog, listing: DataFrame, out: str) -> DataFrame:
     """Ingest: append new raw files to ``images`` and their folders to ``dives``; returns the added rows."""
-    added, images, dives = G.register_new_files(listing, catalog.images, catalog.dives)
-    added = write_table(added, out, "registered_files")
+    added = write_table(G.new_files(listing, catalog.images, catalog.dives), out, "registered_files")
+    images, dives = G.append_new_files(added, catalog.images, catalog.dives)
     write_table(images, out, "images")
     write_table(dives, out, "dives")
     return added
@@ -85,7 +85,7 @@ class DiscoveryResult:
     exceptions: DataFrame
 
 
-def discovery_pass(catalog: Catalog, listing: DataFrame, out: str) -> DiscoveryResult:
+def discovery_pass(catalog: Catalog, listing: DataFrame, out: str, tags: DataFrame | None = None) -> DiscoveryResult:
     """The whole discovery pass over a file listing.
 
     Ingest new files (hashing only those), read capture times and serials once per checksum and set
@@ -93,13 +93,15 @@ def discovery_pass(catalog: Catalog, listing: DataFrame, out: str) -> DiscoveryR
     propose canonical copies and write the pass's exception report. Every intermediate table is
     written to ``out`` and read back, so each step starts from stored data. The appended files are
     stored on their own and read beside the old tables, so ``images`` is written once per pass, after
-    enrichment, and files are hashed once.
+    enrichment, and only new files are hashed. ``tags`` are the listing rows to read times and serials from,
+    if more files are known than ``listing`` holds.
     """
+    tags = listing if tags is None else tags
     registered = write_table(G.new_files(listing, catalog.images, catalog.dives), out, "registered_files")
     images, dives = G.append_new_files(registered, catalog.images, catalog.dives)
 
-    times = write_table(G.extract_capture_times(images, listing), out, "capture_times")
-    serials = write_table(G.extract_camera_serials(images, listing), out, "camera_serials")
+    times = write_table(G.extract_capture_times(images, tags), out, "capture_times")
+    serials = write_table(G.extract_camera_serials(images, tags), out, "camera_serials")
     images = write_table(G.enrich_frame_metadata(images, times, serials), out, "images")
 
     refreshed = D.refingerprint_dives(dives, D.dive_fingerprints(images))

@@ -1,7 +1,7 @@
 """Streaming forms of ingest, job state, activity totals, label queues and discovery.
 
-Each stream folds micro-batches into versioned state (:mod:`reefcat.streaming.state`) and, once
-drained, equals its batch form over all rows seen. Sources are read with ``readStream`` and a
+Each micro-batch adds its own rows to a stored result (:mod:`reefcat.streaming.state`) which, once the
+stream is drained, equals the batch form over all rows seen. Sources are read with ``readStream`` and a
 declared schema; catalogue tables that do not change during the stream are joined as static tables.
 """
 
@@ -14,10 +14,12 @@ from reefcat.functions.paths import is_raw_file, parent_folder
 from reefcat.operators import jobs as J
 from reefcat.operators import labels as L
 from reefcat.operators.backlog import priority_rank
-from reefcat.operators.ingest import latest_listing
+from reefcat.operators.ingest import catalogue_rows, latest_listing
 from reefcat.plans import curation
 from reefcat.sources.catalog import SCHEMAS, Catalog, conform, table_path
-from reefcat.streaming.state import run_folding_stream
+from reefcat.streaming.state import (
+    add_rows, latest_version, run_batches, run_reducing_stream, version_path,
+)
 
 
 def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,37 +43,43 @@ def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigg
 # File registration
 # ---------------------------------------------------------------------------------------------
 
-_CANDIDATE_COLUMNS = ["path", "data_path", "image_md5", "dive"]
-
-
 def stream_file_registration(listing: DataFrame, images: DataFrame, dives: DataFrame, out: str) -> DataFrame:
     """Register raw files as they arrive, each path once, surviving restarts.
 
-    State is one row per new path with its smallest root so far and that copy's checksum; a path
-    already catalogued when the stream started is never a candidate. Each batch also writes the
-    rows it appends to ``images`` and ``dives`` under ``<out>/appended/batch_id=<k>`` (a replay
-    overwrites its own batch). Returns ``path, dive, data_path, image_md5, new_dive``.
+    A new path gets its smallest root and the checksum of the latest copy there, however its copies fall
+    into batches; a path already catalogued when the stream started is never a candidate. Each batch also
+    writes the rows it appends to the catalogue, in the layout of ``images`` and ``dives``, to
+    ``<out>/appended/images/batch_id=<k>`` and ``<out>/appended/dives/batch_id=<k>`` (a replay overwrites its
+    own batch). Returns ``path, dive, data_path, image_md5, new_dive``.
     """
     catalogued = images.select("path").distinct()
     known_dives = dives.select(F.col("path").alias("dive")).distinct()
     spark = listing.sparkSession
 
-    def fold(batch: DataFrame, previous: DataFrame | None, batch_id: int, where: str) -> DataFrame:
+    def reduce(rows: DataFrame) -> DataFrame:
+        copy = F.struct("dive", "data_path", "image_md5", "modification_time")
+        rank = F.struct(-F.col("data_path"), "modification_time", "image_md5")
+        return rows.groupBy("path").agg(F.max_by(copy, rank).alias("copy")).select("path", "copy.*")
+
+    def contribute(batch: DataFrame, earlier: DataFrame | None, batch_id: int) -> DataFrame:
         # Catalogued paths are dropped before any content is hashed.
         raw = batch.where(is_raw_file("path")).join(catalogued, "path", "left_anti")
-        fresh = latest_listing(raw).select("path", "data_path", "image_md5").withColumn("dive", parent_folder("path"))
-        merged = fresh if previous is None else previous.select(*_CANDIDATE_COLUMNS).unionByName(fresh)
-        state = merged.groupBy("path").agg(
-            F.min_by(F.struct("data_path", "image_md5", "dive"), "data_path").alias("s")
-        ).select("path", "s.data_path", "s.image_md5", "s.dive")
-        first_seen = fresh.select("path").distinct()
-        if previous is not None:
-            first_seen = first_seen.join(previous.select("path"), "path", "left_anti")
-        appended = state.join(first_seen, "path", "left_semi")
-        appended.write.mode("overwrite").parquet(f"{where}/appended/batch_id={batch_id}")
-        return state
-
-    state = run_folding_stream(listing, f"{out}/registered", fold)
+        found = latest_listing(raw).withColumn("dive", parent_folder("path"))
+        rows = reduce(found.select("path", "dive", "data_path", "image_md5", "modification_time"))
+        hashed = f"{out}/hashed/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(hashed)
+        rows = spark.read.schema(rows.schema).parquet(hashed)
+        added, had = rows, known_dives
+        if earlier is not None:
+            added = rows.join(earlier.select("path").distinct(), "path", "left_anti")
+            had = known_dives.unionByName(earlier.select("dive")).distinct()
+        added = added.join(had.withColumn("__had", F.lit(True)), "dive", "left")
+        added = added.withColumn("ignore", F.lit(False)).withColumn("new_dive", F.col("__had").isNull())
+        for name, new in zip(("images", "dives"), catalogue_rows(added), strict=True):
+            new.write.mode("overwrite").parquet(f"{out}/appended/{name}/batch_id={batch_id}")
+        return rows
+
+    state = run_reducing_stream(listing, f"{out}/registered", contribute, reduce)
     if state is None:
         return spark.createDataFrame([], "path string, dive string, data_path int, image_md5 string, new_dive boolean")
     return state.join(known_dives.withColumn("__had", F.lit(True)), "dive", "left").select(
@@ -92,21 +100,21 @@ def stream_job_state(events: DataFrame, jobs: DataFrame, out: str) -> DataFrame:
     maxima, so repeats and any batch order give the same state. Returns ``job_id, job_status,
     job_progress, last_updated, overdue`` (pending and expired before the largest accepted time).
     """
-    def fold(batch: DataFrame, previous: DataFrame | None, batch_id: int, where: str) -> DataFrame:
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("job_id").agg(
+            F.max("last").alias("last"), F.max("prog").alias("prog"), F.max("max_ts").alias("max_ts")
+        )
+
+    def contribute(batch: DataFrame, earlier: DataFrame | None, batch_id: int) -> DataFrame:
         ok = J.validate_status_events(batch, jobs).where("accepted")
-        part = ok.select(
+        return reduce(ok.select(
             "job_id",
             F.struct("seq", "job_status", "ts").alias("last"),
             F.when(F.col("progress").isNotNull(), F.struct("seq", "progress")).alias("prog"),
             F.col("ts").alias("max_ts"),
-        )
-        if previous is not None:
-            part = previous.unionByName(part)
-        return part.groupBy("job_id").agg(
-            F.max("last").alias("last"), F.max("prog").alias("prog"), F.max("max_ts").alias("max_ts")
-        )
+        ))
 
-    state = run_folding_stream(events, f"{out}/job_state", fold)
+    state = run_reducing_stream(events, f"{out}/job_state", contribute, reduce)
     return job_state_result(jobs, state)
 
 
@@ -151,17 +159,18 @@ def stream_activity_totals(events: DataFrame, jobs: DataFrame, out: str) -> Data
     collapse however batches fall; totals are an aggregate of that state. Returns ``label, n,
     n_jobs, progress_sum`` (``progress_sum`` null for rejected reports).
     """
-    def fold(batch: DataFrame, previous: DataFrame | None, batch_id: int, where: str) -> DataFrame:
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["seq"])
+
+    def contribute(batch: DataFrame, earlier: DataFrame | None, batch_id: int) -> DataFrame:
         v = J.validate_status_events(batch, jobs).select(
             "seq",
             F.when(F.col("accepted"), F.col("status")).otherwise(F.lit("rejected")).alias("label"),
             "job_id", "progress",
         )
-        if previous is not None:
-            v = previous.unionByName(v.join(previous.select("seq"), "seq", "left_anti"))
-        return v.dropDuplicates(["seq"])
+        return reduce(v)
 
-    state = run_folding_stream(events, f"{out}/activity", fold)
+    state = run_reducing_stream(events, f"{out}/activity", contribute, reduce)
     if state is None:  # nothing has arrived yet
         state = events.sparkSession.createDataFrame([], "seq long, label string, job_id string, progress int")
     return activity_totals(state)
@@ -198,16 +207,16 @@ def stream_labeling_queue(
     State is one row per (kind, checksum) with the most urgent priority seen, so a HIGH copy that
     arrives after a LOW one still routes to the HIGH project. Returns ``kind, cksum, project_id, url``.
     """
-    def fold(batch: DataFrame, previous: DataFrame | None, batch_id: int, where: str) -> DataFrame:
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("kind", "cksum").agg(F.min("project_id").alias("project_id"), F.min("url").alias("url"))
+
+    def contribute(batch: DataFrame, earlier: DataFrame | None, batch_id: int) -> DataFrame:
         laser = L.laser_labeling_queue(batch, canonical, laser_labels, root_url)
         ht = L.headtail_labeling_queue(batch, canonical, headtail_labels, root_url)
-        part = laser.select(F.lit("laser").alias("kind"), "*").unionByName(
-            ht.select(F.lit("headtail").alias("kind"), "*"))
-        if previous is not None:
-            part = previous.unionByName(part)
-        return part.groupBy("kind", "cksum").agg(F.min("project_id").alias("project_id"), F.first("url").alias("url"))
+        return reduce(laser.select(F.lit("laser").alias("kind"), "*").unionByName(
+            ht.select(F.lit("headtail").alias("kind"), "*")))
 
-    state = run_folding_stream(image_updates, f"{out}/label_queue", fold)
+    state = run_reducing_stream(image_updates, f"{out}/label_queue", contribute, reduce)
     if state is None:
         return canonical.sparkSession.createDataFrame([], "kind string, cksum string, project_id int, url string")
     return state.select("kind", "cksum", F.col("project_id").cast("int"), "url")
@@ -218,27 +227,37 @@ def stream_labeling_queue(
 # ---------------------------------------------------------------------------------------------
 
 
+TAG_COLUMNS = ["data_path", "path", "modification_time", "tag_datetime", "tag_serial"]
+
+
 def stream_discovery(listing: DataFrame, catalog: Catalog, out: str) -> DataFrame:
     """The whole discovery pass on each micro-batch of newly listed files.
 
     Batch ``k`` runs the pass on the catalogue written by batch ``k-1`` (the starting catalogue for the
-    first) and writes the next catalogue under ``<out>/catalog/<k>``; the folding state is the folder
-    table of that catalogue. Returns the folders after the last batch with their proposal flag.
+    first) and writes the next catalogue under ``<out>/discovery/catalog/<k>``. Tags are looked up among all
+    files listed so far, so a sidecar may arrive before or after its raw file; file contents are not kept.
+    Returns the folders after the last batch with their proposal flag; a feed without files gives what the
+    pass finds in the starting catalogue.
     """
     spark = listing.sparkSession
+    where = f"{out}/discovery"
 
-    def fold(batch: DataFrame, previous: DataFrame | None, batch_id: int, where: str) -> DataFrame:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         source = catalog if batch_id == 0 else _chained_catalog(spark, catalog, f"{where}/catalog/{batch_id - 1}")
-        target = f"{where}/catalog/{batch_id}"
-        result = curation.discovery_pass(source, batch, target)
+        tags = add_rows(batch.select(*TAG_COLUMNS).distinct(), f"{where}/listed", batch_id, DataFrame.distinct)
+        result = curation.discovery_pass(source, batch, f"{where}/catalog/{batch_id}", tags)
         proposed = result.proposals.select("path", F.lit(True).alias("proposed"))
-        return result.dives.join(proposed, "path", "left").select(
+        result.dives.join(proposed, "path", "left").select(
             "path", "checksum", "date", "invalid_image", "multiple_date", "data_path",
             F.coalesce("proposed", F.lit(False)).alias("proposed"),
-        )
-
-    state = run_folding_stream(listing, f"{out}/discovery", fold)
-    return state
+        ).write.mode("overwrite").parquet(version_path(where, batch_id))
+
+    run_batches(listing, where, handle)
+    last = latest_version(spark, where)
+    if last is None:
+        last = 0
+        handle(spark.createDataFrame([], listing.schema), last)
+    return spark.read.parquet(version_path(where, last))
 
 
 class _ChainedCatalog(Catalog):
