@@ -15,6 +15,7 @@ from reefcat.operators import dives as D
 from reefcat.operators import ingest as G
 from reefcat.operators import lookups as K
 from reefcat.operators import reports as R
+from reefcat.sources import files
 from reefcat.sources.catalog import Catalog
 from reefcat.sources.sinks import write_table
 
@@ -65,6 +66,39 @@ def register_new_files(catalog: Catalog, listing: DataFrame, out: str) -> DataFr
     return added
 
 
+def catalogue_folders(catalog: Catalog, roots: DataFrame, out: str) -> DataFrame:
+    """Ingest from storage: add the raw files found below ``roots`` (``idx, local_root``), report lost frames.
+
+    Only files whose path is not catalogued are opened, once each, to hash them. Returns and writes
+    ``folder_changes``: ``path, status, dive, data_path, image_md5`` with status ``new`` for added files (from the
+    smallest root holding the path) and ``gone`` for catalogued frames whose folder is there but whose file is
+    not. Frames without a root are never gone. Files that cannot be read go to ``unreadable_files`` and are
+    tried again next time. Writes ``images`` and ``dives`` with the new rows; nothing is removed from them.
+    """
+    tree = files.walk_roots(roots, f"{out.rstrip('/')}/listing")
+    listed = tree.where("not is_folder").drop("is_folder")
+    raw = G.scan_raw_files(listed).join(catalog.images.select("path"), "path", "left_anti")
+    first = raw.groupBy("path", "dive").agg(F.min("data_path").alias("data_path"))
+    hashed = write_table(files.hash_files(first, roots), out, "hashed_files")
+    write_table(hashed.where("image_md5 is null").select("data_path", "path"), out, "unreadable_files")
+
+    known = catalog.dives.select(F.col("path").alias("dive"), F.lit(True).alias("known")).distinct()
+    added = hashed.where("image_md5 is not null").join(known, "dive", "left")
+    added = added.select("path", "dive", "data_path", "image_md5", F.lit(False).alias("ignore"), F.col("known").isNull().alias("new_dive"))
+    images, dives = G.append_new_files(added, catalog.images, catalog.dives)
+
+    folders = tree.where("is_folder").select("data_path", F.col("path").alias("dive"))
+    gone = catalog.images.join(folders, ["data_path", "dive"], "left_semi").join(listed, ["data_path", "path"], "left_anti")
+    columns = ["path", "status", "dive", "data_path", "image_md5"]
+    changes = added.withColumn("status", F.lit("new")).select(columns).unionByName(
+        gone.withColumn("status", F.lit("gone")).select(columns).distinct()
+    )
+    changes = write_table(changes, out, "folder_changes")
+    write_table(images, out, "images")
+    write_table(dives, out, "dives")
+    return changes
+
+
 def enrich_frame_metadata(catalog: Catalog, listing: DataFrame, out: str) -> DataFrame:
     """Set extracted capture times and serials on every copy; writes ``images`` and ``tag_errors``."""
     times = write_table(G.extract_capture_times(catalog.images, listing), out, "capture_times")

@@ -74,11 +74,16 @@ class Files:
             fh.write(content)
         fs.move(tmp, path)
 
-    def walk(self, root: str):
-        """``(relative path, modification time, size)`` of every file under ``root``, hidden or empty."""
+    def entries(self, root: str, folder: str):
+        """``(path, is_folder, modification time, size)`` of what lies directly in ``folder`` below ``root``.
+
+        Hidden and empty files count. For the root itself (``''``) the first entry is the root, as ``'.'``.
+        """
         fs, base = self.resolve(root.rstrip("/") + "/")
         base = base.rstrip("/") + "/"
-        for info in fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):
-            if info.type == pafs.FileType.File:
-                rel = info.path[len(base):] if info.path.startswith(base) else info.path.lstrip("/")
-                yield rel, info.mtime, info.size
+        if not folder and fs.get_file_info(base).type == pafs.FileType.Directory:
+            yield ".", True, None, None
+        for info in fs.get_file_info(pafs.FileSelector(base + folder, allow_not_found=True)):
+            if info.type in (pafs.FileType.File, pafs.FileType.Directory):
+                path = f"{folder}/{info.base_name}" if folder else info.base_name
+                yield path, info.type == pafs.FileType.Directory, info.mtime, info.size

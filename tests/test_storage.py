@@ -15,4 +15,4 @@ def test_uri_forms_resolve_to_one_local_path(tmp_path):
         assert files.size(form) == 3
         assert files.read(form, 10) == b"abc"
     assert files.size(f"file://{tmp_path}/missing") is None
-    assert sorted(p for p, _, _ in files.walk(f"file://{tmp_path}")) == ["d/x.bin"]
+    assert [p for p, *_ in files.entries(f"file://{tmp_path}", "d")] == ["d/x.bin"]

@@ -95,7 +95,7 @@ def _make_tree(root):
 def test_executor_listing_finds_what_binary_file_skips(spark, tmp_path):
     _make_tree(tmp_path / "r1")
     roots = spark.createDataFrame([(1, str(tmp_path / "r1") + "/")], "idx int, local_root string")
-    walked = files.list_on_executors(roots)
+    walked = files.walk_roots(roots, str(tmp_path / "walk")).where("not is_folder")
     raw = G.scan_raw_files(walked.withColumn("content", F.lit(b"")))
     assert sorted(r["path"] for r in raw.collect()) == ["a b/E.ORF", "a b/P1.ORF", "a b/P2.orf", "a b/_P3.ORF"]
     quick = sorted(r["path"] for r in files.list_with_spark(spark, roots).collect())
@@ -178,5 +178,5 @@ def test_uri_roots_write_and_read_in_place(spark, tmp_path):
     mounts = spark.createDataFrame([(1, f"file:{tmp_path}/root/")], "idx int, local_root string")
     got = blobs.fetch_blobs(spark.createDataFrame([(key,)], "key string"), images, canonical, mounts, 40)
     assert [(bytes(r["content"]), r["error"]) for r in got.collect()] == [(b"raw", None)]
-    walked = files.list_on_executors(mounts)
+    walked = files.walk_roots(mounts, str(tmp_path / "walk")).where("not is_folder")
     assert [(r["path"], r["length"]) for r in walked.collect()] == [("d/P1.ORF", 3)]
