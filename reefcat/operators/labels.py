@@ -99,6 +99,20 @@ def keyed_tasks(tasks: DataFrame, projects: list[int] | None = None) -> DataFram
     return latest_tasks(tasks, projects).withColumn("cksum", stem("url")).withColumn("query", query_key("url"))
 
 
+def task_checksums(tasks: DataFrame, images: DataFrame) -> DataFrame:
+    """The frame checksum of each task: ``task_id, project_id, seq, cksum``.
+
+    It is the checksum catalogued for the path in the task's URL, or else the name of the file in that path;
+    URLs without such a path name the checksum as their last segment. Null unless it is 32 lowercase hex digits.
+    """
+    frames = images.where("path is not null and image_md5 is not null").groupBy(F.col("path").alias("query")).agg(F.min("image_md5").alias("found"))
+    file = F.regexp_replace(F.substring_index("query", "/", -1), r"\.[^.]*$", "")
+    cksum = F.coalesce("found", file, "cksum")
+    return keyed_tasks(tasks, LASER_PROJECTS + HEADTAIL_PROJECTS).join(frames, "query", "left").select(
+        "task_id", "project_id", "seq", F.when(cksum.rlike(r"^[0-9a-f]{32}\z"), cksum).alias("cksum")
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Points
 # ---------------------------------------------------------------------------------------------
@@ -403,6 +417,21 @@ WHERE project_id IN (43, 45) AND coalesce(len(annotations), 0) = 0 AND stem IN (
 # ---------------------------------------------------------------------------------------------
 
 
+def new_label_rows(table: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Incomplete rows, in the layout of ``table``, for the checksums of ``tasks`` that it lacks.
+
+    Among several tasks (``task_id, cksum, seq``) of one checksum the smallest ``seq`` wins.
+    """
+    first = tasks.where(F.col("cksum").isNotNull()).groupBy("cksum").agg(F.min_by("task_id", "seq").alias("task_id"))
+    return first.join(table.select("cksum"), "cksum", "left_anti").select(
+        *[
+            (F.col(f.name) if f.name in ("cksum", "task_id") else
+             F.lit(False) if f.name == "complete" else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in table.schema.fields
+        ]
+    )
+
+
 def register_label_tasks(
     laser_labels: DataFrame, headtail_labels: DataFrame, tasks: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -418,19 +447,9 @@ def register_label_tasks(
     added_parts = []
     tables = {}
     for kind, table in (("laser", laser_labels), ("headtail", headtail_labels)):
-        new = (
-            t.where((F.col("kind") == kind) & F.col("cksum").isNotNull()).groupBy("cksum").agg(F.min_by("task_id", "seq").alias("task_id"))
-            .join(table.select("cksum"), "cksum", "left_anti")
-        )
+        new = new_label_rows(table, t.where(F.col("kind") == kind))
         added_parts.append(new.select(F.lit(kind).alias("kind"), "cksum", "task_id"))
-        rows = new.select(
-            *[
-                (F.col(f.name) if f.name in ("cksum", "task_id") else
-                 F.lit(False) if f.name == "complete" else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in table.schema.fields
-            ]
-        )
-        tables[kind] = table.unionByName(rows)
+        tables[kind] = table.unionByName(new)
     return added_parts[0].unionByName(added_parts[1]), tables["laser"], tables["headtail"]
 
 

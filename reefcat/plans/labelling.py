@@ -37,6 +37,44 @@ def headtail_label_import(catalog: Catalog, out: str) -> DataFrame:
     return write_table(L.apply_headtail_labels(headtail, points), out, "headtail_labels")
 
 
+def import_exports(catalog: Catalog, exports: DataFrame, out: str) -> DataFrame:
+    """Update both label tables from the annotation tool's exports (:func:`read_export_files`).
+
+    Frames without a label row get one; then usable points are written to the row of their checksum, which
+    becomes complete. Importing the same exports again changes nothing. Tasks without a checksum, and annotated
+    ones without usable points, go to ``import_quarantine`` with a reason. Returns the rows of both tables, written
+    as ``laser_labels`` and ``headtail_labels``: ``kind, cksum, task_id, x, y, tail_x, tail_y, complete``.
+    """
+    exports = write_table(exports, out, "exported_tasks")
+    keys = write_table(L.task_checksums(exports, catalog.images), out, "task_checksums")
+    named = keys.select("task_id", "cksum")
+    laser = L.laser_points(exports).drop("cksum").join(named, "task_id")
+    headtail = L.headtail_points(exports).drop("cksum").join(named, "task_id")
+    located = F.col("x").isNotNull() & F.col("y").isNotNull()
+    complete = F.col("accepted") & F.forall(F.array("head_x", "head_y", "tail_x", "tail_y"), lambda v: v.isNotNull())
+
+    refused = keys.where("cksum is null").select("task_id", F.lit("no checksum").alias("reason")).unionByName(
+        L.latest_tasks(exports, LASER_PROJECTS).where(F.size("annotations") > 0)
+        .join(laser.where(located), "task_id", "left_anti").select("task_id", F.lit("no usable point").alias("reason"))
+    ).unionByName(headtail.where(~complete).select("task_id", F.coalesce("reason", F.lit("no usable point")).alias("reason")))
+    write_table(refused, out, "import_quarantine")
+
+    def with_new(table: DataFrame, projects: list[int]) -> DataFrame:
+        return table.unionByName(L.new_label_rows(table, keys.where(F.col("project_id").isin(projects))))
+
+    laser = write_table(L.apply_laser_labels(with_new(catalog.laser_labels, LASER_PROJECTS), laser.where(located)), out, "laser_labels")
+    headtail = write_table(
+        L.apply_headtail_labels(with_new(catalog.headtail_labels, HEADTAIL_PROJECTS), headtail.where(complete)), out, "headtail_labels"
+    )
+    none = F.lit(None).cast("int")
+    return laser.select(
+        F.lit("laser").alias("kind"), "cksum", "task_id", "x", "y", none.alias("tail_x"), none.alias("tail_y"), "complete"
+    ).unionByName(headtail.select(
+        F.lit("headtail").alias("kind"), "cksum", "task_id", F.col("head_x").alias("x"), F.col("head_y").alias("y"),
+        "tail_x", "tail_y", "complete",
+    ))
+
+
 def label_queue_sync(catalog: Catalog, out: str, run_id: str, root_url: str = L.DEFAULT_ROOT_URL) -> DataFrame:
     """Emit both label queues as one task table and record each task as an incomplete label row.
 
