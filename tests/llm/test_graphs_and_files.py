@@ -37,6 +37,20 @@ def test_vectors_equal_all_pairs(spark):
         assert (got[i].n_links, got[i].component_id) == (len(near.get(i, ())), min(reached)), i
 
 
+def test_tight_groups_of_vectors_find_each_other(spark):
+    rng = np.random.default_rng(4)
+    axes, noise = np.eye(24), rng.normal(size=(80, 22)) * 0.005
+    angle = np.repeat([0.0, 0.16], 40)[:, None]
+    unit = np.cos(angle) * axes[0] + np.sin(angle) * axes[1] + np.hstack([np.zeros((80, 2)), noise])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate([*unit, *[unit[0]] * 300])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    unit = np.array([v for _, v, _ in rows])
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert links.min() > 40
+    assert {r.id: (r.n_links, r.component_id) for r in got} == {i: (n, 0) for i, n in enumerate(links)}
+
+
 def test_licences_come_from_the_nearest_folder(spark):
     rows = [
         ("LICENSE", "Released under the MIT License."), ("a/x.py", "code"), ("a/b/COPYING", "GNU General Public License\nVersion 3, 29 June 2007\n..."),
