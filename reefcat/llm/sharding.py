@@ -30,9 +30,10 @@ def assign_shards(
 
     Equal texts form a group, and groups are hashed into units that are placed as a whole, each where the dot
     product of its loads with what the shard still has room for is highest, largest first. A group that
-    outweighs a unit is split by id, since no shard could hold, say, a third of a corpus. There are at most
-    about four units for each of ``n_shards * units_per_shard``; only their sums reach Spark's driver. A null
-    text counts as empty; null and repeated ids are placed like any other.
+    outweighs a unit is a unit of its own, so equal texts share a shard. Only a group that no shard could hold is
+    split by id, into pieces of about a quarter of a shard, which even out. There are at most a few units for each
+    of ``n_shards * units_per_shard``; only their sums reach Spark's driver. A null text counts as empty; null and
+    repeated ids are placed like any other.
     """
     text, units = F.coalesce(F.col(text_col).cast("string"), F.lit("")), n_shards * units_per_shard
     rows = staged(
@@ -47,7 +48,8 @@ def assign_shards(
     total = rows.agg(*sums).first()
     share = F.greatest(*[F.col(c) / float(total[c] or 1) for c in LOADS])
     # At most three groups in each unit's worth of load can weigh more than a unit, so this table is bounded.
-    heavy = rows.groupBy("group").agg(*sums).where(share > 1 / units).select("group", F.ceil(share * units).alias("pieces"))
+    pieces = F.when(share > 1 / n_shards, F.ceil(4 * share * n_shards)).otherwise(1)
+    heavy = rows.groupBy("group").agg(*sums).where(share > 1 / units).select("group", pieces.alias("pieces"))
     piece = F.pmod(F.xxhash64("id", F.lit("piece")), "pieces")
     unit = F.when(F.col("pieces").isNull(), F.pmod("group", F.lit(units))).otherwise(F.xxhash64("group", piece))
     rows = rows.join(F.broadcast(heavy), "group", "left").withColumn("unit", unit)
