@@ -8,7 +8,8 @@ seventeen bytes, and all passages around an anchor are settled where occurrences
 1. Occurrences are sorted by anchor and by a hash of everything within reach. One whose surroundings an
    earlier document has too is a repeat as a whole.
 2. What remains are the ends of repeats, one occurrence for each distinct surrounding. Their bytes are
-   fetched and compared passage by passage.
+   fetched and compared passage by passage. For an anchor with very many of them, such as a common phrase, an
+   aggregation over the hashes of all passages finds the first document of each, so no task needs to hold them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ ship_to_executors(__name__)
 
 GRAM = 16
 PIECE_BYTES = 1 << 20
+SALTS = 64  # parts of a frequent passage's occurrences
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -45,13 +47,16 @@ def _powers(factor: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", frequent: int = 10_000
+) -> DataFrame:
     """Cut every byte that lies in a passage of ``length`` bytes that also begins in a document of smaller id.
 
     Returns one row per input row: ``id``, ``n_bytes`` of the text in UTF-8, ``n_removed``, ``n_spans`` (unbroken
     stretches that were removed) and ``kept`` (the other bytes, which need not be valid UTF-8). Passages don't cross
     documents and are looked for in the texts as given, so the first document with a passage keeps it. A null text
     counts as empty. Rows that repeat an id are one document to others; a row with a null id is left whole.
+    The distinct surroundings of an anchor are compared in one task if they are at most ``frequent``.
     """
     if length < 2 * GRAM:
         raise ValueError(f"passages need {2 * GRAM} bytes or more")
@@ -74,14 +79,36 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     around = named.join(ends, ["id", "version"]).mapInArrow(
         partial(_surroundings, length=length), "id long, version int, at long, anchor long, before int, around binary"
     )
-    around = around.repartition("anchor").sortWithinPartitions("anchor")
-    parts = around.mapInArrow(partial(_compare, length=length), "id long, version int, start long, end long")
+    common = met.where("anchor is not null").groupBy("anchor").count().where(F.col("count") > frequent).select("anchor")
+    common = staged(common, "common")
+    if common.isEmpty():
+        around = around.repartition("anchor").sortWithinPartitions("anchor")
+        parts = around.mapInArrow(partial(_compare, length=length), "id long, version int, start long, end long")
+    else:
+        around = around.join(F.broadcast(common.withColumn("common", F.lit(True))), "anchor", "left")
+        around = around.withColumn("common", F.coalesce("common", F.lit(False)))
+        # The functions below choose their rows themselves: all then read the same shuffled table.
+        around = around.repartition("anchor", F.when(F.col("common"), F.xxhash64("id", "at")))
+        parts = around.sortWithinPartitions("anchor").mapInArrow(partial(_compare, length=length), "id long, version int, start long, end long")
+        parts = parts.unionByName(_common_passages(around, length, frequent))
     cuts = whole.unionByName(parts).groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     found = named.join(cuts, ["id", "version"], "left").select("id", "text", "cuts")
     nameless = texts.where(F.col("id").isNull()).select("id", "text", F.lit(None).cast(found.schema["cuts"].dataType).alias("cuts"))
     return found.unionByName(nameless).mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def _common_passages(around: DataFrame, length: int, frequent: int) -> DataFrame:
+    """Passages at common anchors that an earlier document has too, by the first document of each passage."""
+    passages = around.mapInArrow(partial(_hashed, length=length), "anchor long, passage long, id long, version int, start long")
+    key = ["anchor", "passage"]
+    first = passages.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("first < last")
+    hot = F.broadcast(first.where(F.col("n") > frequent).select(*key, F.lit(SALTS).alias("salts")))
+    salts = F.when(F.col("n") > frequent, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salted = passages.join(hot, key, "left").withColumn("salt", F.coalesce(F.pmod(F.xxhash64("id", "start"), "salts").cast("int"), F.lit(0)))
+    found = salted.join(first.select(*key, "first", F.explode(salts).alias("salt")), [*key, "salt"]).where("id > first")
+    return found.select("id", "version", "start", (F.col("start") + length).alias("end"))
+
+
 def _pieces(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Bytes of some texts, their bounds, their rows, and where in its text each begins.
 
@@ -218,6 +245,8 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     """Ranges of passages that an earlier document has at the same anchor. Rows come in order of anchors."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
+        if "common" in batch.schema.names:
+            batch = batch.filter(pa.compute.invert(batch.column("common")))
         anchors = batch.column("anchor").to_numpy()
         last = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
         if last:
@@ -228,23 +257,44 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield _passages(pa.Table.from_batches(held), length)
 
 
-def _passages(ends: pa.Table, length: int) -> pa.RecordBatch:
-    reach, ends = length - GRAM, ends.combine_chunks()
-    ids, at, before, anchors = (ends.column(c).to_numpy() for c in ("id", "at", "before", "anchor"))
+def _hashed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """A hash of every passage around a common anchor."""
+    for batch in batches:
+        ends = pa.Table.from_batches([batch.filter(batch.column("common"))]).combine_chunks()
+        at, reach = ends.column("at").to_numpy(), length - GRAM
+        for k, rows, key in _keys(ends, length):
+            taken = ends.select(["anchor", "id", "version"]).take(pa.array(rows)).combine_chunks()
+            columns = [c.combine_chunks() for c in taken.columns]
+            yield pa.RecordBatch.from_arrays(
+                [columns[0], pa.array(key.view(np.int64)), *columns[1:], pa.array(at[rows] - reach + k)], ["anchor", "passage", "id", "version", "start"]
+            )
+
+
+def _keys(ends: pa.Table, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each place of a passage, counted from the farthest before the anchor: the rows that have one there, and its hashes."""
+    reach = length - GRAM
+    if not len(ends):
+        return
+    before, anchors = (ends.column(c).to_numpy() for c in ("before", "anchor"))
     around = ends.column("around").combine_chunks()
     sizes = pa.compute.binary_length(around).to_numpy().astype(np.int64)
     # One row of bytes for each end, with the anchor at the same place in all.
     places = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes - (reach - before), sizes)
-    grid = np.zeros((len(ids), reach + length), np.uint64)
-    grid[np.repeat(np.arange(len(ids)), sizes), places] = _VALUES[np.frombuffer(b"".join(around.to_pylist()), np.uint8)]
-    sums = np.zeros((len(ids), reach + length + 1), np.uint64)
+    grid = np.zeros((len(ends), reach + length), np.uint64)
+    grid[np.repeat(np.arange(len(ends)), sizes), places] = _VALUES[np.frombuffer(b"".join(around.to_pylist()), np.uint8)]
+    sums = np.zeros((len(ends), reach + length + 1), np.uint64)
     np.cumsum(grid * _powers(_FACTOR, reach + length), axis=1, dtype=np.uint64, out=sums[:, 1:])
-    found = []
-    for k in range(reach + 1):  # the passage that begins k bytes after the farthest one
+    for k in range(reach + 1):
         fits = np.flatnonzero((k >= reach - before) & (k + length <= reach - before + sizes))
-        if not len(fits):
-            continue
-        key = mix(sums[fits, k + length] - sums[fits, k]) ^ anchors[fits].view(np.uint64)
+        if len(fits):
+            yield k, fits, mix((sums[fits, k + length] - sums[fits, k]) * _powers(_INVERSE, reach + 1)[k]) ^ anchors[fits].view(np.uint64)
+
+
+def _passages(ends: pa.Table, length: int) -> pa.RecordBatch:
+    reach, ends = length - GRAM, ends.combine_chunks()
+    ids, at = (ends.column(c).to_numpy() for c in ("id", "at"))
+    found = []
+    for k, fits, key in _keys(ends, length):
         order = np.lexsort([ids[fits], key])
         new = np.append(True, key[order][1:] != key[order][:-1])
         rows = fits[order][ids[fits][order] > ids[fits][order][new][np.cumsum(new) - 1]]
