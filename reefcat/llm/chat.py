@@ -60,15 +60,15 @@ def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), budget: int = 2048, history: int = 512,
     conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
 ) -> DataFrame:
-    """Windows of at most ``budget`` tokens that together hold every turn of every conversation.
+    """Windows of ``budget`` tokens, if turns allow, that together hold every turn of every conversation.
 
     Returns ``conv_id``, ``window`` (from 0), the formatted ``text``, ``n_tokens``, ``over_budget`` and
     ``turns``: for each turn its role, the range of characters its (escaped) text has in ``text``, whether an
     earlier window had it (``repeated``) and whether it counts for the loss. Windows begin and end between
-    turns; running sums of the turns' tokens say where. The first system turn begins every window, if it
-    takes at most a quarter of the budget; up to ``history`` tokens of the latest turns are repeated after
-    it. A single turn beyond the budget has a window of its own, marked ``over_budget``. Tokens are estimated
-    as a quarter of the UTF-8 bytes.
+    turns; running sums of the turns' tokens say where. The first system turn begins every later window, whatever
+    its size; up to ``history`` tokens of the latest turns are repeated after it, as far as they fit. A turn that
+    doesn't fit with the system turn has a window with it alone, marked ``over_budget``. Tokens are estimated as a
+    quarter of the UTF-8 bytes.
 
     Turns are ordered by turn number, role and text, nulls first, so ties have a fixed order, and repeated
     rows are repeated turns. A null text or role counts as empty; rows without a conversation id form one
@@ -146,14 +146,14 @@ def _spans(
                 number, new, used = number + 1, [], sum(t.tokens for t in past)
             new.append(turn)
             used += turn.tokens
-            if system is None and role == "system" and 4 * turn.tokens <= budget:
+            if system is None and role == "system":
                 system = turn
     if new:
         yield conv, number, [*past, *new]
 
 
 def _history(system: _Turn | None, turns: list[_Turn], history: int, room: int) -> deque[_Turn]:
-    """The system turn and the latest other turns, as far as they fit."""
+    """The system turn, and the latest other turns as far as they fit."""
     kept: deque[_Turn] = deque()
     room -= system.tokens if system else 0
     for turn in reversed(turns):
@@ -163,7 +163,7 @@ def _history(system: _Turn | None, turns: list[_Turn], history: int, room: int)
             break
         kept.appendleft(_Turn(turn.role, turn.text, turn.tokens, repeated=True))
         history, room = history - turn.tokens, room - turn.tokens
-    if system and room >= 0:
+    if system:
         kept.appendleft(_Turn(system.role, system.text, system.tokens, repeated=True))
     return kept
 
