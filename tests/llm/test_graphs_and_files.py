@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import textwrap
 
 import numpy as np
 
 import corpus_pipeline
 from reefcat.llm.components import connected_components
 from reefcat.llm.embeddings import near_duplicate_vectors
-from reefcat.llm.licenses import license_scan
+from reefcat.llm.licenses import TEMPLATES, license_scan
 
 
 def test_components_of_chains_and_stars(spark):
@@ -63,6 +64,24 @@ def test_licences_come_from_the_nearest_folder(spark):
     }
 
 
+def test_licence_texts_and_wrapped_headers(spark):
+    # Holders, years and code are made up.
+    texts = {name: TEMPLATES[name][-1] for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "Apache-2.0", "MPL-2.0")}
+    rows = [(f"{name}/LICENSE", "Copyright (c) 2019, Ann Reef and Bo Tide\n\n" + textwrap.fill(text, 72)) for name, text in texts.items()]
+    code = "\n\ndef depth(pressure):\n    return pressure * 10.06 - salinity_offset\n" * 20
+    for name, work, of, version in [
+        ("GPL-2.0", "program", "General", 2), ("GPL-3.0", "program", "General", 3), ("LGPL-3.0", "library", "Lesser General", 3), ("AGPL-3.0", "program", "Affero General", 3)
+    ]:
+        first = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {of} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+        rows.append((f"{name}/hash.py", "# reefdepth\n#\n" + textwrap.fill(first, 70, initial_indent="# ", subsequent_indent="# ") + code))
+    rows.append(("MIT/star.c", "/*\n * Copyright 2020 Ann Reef\n *\n" + "\n".join(f" * {x}" for x in textwrap.wrap(texts["MIT"], 70)) + "\n */" + code))
+    rows += [(f"BSD-3-Clause/{i}/LICENSE.txt", "Copyright 2021 Bo Tide\n\n" + texts["BSD-3-Clause"]) for i in range(2)]
+    files = rows + [(f"none/{i}", f"depth log {i} of the northern reef\nno corals seen") for i in range(500)]
+    got = {r.path: r.own_license for r in license_scan(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {p: got[p] for p, _ in rows} == {p: p.split("/")[0] for p, _ in rows}
+    assert all(got[f"none/{i}"] is None for i in range(500))
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     location = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{location}/documents.parquet")
