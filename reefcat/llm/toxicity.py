@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -111,12 +111,14 @@ _MARKS = b"!?.,;:*#$%&@'\"-()"
 
 def toxicity_scores(
     docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 10_000, trees: int = 20,
+    calibrated: int = 200,
 ) -> DataFrame:
     """``id`` and ``score`` (0 to 1, higher for texts likelier to be toxic), one row per row of ``docs``.
 
     ``labelled`` has ``text`` and ``label`` (1 for toxic, else 0); rows where either is null teach nothing. At
     most ``sample`` of its rows, drawn by a hash of the text, are learned from: three quarters by the word
-    list and the trees, one quarter by the isotonic calibration. Labels of one kind only give all texts their
+    list and the trees, one quarter by the isotonic calibration. If that quarter has fewer than ``calibrated`` rows,
+    each quarter is scored by what the others teach, and all calibrate. So no row calibrates what it taught. Labels of one kind only give all texts their
     mean as score, and no labels the score 0. A null text scores like an empty one.
     """
     labelled = labelled.where("text is not null and label is not null").select("text", F.col("label").cast("double").alias("label"))
@@ -125,15 +127,33 @@ def toxicity_scores(
     kinds = known.agg(F.avg("label").alias("mean"), F.count_distinct(F.when(F.col("part") > 0, F.col("label"))).alias("kinds")).first()
     if kinds["kinds"] < 2:
         return texts.select("id", F.lit(float(kinds["mean"] or 0)).alias("score"))
-    lexicon = learn_lexicon(known.where("part > 0"))
-    vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    examples = staged(vector.transform(with_features(known, lexicon)).select("label", "part", "features").coalesce(2), "features").cache()
-    model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=7).fit(examples.where("part > 0"))
+    lexicon, model, calibration = _learn(known, 0, trees)
+    if known.where("part = 0").count() < calibrated:
+        for part in range(1, 4):
+            calibration = calibration.unionByName(_learn(known, part, trees)[2])
+    curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(calibration)
+    return curve.transform(_raw(model, _vector().transform(with_features(texts, lexicon)))).select("id", "score")
 
-    def raw(rows: DataFrame) -> DataFrame:
-        return model.transform(rows).withColumn("raw", F.round(F.get(vector_to_array("probability"), F.lit(1)), 6))
 
-    calibration = raw(examples if examples.where("part = 0").count() < 200 else examples.where("part = 0"))
-    curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(calibration.select("raw", "label"))
+def _learn(known: DataFrame, held: int, trees: int) -> tuple[list[str], GBTClassificationModel | None, DataFrame]:
+    """The word list and trees learned without the part ``held``, and that part's ``raw`` scores and labels.
+
+    If the other parts have labels of one kind only, there are no trees and their mean is the raw score.
+    """
+    others = F.col("part") != held
+    mean = known.where(others).agg(F.avg("label")).first()[0]
+    if mean in (None, 0.0, 1.0):
+        return [], None, known.where(~others).select(F.lit(mean or 0.0).alias("raw"), "label")
+    lexicon = learn_lexicon(known.where(others))
+    examples = staged(_vector().transform(with_features(known, lexicon)).select("label", "part", "features").coalesce(2), "features").cache()
+    model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=7).fit(examples.where(others))
     examples.unpersist()
-    return curve.transform(raw(vector.transform(with_features(texts, lexicon)))).select("id", "score")
+    return lexicon, model, _raw(model, examples.where(~others)).select("raw", "label")
+
+
+def _vector() -> VectorAssembler:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features")
+
+
+def _raw(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).withColumn("raw", F.round(F.get(vector_to_array("probability"), F.lit(1)), 6))
