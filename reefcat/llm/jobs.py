@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefcat.llm import bpe, repeats
+from reefcat.llm import bpe, personal, repeats
 from reefcat.llm.chat import ChatTemplate, format_conversations, read_back
 from reefcat.llm.decontamination import contamination
 from reefcat.llm.embeddings import near_duplicate_vectors
@@ -156,3 +156,15 @@ def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """Groups of vectors of one label that are connected by cosines of 0.98 or more."""
     return near_duplicate_vectors(_table(spark, location, "embeddings")).withColumnRenamed("id", "vec_id")
 
+
+def personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """Where each document has e-mail and IP addresses, card and phone numbers: counts of plain forms, and all spans."""
+    docs = _table(spark, location, "documents")
+    found = personal.personal_data(docs, personal.learn_tagger(docs))
+    plain = F.filter("spans", lambda s: s["plain"])
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["plain"] & (s["kind"] == k))).cast("long").alias(f"n_{k}") for k in personal.KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
