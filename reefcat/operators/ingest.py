@@ -8,7 +8,7 @@ builds one from real folders; any table with those columns works.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefcat.functions.paths import is_raw_file, parent_folder, sidecar_jpeg, under_root
@@ -93,6 +93,11 @@ def new_files(listing: DataFrame, images: DataFrame, dives: DataFrame) -> DataFr
     )
 
 
+def folder_part(folder: str, parts: int) -> Column:
+    """Which of ``parts`` partitions a folder's rows are stored in."""
+    return F.coalesce(F.pmod(F.xxhash64(folder), F.lit(parts)), F.lit(0)).cast("int")
+
+
 def catalogue_rows(added: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of :func:`new_files` in the layout of ``images``, and their new folders, once each, as ``dives``."""
     image_rows = added.select(

@@ -420,9 +420,10 @@ WHERE project_id IN (43, 45) AND coalesce(len(annotations), 0) = 0 AND stem IN (
 def new_label_rows(table: DataFrame, tasks: DataFrame) -> DataFrame:
     """Incomplete rows, in the layout of ``table``, for the checksums of ``tasks`` that it lacks.
 
-    Among several tasks (``task_id, cksum, seq``) of one checksum the smallest ``seq`` wins.
+    Among several tasks (``task_id, cksum, seq``) of one checksum the smallest ``seq`` wins. Tasks whose
+    checksum is null or empty add nothing.
     """
-    first = tasks.where(F.col("cksum").isNotNull()).groupBy("cksum").agg(F.min_by("task_id", "seq").alias("task_id"))
+    first = tasks.where("cksum != ''").groupBy("cksum").agg(F.min_by("task_id", "seq").alias("task_id"))
     return first.join(table.select("cksum"), "cksum", "left_anti").select(
         *[
             (F.col(f.name) if f.name in ("cksum", "task_id") else
@@ -457,7 +458,7 @@ REGISTER_LABEL_TASKS_SQL = f"""
 WITH {_LATEST_TASKS_SQL}, {_KEYS_SQL},
 k AS (SELECT *, CASE WHEN project_id IN (42, 43) THEN 'laser' ELSE 'headtail' END AS kind
       FROM tkeys WHERE project_id IN (42, 43, 44, 45)),
-n AS (SELECT kind, stem AS cksum, arg_min(task_id, seq) AS task_id FROM k GROUP BY 1, 2)
+n AS (SELECT kind, stem AS cksum, arg_min(task_id, seq) AS task_id FROM k WHERE stem <> '' GROUP BY 1, 2)
 SELECT * FROM n
 WHERE (kind = 'laser' AND cksum NOT IN (SELECT cksum FROM laser_labels))
    OR (kind = 'headtail' AND cksum NOT IN (SELECT cksum FROM headtail_labels))

@@ -71,39 +71,33 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     One row per violation: ``table, rule, column, key``. ``pk``: a repeated or null key, one row per
     offending value; ``unique``: a repeated non-null unique value; ``fk``: a non-null reference with no
     target, keyed by the referencing row's key; ``not_null``: a null in a required column.
-    Every rule is one aggregation or one anti-join.
+
+    Each table is read once to check its own rows: references are looked up on the way, and one aggregation by
+    key brings together what is wrong with each key. Only the key columns that others refer to are read besides.
     """
-    keys = dict(PRIMARY_KEYS)
     parts = []
-
-    def row(table: str, rule: str, column: str, key) -> list:
-        return [F.lit(table).alias("table"), F.lit(rule).alias("rule"), F.lit(column).alias("column"),
-                key.cast("string").alias("key")]
-
-    for table, col in PRIMARY_KEYS:
+    for table, key in PRIMARY_KEYS:
         if table not in tables:
             continue
-        bad = tables[table].groupBy(col).agg(F.count(F.lit(1)).alias("__n")).where(
-            F.col(col).isNull() | (F.col("__n") > 1)
+        rows, problems = tables[table], {}
+        for i, (_, column, target, target_column) in enumerate(r for r in FOREIGN_KEYS if r[0] == table and r[2] in tables):
+            known = tables[target].select(F.col(target_column).alias(f"__target{i}")).distinct()
+            rows = rows.join(known, F.col(column) == F.col(f"__target{i}"), "left")
+            problems["fk", column] = F.col(column).isNotNull() & F.col(f"__target{i}").isNull()
+        problems |= {("not_null", column): F.col(column).isNull() for of, column in NOT_NULL if of == table}
+        found = rows.groupBy(F.col(key).cast("string").alias("key")).agg(
+            (F.col("key").isNull() | (F.count("*") > 1)).alias("p0"), *[F.max(p).alias(f"p{i}") for i, p in enumerate(problems.values(), 1)]
         )
-        parts.append(bad.select(*row(table, "pk", col, F.col(col))))
-    for table, col in UNIQUE:
-        if table in tables:
-            bad = tables[table].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n")) \
-                .where(F.col("__n") > 1)
-            parts.append(bad.select(*row(table, "unique", col, F.col(col))))
-    for table, col, ref, ref_col in FOREIGN_KEYS:
-        if table not in tables or ref not in tables:
-            continue
-        targets = tables[ref].select(F.col(ref_col).alias("__t")).distinct()
-        src = tables[table].where(F.col(col).isNotNull())
-        bad = src.join(targets, src[col] == targets["__t"], "left_anti")
-        parts.append(bad.select(*row(table, "fk", col, F.col(keys[table]))))
-    for table, col in NOT_NULL:
+        broken = F.array_compact(F.array(*[
+            F.when(F.col(f"p{i}"), F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column")))
+            for i, (rule, column) in enumerate([("pk", key), *problems])
+        ]))
+        parts.append(found.select(F.lit(table).alias("table"), F.inline(broken), "key"))
+    for table, column in UNIQUE:
         if table in tables:
-            bad = tables[table].where(F.col(col).isNull())
-            parts.append(bad.select(*row(table, "not_null", col, F.col(keys[table]))))
-    return union_all(parts).distinct()
+            repeated = tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("key")).count().where("count > 1")
+            parts.append(repeated.select(F.lit(table).alias("table"), F.lit("unique").alias("rule"), F.lit(column).alias("column"), "key"))
+    return union_all(parts)
 
 
 def _audit_sql() -> str:

@@ -23,6 +23,7 @@ from reefcat.operators import reports as R
 from reefcat.plans import curation, labelling, work
 from reefcat.session import run_folder
 from reefcat.sources.catalog import Catalog, table_path
+from reefcat.streaming import activity, reaper
 from reefcat.streaming import streams as S
 
 # Standard parameters of the scheduled jobs.
@@ -422,6 +423,18 @@ def stream_discovery(spark: SparkSession, location: str) -> DataFrame:
     return S.stream_discovery(listing, c, run_folder(spark, "stream_discovery"))
 
 
+def stream_expire_jobs(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    events = S.stream_source(spark, table_path(location, "status_events"), "status_events")
+    return reaper.stream_expire_jobs(events, c.jobs, c.images, run_folder(spark, "stream_expire_jobs"))
+
+
+def stream_hourly_activity(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    events = S.stream_source(spark, table_path(location, "status_events"), "status_events")
+    return activity.stream_hourly_activity(events, c.jobs, c.images, run_folder(spark, "stream_hourly_activity"))
+
+
 # --- catalogue -------------------------------------------------------------------------------
 
 def read_catalog(spark: SparkSession, location: str) -> DataFrame:

@@ -7,12 +7,21 @@ later; a read fills those with their declared defaults and leaves stored nulls a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reefcat.operators.common import ship_to_executors
+from reefcat.sources.storage import Files
+
+ship_to_executors(__name__)
+
 S, I, L, B = T.StringType(), T.IntegerType(), T.LongType(), T.BooleanType()
 TS, NTZ, D = T.TimestampType(), T.TimestampNTZType(), T.DateType()
 
@@ -125,16 +134,30 @@ Stored = list[tuple[T.StructType, list[str]]]
 _STORED_SCHEMAS: dict[tuple[str, int], Stored] = {}
 
 
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns that each file's footer names, as text."""
+    files = Files()
+    for batch in batches:
+        columns = []
+        for uri in batch.column("file").to_pylist():
+            fs, path = files.resolve(unquote(uri))
+            columns.append(str(pq.read_schema(path, filesystem=fs).remove_metadata()))
+        yield batch.append_column("columns", pa.array(columns, pa.string()))
+
+
 def _infer_schemas(spark: SparkSession, path: str) -> Stored:
+    """Footers are read in tasks; Spark's schema is asked for once for each set of columns that occurs."""
     whole = spark.read.parquet(path)
     files = whole.inputFiles()
     if len(files) < 2:
         return [(whole.schema, [])]
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for file in files:
-        schema = spark.read.option("basePath", path).parquet(file).schema
-        groups.setdefault(schema.json(), (schema, []))[1].append(file)
-    return list(groups.values()) if len(groups) > 1 else [(next(iter(groups.values()))[0], [])]
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), spark.sparkContext.defaultParallelism * 4))
+    groups: dict[str, list[str]] = {}
+    for file, columns in listed.mapInArrow(_footers, "file string, columns string").collect():
+        groups.setdefault(columns, []).append(file)
+    if len(groups) == 1:
+        return [(whole.schema, [])]
+    return [(spark.read.option("basePath", path).parquet(found[0]).schema, found) for found in groups.values()]
 
 
 def stored_schemas(spark: SparkSession, path: str) -> Stored:

@@ -7,7 +7,7 @@ executor never forces the whole job to be recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reefcat.sources.catalog import table_path
 
@@ -30,3 +30,20 @@ def write_text_document(doc: DataFrame, location: str, name: str) -> str:
     path = f"{location.rstrip('/')}/{name}"
     doc.coalesce(1).write.mode("overwrite").text(path)
     return path
+
+
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` to the table at ``path``, over the partitions (values of ``column``) that its rows belong to.
+
+    All other partitions keep their files. ``df`` may read the table itself, as old files go only when all new
+    ones are written. Large partitions are written by several tasks and small ones together.
+    """
+    rows = df.hint("rebalance", column)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
+def is_written(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether :func:`write_table` has completed this table."""
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{table_path(location, name)}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)

@@ -10,6 +10,7 @@ and host for the life of a task.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 import pyarrow.fs as pafs
 
@@ -32,7 +33,8 @@ class Files:
             # "file:/x" and "file:///x" share a scheme but not a prefix form; resolve the other anew.
             if (uri.startswith(prefix) if prefix else uri.startswith("/")) and not rest.startswith("//"):
                 return fs, rest
-        fs, path = pafs.FileSystem.from_uri(uri)
+        # In a URI, spaces and the like have to be escaped; in a plain path they stand for themselves.
+        fs, path = pafs.FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe="/:@?=&"))
         if uri.endswith(path):
             self._by_prefix[uri[: len(uri) - len(path)]] = fs
         return fs, path

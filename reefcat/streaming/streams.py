@@ -14,11 +14,13 @@ from reefcat.functions.paths import is_raw_file, parent_folder
 from reefcat.operators import jobs as J
 from reefcat.operators import labels as L
 from reefcat.operators.backlog import priority_rank
-from reefcat.operators.ingest import catalogue_rows, latest_listing
+from reefcat.operators.ingest import catalogue_rows, folder_part, latest_listing
 from reefcat.plans import curation
-from reefcat.sources.catalog import SCHEMAS, Catalog, conform, table_path
+from reefcat.plans.upkeep import FolderCatalog, discover_changed_folders
+from reefcat.sources.catalog import SCHEMAS, Catalog, table_path
+from reefcat.sources.sinks import is_written, replace_partitions
 from reefcat.streaming.state import (
-    add_rows, latest_version, run_batches, run_reducing_stream, version_path,
+    add_rows, latest_version, run_batches, run_reducing_stream,
 )
 
 
@@ -43,17 +45,17 @@ def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigg
 # File registration
 # ---------------------------------------------------------------------------------------------
 
-def stream_file_registration(listing: DataFrame, images: DataFrame, dives: DataFrame, out: str) -> DataFrame:
+def stream_file_registration(listing: DataFrame, images: DataFrame, dives: DataFrame, out: str, parts: int = 32) -> DataFrame:
     """Register raw files as they arrive, each path once, surviving restarts.
 
     A new path gets its smallest root and the checksum of the latest copy there, however its copies fall
-    into batches; a path already catalogued when the stream started is never a candidate. Each batch also
-    writes the rows it appends to the catalogue, in the layout of ``images`` and ``dives``, to
-    ``<out>/appended/images/batch_id=<k>`` and ``<out>/appended/dives/batch_id=<k>`` (a replay overwrites its
-    own batch). Returns ``path, dive, data_path, image_md5, new_dive``.
+    into batches; a path already catalogued when the stream started is never a candidate. The new rows of the
+    catalogue are kept in ``<out>/appended/images`` and ``<out>/appended/dives``, in the layout of those tables and
+    in ``parts`` partitions by folder. Each batch rewrites the partitions of its folders, so a row whose
+    smaller root arrives later is corrected there. Returns ``path, dive, data_path, image_md5, new_dive``.
     """
     catalogued = images.select("path").distinct()
-    known_dives = dives.select(F.col("path").alias("dive")).distinct()
+    known_dives = dives.select(F.col("path").alias("dive")).distinct().withColumn("__had", F.lit(True))
     spark = listing.sparkSession
 
     def reduce(rows: DataFrame) -> DataFrame:
@@ -69,20 +71,18 @@ def stream_file_registration(listing: DataFrame, images: DataFrame, dives: DataF
         hashed = f"{out}/hashed/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(hashed)
         rows = spark.read.schema(rows.schema).parquet(hashed)
-        added, had = rows, known_dives
-        if earlier is not None:
-            added = rows.join(earlier.select("path").distinct(), "path", "left_anti")
-            had = known_dives.unionByName(earlier.select("dive")).distinct()
-        added = added.join(had.withColumn("__had", F.lit(True)), "dive", "left")
-        added = added.withColumn("ignore", F.lit(False)).withColumn("new_dive", F.col("__had").isNull())
-        for name, new in zip(("images", "dives"), catalogue_rows(added), strict=True):
-            new.write.mode("overwrite").parquet(f"{out}/appended/{name}/batch_id={batch_id}")
+        part = folder_part("dive", parts)
+        touched = [r.part for r in rows.select(part.alias("part")).distinct().collect()]
+        so_far = rows if earlier is None else reduce(earlier.where(part.isin(touched)).unionByName(rows))
+        added = so_far.join(known_dives, "dive", "left").select("*", F.lit(False).alias("ignore"), F.col("__had").isNull().alias("new_dive"))
+        for name, folder, new in zip(("images", "dives"), ("dive", "path"), catalogue_rows(added), strict=True):
+            replace_partitions(new.withColumn("part", folder_part(folder, parts)), f"{out}/appended/{name}", "part")
         return rows
 
     state = run_reducing_stream(listing, f"{out}/registered", contribute, reduce)
     if state is None:
         return spark.createDataFrame([], "path string, dive string, data_path int, image_md5 string, new_dive boolean")
-    return state.join(known_dives.withColumn("__had", F.lit(True)), "dive", "left").select(
+    return state.join(known_dives, "dive", "left").select(
         "path", "dive", "data_path", "image_md5", F.col("__had").isNull().alias("new_dive")
     )
 
@@ -230,52 +230,35 @@ def stream_labeling_queue(
 TAG_COLUMNS = ["data_path", "path", "modification_time", "tag_datetime", "tag_serial"]
 
 
-def stream_discovery(listing: DataFrame, catalog: Catalog, out: str) -> DataFrame:
-    """The whole discovery pass on each micro-batch of newly listed files.
+def stream_discovery(listing: DataFrame, catalog: Catalog, out: str, parts: int = 16) -> DataFrame:
+    """The discovery pass as a stream: each micro-batch of newly listed files updates only what it changes.
 
-    Batch ``k`` runs the pass on the catalogue written by batch ``k-1`` (the starting catalogue for the
-    first) and writes the next catalogue under ``<out>/discovery/catalog/<k>``. Tags are looked up among all
-    files listed so far, so a sidecar may arrive before or after its raw file; file contents are not kept.
-    Returns the folders after the last batch with their proposal flag; a feed without files gives what the
-    pass finds in the starting catalogue.
+    The starting catalogue is brought up to date once, as a whole, and stored in ``parts`` partitions by folder. Then
+    each batch runs :func:`~reefcat.plans.upkeep.discover_changed_folders`, which rewrites the partitions of folders that
+    gained a file, a capture time or a serial. Tags are looked up among all files listed so far, so a sidecar may
+    arrive before or after its raw file; file contents are not kept. A replayed batch finds its own plan and does the
+    same again. Returns all folders after the last batch with their proposal flag: ``path, checksum, date,
+    invalid_image, multiple_date, data_path, proposed``.
     """
-    spark = listing.sparkSession
-    where = f"{out}/discovery"
+    spark, where = listing.sparkSession, f"{out}/discovery"
+    store = FolderCatalog(spark, f"{where}/catalog", parts)
+    nothing = spark.createDataFrame([], listing.schema)
+    if not is_written(spark, f"{where}/catalog", "started"):
+        first = curation.discovery_pass(catalog, nothing, f"{where}/first")
+        store.start(first.images, first.dives)
+
+    def passed(batch_id: int | None) -> str:
+        return f"{where}/first" if batch_id is None or batch_id < 0 else f"{where}/pass/{batch_id}"
+
+    def written(name: str, batch_id: int | None) -> DataFrame:
+        return spark.read.schema(SCHEMAS["canonical_dives" if name == "canonical_dives" else "dives"]).parquet(table_path(passed(batch_id), name))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        source = catalog if batch_id == 0 else _chained_catalog(spark, catalog, f"{where}/catalog/{batch_id - 1}")
         tags = add_rows(batch.select(*TAG_COLUMNS).distinct(), f"{where}/listed", batch_id, DataFrame.distinct)
-        result = curation.discovery_pass(source, batch, f"{where}/catalog/{batch_id}", tags)
-        proposed = result.proposals.select("path", F.lit(True).alias("proposed"))
-        result.dives.join(proposed, "path", "left").select(
-            "path", "checksum", "date", "invalid_image", "multiple_date", "data_path",
-            F.coalesce("proposed", F.lit(False)).alias("proposed"),
-        ).write.mode("overwrite").parquet(version_path(where, batch_id))
+        discover_changed_folders(store, written("canonical_dives", batch_id - 1), batch, passed(batch_id), tags, catalog.cameras)
 
     run_batches(listing, where, handle)
-    last = latest_version(spark, where)
-    if last is None:
-        last = 0
-        handle(spark.createDataFrame([], listing.schema), last)
-    return spark.read.parquet(version_path(where, last))
-
-
-class _ChainedCatalog(Catalog):
-    """A catalogue whose changed tables come from a newer folder and the rest from the base."""
-
-    def __init__(self, spark: SparkSession, base: Catalog, newer: str, changed: set[str]):
-        super().__init__(spark, base.location)
-        self._base = base
-        self._newer = newer
-        self._changed = changed
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        if name in self._changed:
-            return conform(self.spark.read.parquet(table_path(self._newer, name)), name)
-        return getattr(self._base, name)
-
-
-def _chained_catalog(spark: SparkSession, base: Catalog, newer: str) -> Catalog:
-    return _ChainedCatalog(spark, base, newer, {"images", "dives", "canonical_dives"})
+    proposed = written("proposals", latest_version(spark, f"{where}/listed")).select("path", F.lit(True).alias("proposed"))
+    return store.read("dives").join(proposed, "path", "left").select(
+        "path", "checksum", "date", "invalid_image", "multiple_date", "data_path", F.coalesce("proposed", F.lit(False)).alias("proposed")
+    )

@@ -38,7 +38,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+        return ("l", tuple(_norm(x) for x in v.values()))  # a struct, which Spark returns as a tuple
     if isinstance(v, bytes | bytearray | memoryview):
         return ("b", bytes(v))
     if v is None:

@@ -16,3 +16,11 @@ def test_uri_forms_resolve_to_one_local_path(tmp_path):
         assert files.read(form, 10) == b"abc"
     assert files.size(f"file://{tmp_path}/missing") is None
     assert [p for p, *_ in files.entries(f"file://{tmp_path}", "d")] == ["d/x.bin"]
+
+
+def test_uris_with_spaces(tmp_path):
+    files = Files()
+    for uri in (f"file:{tmp_path}/a b/c%20d.txt", f"{tmp_path}/a b/e f.txt"):
+        files.write_atomic(uri, b"x")
+        assert files.size(uri) == 1
+    assert sorted(p.name for p in (tmp_path / "a b").iterdir()) == ["c%20d.txt", "e f.txt"]

@@ -65,3 +65,16 @@ def test_feeds_without_files(spark, catalog, tmp_path):
     feed = _feed(spark, tmp_path / "feed")
     assert S.stream_file_registration(feed, catalog.images, catalog.dives, str(tmp_path / "a")).count() == 0
     assert S.stream_discovery(feed, catalog, str(tmp_path / "b")).count() == 0
+
+
+def test_smaller_root_arriving_late_corrects_the_written_row(spark, catalog, tmp_path):
+    first = {"data_path": 2, "path": "d/P1.ORF", "modification_time": NEW, "content": b"second root"}
+    other = {**first, "path": "e/P2.ORF"}
+    _arrive(spark, tmp_path / "feed", [first, other], [{**first, "data_path": 1, "content": b"new"}], [first])
+    out = tmp_path / "out"
+    got = S.stream_file_registration(_feed(spark, tmp_path / "feed"), catalog.images, catalog.dives, str(out))
+    written = spark.read.parquet(str(out / "appended" / "images"))
+    columns = ["path", "dive", "data_path", "image_md5"]
+    assert sorted(written.select(columns).collect()) == sorted(got.select(columns).collect())
+    assert {r["path"]: r["data_path"] for r in written.collect()} == {"d/P1.ORF": 1, "e/P2.ORF": 2}
+    assert {r["path"]: r["data_path"] for r in spark.read.parquet(str(out / "appended" / "dives")).collect()} == {"d": 1, "e": 2}
