@@ -121,10 +121,14 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``label`` of the documents that may be learned from."""
-    labels = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label")
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> DataFrame:
+    """``text`` and ``label`` of up to ``sample`` documents that may be learned from, equal texts once.
+
+    They are drawn from the labels by a hash of their id, so only their texts are read out of ``docs``.
+    """
+    known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").alias("label"))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label").distinct()
 
 
 def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
