@@ -1,13 +1,17 @@
 """Encoding texts as byte-level BPE tokens and decoding them, with reuse of repeated chunks.
 
-Corpora repeat themselves, and a tokenizer library takes most of a job's time. So texts are cut where
-their content says so, equal chunks are recognised by a rolling hash, and each distinct chunk is encoded
-once per task, whichever documents it occurs in.
+Corpora repeat themselves. So texts are cut where a rolling hash of the last few bytes says so: equal passages are
+cut alike, wherever they stand, and each distinct chunk is encoded once per task. A cut may fall into a word, so the
+tokens next to it can be wrong. Every join is repaired: the words around it are encoded again, out to places where
+tokens of both sides are sure to begin.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+import os
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,165 +21,213 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reefcat.llm.words import gather_runs, hash_runs, slices, text_bytes
+from reefcat.llm.words import gather_runs, give_back_memory, slices, text_bytes
 from reefcat.operators.common import ship_to_executors
 
 ship_to_executors(__name__)
 
-# Distinct chunks remembered by a task; beyond it the memory starts anew.
-REMEMBERED = 1_500_000
+# About this many bytes of chunks and words are remembered by a task; beyond it the memory starts anew.
+REMEMBERED_BYTES = 64 << 20
+
+# The library needs about a hundred bytes for each token it returns, so it gets this much text at a time.
+TEXT_BYTES = 256 << 10
+
+# Chunks have this many bytes on average.
+CHUNK_BYTES = 2048
 
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 # First bytes of characters that are surely not white space: visible ASCII and multi-byte leads
 # other than those of the Unicode spaces (U+0085, U+00A0, U+1680, U+2000 to U+205F, U+3000).
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = _VISIBLE[0xC3:0xE0] = _VISIBLE[0xE4:0xF5] = True
+_WORD_START = re.compile(rb"(?= [\x21-\x7e\xc3-\xdf\xe4-\xf4])")
 
 
-def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``id`` and ``ids``, the token ids of each text, as the tokenizers library gives them.
 
     ``tokenizer_path`` is a tokenizer file that the session's own process can read. No special tokens are
     added, nothing is cut or padded; strings of special tokens inside a text become those tokens. A null
-    or empty text has no tokens. There is one row per input row.
+    or empty text has no tokens. There is one row per input row. With ``decoded``, ``text`` is what the ids stand
+    for, as :func:`decode` gives it.
     """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(file.read()))
+    columns = [F.col(id_col).alias("id"), F.array().cast("array<int>").alias("ids"), *([F.lit("").alias("text")] if decoded else [])]
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        partial(_encode, definition=_definition(docs, tokenizer_path)),
-        docs.select(F.col(id_col).alias("id"), F.array().cast("array<int>").alias("ids")).schema,
+        partial(_encode, encoder=encoder, decoded=decoded), docs.select(columns).schema
     )
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """The rows of :func:`encode` with ``text``, what their ids stand for, special tokens included."""
     schema = encoded.select("id", "ids", F.lit("").alias("text")).schema
-    return encoded.select("id", "ids").mapInArrow(partial(_decode, definition=_definition(encoded, tokenizer_path)), schema)
-
-
-def _definition(df: DataFrame, path: str) -> Broadcast:
-    with open(path, encoding="utf-8") as file:
-        return df.sparkSession.sparkContext.broadcast(file.read())
+    with open(tokenizer_path, encoding="utf-8") as file:
+        vocabulary = encoded.sparkSession.sparkContext.broadcast(_Vocabulary(json.loads(file.read())))
+    return encoded.select("id", "ids").mapInArrow(partial(_decode, vocabulary=vocabulary), schema)
 
 
 class _Vocabulary:
     """The bytes of every token, one after another."""
 
-    def __init__(self, definition: str) -> None:
-        self.settings = json.loads(definition)
+    def __init__(self, settings: dict) -> None:
         # Byte-level vocabularies write each byte as a visible character: itself where it has one, else
         # the next of the characters from U+0100 on.
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = iter(range(256, 512))
         byte_of = {chr(b if b in plain else next(others)): b for b in range(256)}
-        tokens = {i: bytes(byte_of[c] for c in text) for text, i in self.settings["model"]["vocab"].items()}
-        tokens |= {t["id"]: t["content"].encode() for t in self.settings["added_tokens"]}
+        tokens = {i: bytes(byte_of[c] for c in text) for text, i in settings["model"]["vocab"].items()}
+        tokens |= {t["id"]: t["content"].encode() for t in settings["added_tokens"]}
         parts = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.lengths = np.array([len(p) for p in parts], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.data = np.frombuffer(b"".join(parts), np.uint8)
 
-    def text(self, ids: np.ndarray) -> np.ndarray:
+    def bytes_of(self, ids: np.ndarray) -> np.ndarray:
         return gather_runs(self.data, self.starts[ids], self.lengths[ids])
 
+    def text(self, ids: np.ndarray) -> str:
+        return self.bytes_of(ids).tobytes().decode(errors="replace")
+
 
 class _Encoder:
+    """A tokenizer and what it takes to cut texts for it; sent to each worker once."""
+
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
-        self.vocabulary = _Vocabulary(definition)
+        settings = json.loads(definition)
+        self.vocabulary = _Vocabulary(settings)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        settings = self.vocabulary.settings
         before = settings["pre_tokenizer"] or {}
         # With this pre-tokenizer a space before a visible character always begins a new word, and merges
-        # never cross words, so texts may be cut there. With any other, texts are encoded whole.
-        self.cuts = (
-            before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before["add_prefix_space"]
-            and not settings["normalizer"]
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in settings["added_tokens"])
-        )
-        self.forget()
-
-    def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)  # hashes of the remembered chunks, in order
-        self.starts = self.lengths = np.zeros(0, np.int64)  # where their ids lie
-        self.ids = np.zeros(0, np.int32)
-
-    def whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # never cross words. With any other, texts are encoded whole; so are texts with added tokens inside.
+        self.cuts = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before["add_prefix_space"] and not settings["normalizer"]
+        self.added = [t["content"].encode() for t in settings["added_tokens"]]
+
+    def whole(self, texts: list[bytes]) -> list[np.ndarray]:
+        ids: list[np.ndarray] = []
+        for first, last in slices(np.cumsum([0, *map(len, texts)]), TEXT_BYTES):
+            found = self.tokenizer.encode_batch_fast([t.decode() for t in texts[first:last]], add_special_tokens=False)
+            ids += [np.array(e.ids, np.int32) for e in found]
+        return ids
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Where chunks end: a hash of the sixteen bytes before such a place is zero in its last bits."""
+    mixed, factor = _BYTES[data], _MULTIPLIER
+    for width in (1, 2, 4, 8):
+        mixed[width:] += mixed[:-width] * np.uint64(factor)
+        factor = factor * factor % (1 << 64)
+    places = np.flatnonzero(mixed >> np.uint64(40) & np.uint64(CHUNK_BYTES - 1) == 0) + 1
+    places = places[places < len(data)]
+    return places[data[places] & 0xC0 != 0x80]  # never inside a character
+
+
+class _Memory:
+    """Tokens of the chunks that a task has met, and of the words in them."""
+
+    def __init__(self, encoder: _Encoder) -> None:
+        self.encoder, self.known, self.words, self.size = encoder, {}, {}, 0
+
+    def tokens(self, chunks: list[bytes]) -> list[np.ndarray]:
+        """The tokens of each chunk by itself; only new ones are encoded."""
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.words, self.size = {}, {}, 0
+        names = [hashlib.blake2b(c, digest_size=16).digest() for c in chunks]
+        new = {n: c for n, c in zip(names, chunks, strict=True) if n not in self.known}
+        for name, ids in zip(new, self._encoded([*new.values()]), strict=True):
+            self.known[name] = ids
+            self.size += ids.nbytes + 200
+        return [self.known[n] for n in names]
+
+    def _encoded(self, chunks: list[bytes]) -> list[np.ndarray]:
+        """Chunks are put together from words, as the library takes most of the time and words come again and again."""
+        split = [_WORD_START.split(c) for c in chunks]
+        new = {word for words in split for word in words}.difference(self.words)
+        self.size += 250 * len(new)
+        together = [word for word in new if _WORD_START.match(word)]
+        for first, last in slices(np.cumsum([0, *map(len, together)]), TEXT_BYTES):
+            self._remember_together(together[first:last])
+        alone = list(new.difference(self.words))
+        self.words |= zip(alone, (ids.tobytes() for ids in self.encoder.whole(alone)), strict=True)
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
+
+    def _remember_together(self, words: list[bytes]) -> None:
+        """Encode words as one text, which is faster, and deal out its tokens, if none belongs to two words."""
+        ids = self.encoder.whole([b"".join(words)])[0]
+        edges = np.concatenate([[0], np.cumsum(self.encoder.vocabulary.lengths[ids])])
+        ends = np.cumsum([0, *map(len, words)])
+        at = np.searchsorted(edges, ends)
+        if np.array_equal(edges[np.minimum(at, len(ids))], ends):
+            raw, at = ids.tobytes(), (at * 4).tolist()
+            self.words |= ((word, raw[a:b]) for word, a, b in zip(words, at[:-1], at[1:], strict=True))
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         """The ids of the texts ``data[bounds[i]:bounds[i + 1]]``."""
-        texts = [data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        if not self.cuts or not len(data):
-            return self.whole([t.tobytes().decode() for t in texts])
-        begins = np.zeros(len(data), bool)
-        begins[:-1] = (data[:-1] == 32) & _VISIBLE[data[1:]]
-        begins[bounds[:-1][bounds[:-1] < len(data)]] = True
-        starts = np.flatnonzero(begins)
-        ends = np.append(starts[1:], len(data))
-        hashes, first, chunk = np.unique(hash_runs(_BYTES[data], starts), return_index=True, return_inverse=True)
-        place = np.searchsorted(self.known, hashes)
-        new = np.append(self.known, 0)[place] != hashes
-        self.remember(hashes[new], data, starts[first[new]], ends[first[new]])
-        at = np.searchsorted(self.known, hashes)[chunk]
-        ids = gather_runs(self.ids, self.starts[at], self.lengths[at])
-        upto = np.concatenate([[0], np.cumsum(self.lengths[at])])[np.searchsorted(starts, bounds)]
-        found = [ids[a:b] for a, b in zip(upto[:-1], upto[1:], strict=True)]
-        # Joins are right where the tokens spell the text; any other text is encoded anew as a whole.
-        wrong = [i for i, t in enumerate(texts) if not np.array_equal(self.vocabulary.text(found[i]), t)]
-        for i, again in zip(wrong, self.whole([texts[i].tobytes().decode() for i in wrong]), strict=True):
-            found[i] = again
-        return found
-
-    def remember(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Encode new chunks and keep their ids.
-
-        Those that begin with a space are encoded as one text, which is faster, and its tokens are dealt
-        back by their lengths in bytes.
-        """
-        spaced = data[starts] == 32
-        order = np.argsort(~spaced, kind="stable")
-        hashes, starts, sizes = hashes[order], starts[order], (ends - starts)[order]
-        n = int(spaced.sum())
-        joined = self.whole([gather_runs(data, starts[:n], sizes[:n]).tobytes().decode()])[0] if n else np.zeros(0, np.int32)
-        reached = np.concatenate([[0], np.cumsum(self.vocabulary.lengths[joined])])
-        borders = np.concatenate([[0], np.cumsum(sizes[:n])])
-        edges = np.searchsorted(reached, borders)
-        if np.array_equal(reached[np.minimum(edges, len(reached) - 1)], borders):
-            parts, lengths = [joined], list(np.diff(edges))
-        else:
-            parts = self.whole([data[a : a + k].tobytes().decode() for a, k in zip(starts[:n], sizes[:n], strict=True)])
-            lengths = [len(p) for p in parts]
-        alone = self.whole([data[a : a + k].tobytes().decode() for a, k in zip(starts[n:], sizes[n:], strict=True)])
-        lengths = np.array(lengths + [len(p) for p in alone], np.int64)
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        order = np.argsort(hashes)
-        at = np.searchsorted(self.known, hashes[order])
-        self.known = np.insert(self.known, at, hashes[order])
-        self.starts = np.insert(self.starts, at, starts[order])
-        self.lengths = np.insert(self.lengths, at, lengths[order])
-        self.ids = np.concatenate([self.ids, *parts, *alone])
-
-
-def _encode(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(definition.value)
+        raw, encoder = data.tobytes(), self.encoder
+        texts = [raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        if not encoder.cuts or not raw:
+            return encoder.whole(texts)
+        places = np.unique(np.concatenate([_cuts(data), bounds]))
+        chunks = self.tokens([raw[a:b] for a, b in zip(places[:-1], places[1:], strict=True)])
+        words = np.flatnonzero((data[:-1] == 32) & _VISIBLE[data[1:]])
+        # A word that begins with the last byte of a chunk can't be told there.
+        first = np.append(words, len(data))[np.searchsorted(words, places[:-1])]
+        last = np.append(-1, words)[np.searchsorted(words, places[1:] - 1)]
+
+        # Inside a chunk, tokens from its first word to its last are right. The rest, around each join, is encoded anew.
+        parts: list[list] = []
+        at = np.searchsorted(places, bounds)
+        for a, b in zip(at[:-1], at[1:], strict=True):
+            pieces, done = [], int(places[a])
+            for k in range(a, b):
+                start = int(places[k]) if k == a else int(first[k])
+                end = int(places[k + 1]) if k == b - 1 else int(last[k])
+                if start < end:
+                    inner = self._between(chunks[k], start - int(places[k]), end - int(places[k]))
+                    if inner is not None:
+                        pieces += [raw[done:start], inner]
+                        done = end
+            parts.append([*pieces, raw[done : int(places[b])]])
+        joins = [p for text in parts for p in text if isinstance(p, bytes) and p]
+        again = iter(self.tokens(joins))
+        found = [[next(again) if isinstance(p, bytes) else p for p in text if not isinstance(p, bytes) or p] for text in parts]
+        ids = [np.concatenate(f) if f else np.zeros(0, np.int32) for f in found]
+        odd = [i for i, t in enumerate(texts) if any(a in t for a in encoder.added)]
+        for i, right in zip(odd, encoder.whole([texts[i] for i in odd]), strict=True):
+            ids[i] = right
+        return ids
+
+    def _between(self, ids: np.ndarray, start: int, end: int) -> np.ndarray | None:
+        """The tokens of a chunk from byte ``start`` to ``end``, if tokens begin and end there."""
+        edges = np.concatenate([[0], np.cumsum(self.encoder.vocabulary.lengths[ids])])
+        a, b = np.searchsorted(edges, (start, end))
+        return ids[a:b] if edges[a] == start and edges[b] == end else None
+
+
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast, decoded: bool) -> Iterator[pa.RecordBatch]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
+    memory = _Memory(encoder.value)
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        for first, last in slices(offsets):
-            if len(encoder.known) > REMEMBERED:
-                encoder.forget()
+        for first, last in slices(offsets, TEXT_BYTES):
             bounds = offsets[first : last + 1]
-            ids = encoder.encode(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+            ids = memory.encode(data[bounds[0] : bounds[-1]], bounds - bounds[0])
             ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-            ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("id")[first:last], ids], ["id", "ids"])
+            columns = {"id": batch.column("id")[first:last], "ids": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))}
+            if decoded:
+                columns["text"] = pa.array([memory.encoder.vocabulary.text(i) for i in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+    give_back_memory()
 
 
-def _decode(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
-    vocabulary = _Vocabulary(definition.value)
+def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("ids")
-        texts = [vocabulary.text(x.values.to_numpy()).tobytes().decode(errors="replace") if x.is_valid else None for x in ids]
+        texts = [vocabulary.value.text(x.values.to_numpy()) if x.is_valid else None for x in ids]
         yield pa.RecordBatch.from_arrays([batch.column("id"), ids, pa.array(texts, pa.string())], ["id", "ids", "text"])

@@ -17,7 +17,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reefcat.llm.words import text_bytes
+from reefcat.llm.words import give_back_memory, text_bytes
 from reefcat.operators.common import ship_to_executors
 
 ship_to_executors(__name__)
@@ -117,6 +117,7 @@ def _scan(batches: Iterator[pa.RecordBatch], passages: Broadcast, window: int) -
             ],
             ["id", "text", "n_words", "hits", "items", "spans"],
         )
+    give_back_memory()
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:

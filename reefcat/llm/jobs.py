@@ -148,8 +148,7 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Every document encoded as byte-level BPE tokens and decoded again, as counts and hashes."""
-    path = tokenizer_file()
-    decoded = bpe.decode(bpe.encode(_table(spark, location, "documents"), path), path)
+    decoded = bpe.encode(_table(spark, location, "documents"), tokenizer_file(), decoded=True)
     return decoded.select(
         F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),

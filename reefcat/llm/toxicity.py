@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reefcat.llm.staging import staged
+from reefcat.llm.words import give_back_memory
 from reefcat.operators.common import ship_to_executors
 
 ship_to_executors(__name__)
@@ -103,6 +104,7 @@ def _features(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator
             )
         kept = [c for c in batch.schema.names if c != "text"]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array(c) for c in rows.T)], [*kept, *FEATURES])
+    give_back_memory()
 
 
 _CAPITALS = bytes(range(65, 91))
