@@ -56,8 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """The token ids of each document, and the text they decode to."""
-    path = jobs.tokenizer_file()
-    return bpe.decode(bpe.encode(docs, path), path).withColumnRenamed("id", "doc_id")
+    return bpe.encode(docs, jobs.tokenizer_file(), decoded=True).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
