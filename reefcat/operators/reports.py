@@ -417,3 +417,38 @@ SELECT path, c.dive, camera_sn, date, first_day, last_day,
 FROM c LEFT JOIN s ON s.dive = c.dive
 WHERE day < DATE '2001-01-01' OR day < first_day OR day > last_day
 """
+
+
+def reclaimable_folders(images: DataFrame, dives: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Folders that can all be deleted together without any storage root losing a frame: ``dive, n_frames, n_surplus, removable``.
+
+    Of all frames with one checksum on one root, one is kept: in a canonical folder if there is one, else in the smallest
+    folder. The others are surplus. Frames without a checksum or root are always kept; a frame without a root takes
+    that of its folder. A folder is removable if all its frames are surplus and it isn't canonical. Kept frames are
+    counted per folder, so frames are never ordered or joined with each other.
+    """
+    roots = dives.groupBy(F.col("path").alias("dive")).agg(F.min("data_path").alias("folder_root"))
+    curated = canonical.select(F.col("path").alias("dive"), F.lit(True).alias("curated")).distinct()
+    frames = images.select("dive", "image_md5", "data_path").join(roots, "dive", "left").join(curated, "dive", "left").select(
+        "dive", "image_md5", F.coalesce("data_path", "folder_root").alias("root"), F.col("curated").isNull().alias("uncurated")
+    )
+    single = F.col("image_md5").isNull() | F.col("root").isNull()
+    kept = frames.where(~single).groupBy("image_md5", "root").agg(F.min(F.struct("uncurated", "dive")).alias("first")).select("first.dive")
+    counts = frames.groupBy("dive", "uncurated").agg(F.count("*").alias("n_frames"), F.count_if(single).alias("n_single"))
+    found = counts.where("dive is not null").join(kept.groupBy("dive").agg(F.count("*").alias("n_kept")), "dive", "left")
+    surplus = F.col("n_frames") - F.col("n_single") - F.coalesce("n_kept", F.lit(0))
+    return found.select("dive", "n_frames", surplus.alias("n_surplus"), (F.col("uncurated") & (surplus == F.col("n_frames"))).alias("removable"))
+
+
+RECLAIMABLE_FOLDERS_SQL = """
+WITH f AS (
+  SELECT i.dive, i.path, i.image_md5, coalesce(i.data_path, (SELECT min(d.data_path) FROM dives d WHERE d.path = i.dive)) AS root,
+         coalesce(i.dive IN (SELECT path FROM canonical_dives), FALSE) AS curated FROM images i
+),
+r AS (
+  SELECT *, image_md5 IS NOT NULL AND root IS NOT NULL AND row_number() OVER (
+    PARTITION BY image_md5, root ORDER BY curated DESC, dive NULLS FIRST, path) > 1 AS surplus FROM f
+)
+SELECT dive, count(*) AS n_frames, count(*) FILTER (WHERE surplus) AS n_surplus, bool_and(surplus) AND NOT bool_or(curated) AS removable
+FROM r WHERE dive IS NOT NULL GROUP BY dive
+"""

@@ -468,3 +468,8 @@ def uncovered_frames(spark: SparkSession, location: str) -> DataFrame:
 
 def camera_clock_drift(spark: SparkSession, location: str) -> DataFrame:
     return R.camera_clock_drift(_cat(spark, location).images)
+
+
+def reclaimable_folders(spark: SparkSession, location: str) -> DataFrame:
+    c = _cat(spark, location)
+    return R.reclaimable_folders(c.images, c.dives, c.canonical_dives)

@@ -13,6 +13,7 @@ from reefcat.operators import jobs as J
 from reefcat.operators import labels as L
 from reefcat.operators import lookups as K
 from reefcat.operators import reports as R
+from reefcat.streaming import activity, reaper
 from reefcat.streaming import streams as S
 
 CASES = [
@@ -83,6 +84,9 @@ CASES = [
     ("orphan_derivatives", R.ORPHAN_DERIVATIVES_SQL),
     ("camera_clock_drift", R.CAMERA_CLOCK_DRIFT_SQL),
     ("uncovered_frames", R.UNCOVERED_FRAMES_SQL),
+    ("reclaimable_folders", R.RECLAIMABLE_FOLDERS_SQL),
+    ("stream_expire_jobs", reaper.STREAM_EXPIRE_JOBS_SQL),
+    ("stream_hourly_activity", activity.STREAM_HOURLY_ACTIVITY_SQL),
 ]
 
 SCALES = ["sf0.01", "odd"]
