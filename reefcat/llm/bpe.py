@@ -11,12 +11,14 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import pickle
 import re
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +56,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     for, as :func:`decode` gives it.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(file.read()))
+        encoder = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_Encoder(file.read())))
     columns = [F.col(id_col).alias("id"), F.array().cast("array<int>").alias("ids"), *([F.lit("").alias("text")] if decoded else [])]
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         partial(_encode, encoder=encoder, decoded=decoded), docs.select(columns).schema
@@ -65,7 +67,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """The rows of :func:`encode` with ``text``, what their ids stand for, special tokens included."""
     schema = encoded.select("id", "ids", F.lit("").alias("text")).schema
     with open(tokenizer_path, encoding="utf-8") as file:
-        vocabulary = encoded.sparkSession.sparkContext.broadcast(_Vocabulary(json.loads(file.read())))
+        vocabulary = encoded.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_Vocabulary(json.loads(file.read()))))
     return encoded.select("id", "ids").mapInArrow(partial(_decode, vocabulary=vocabulary), schema)
 
 
@@ -93,7 +95,7 @@ class _Vocabulary:
 
 
 class _Encoder:
-    """A tokenizer and what it takes to cut texts for it; sent to each worker once."""
+    """A tokenizer and what it takes to cut texts for it; sent to tasks with its code."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
@@ -212,7 +214,7 @@ class _Memory:
 
 def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast, decoded: bool) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
-    memory = _Memory(encoder.value)
+    memory = _Memory(pickle.loads(encoder.value))
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
         for first, last in slices(offsets, TEXT_BYTES):
@@ -227,7 +229,8 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast, decoded: bool
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    known = pickle.loads(vocabulary.value)
     for batch in batches:
         ids = batch.column("ids")
-        texts = [vocabulary.value.text(x.values.to_numpy()) if x.is_valid else None for x in ids]
+        texts = [known.text(x.values.to_numpy()) if x.is_valid else None for x in ids]
         yield pa.RecordBatch.from_arrays([batch.column("id"), ids, pa.array(texts, pa.string())], ["id", "ids", "text"])

@@ -6,6 +6,7 @@ tagger reads the characters around everything that could belong to such data and
 
 from __future__ import annotations
 
+import pickle
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -258,7 +260,7 @@ def personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = rows.select("id", F.lit(None).cast("array<struct<kind:string,start:long,end:long,plain:boolean>>").alias("spans")).schema
-    return rows.mapInArrow(partial(_find, tagger=docs.sparkSession.sparkContext.broadcast(tagger)), schema)
+    return rows.mapInArrow(partial(_find, tagger=docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tagger))), schema)
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("plain", pa.bool_())]))
@@ -266,6 +268,7 @@ _WINDOWS_AT_ONCE = 2048
 
 
 def _find(batches: Iterator[pa.RecordBatch], tagger: Broadcast) -> Iterator[pa.RecordBatch]:
+    trained = pickle.loads(tagger.value)
     for batch in batches:
         out: list[list[dict]] = [[] for _ in range(len(batch))]
         texts, places, rows = [], [], []
@@ -277,7 +280,7 @@ def _find(batches: Iterator[pa.RecordBatch], tagger: Broadcast) -> Iterator[pa.R
                 rows.append(row)
         marked: list[list] = [[] for _ in texts]
         for k in range(0, len(places), _WINDOWS_AT_ONCE):
-            for i, *span in _decoded(tagger.value, texts, places[k : k + _WINDOWS_AT_ONCE]):
+            for i, *span in _decoded(trained, texts, places[k : k + _WINDOWS_AT_ONCE]):
                 marked[i].append(tuple(span))
         for row, text, spans in zip(rows, texts, marked, strict=True):
             out[row] = _all_spans(text, spans)
