@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefcat.functions.paths import under_root
-from reefcat.operators.common import union_all, with_camera_idx
+from reefcat.operators.common import with_camera_idx
 from reefcat.sources.catalog import PRIORITY_NAMES
 
 
@@ -136,21 +136,43 @@ DEFAULT_TIERS = [
 ]
 
 
+def _with_label_state(frames: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether the frame's checksum has a complete label (true), an open one (false) or none (null)."""
+    state = labels.where(F.col("cksum").isNotNull()).groupBy(F.col("cksum").alias("image_md5")).agg(
+        F.max(F.coalesce("complete", F.lit(False))).alias(name)
+    )
+    return frames.join(state, "image_md5", "left")
+
+
 def tiered_backlog(
     images: DataFrame, canonical: DataFrame, laser_labels: DataFrame, cameras: DataFrame,
     tiers: Sequence[tuple[int, str, str, str]] = DEFAULT_TIERS, exclude_assigned: bool = False,
 ) -> DataFrame:
-    """All tier rows at once: ``tier, operation, path, cksum, camera_idx``."""
-    parts = []
-    for tier, operation, kind, priority in tiers:
-        if kind == "preprocess":
-            rows = preprocess_backlog(images, canonical, cameras, priority, exclude_assigned)
-        elif kind == "laser_jpeg":
-            rows = laser_jpeg_backlog(images, canonical, laser_labels, cameras, priority, exclude_assigned)
-        else:
-            raise ValueError(f"unknown backlog kind {kind!r}")
-        parts.append(rows.select(F.lit(tier).alias("tier"), F.lit(operation).alias("operation"), "*"))
-    return union_all(parts)
+    """All tier rows at once: ``tier, operation, path, cksum, camera_idx``.
+
+    ``images`` is read once: each frame is tested for every tier, and gives one row for each it belongs to.
+    The rows of a tier are those of :func:`preprocess_backlog` or :func:`laser_jpeg_backlog`.
+    """
+    waits = {
+        "preprocess": F.col("preprocess_jpeg_path").isNull(),
+        "laser_jpeg": F.col("preprocess_laser_jpeg_path").isNull(),
+    }
+    if unknown := {kind for _, _, kind, _ in tiers} - set(waits):
+        raise ValueError(f"unknown backlog kinds {sorted(unknown)}")
+    if exclude_assigned:
+        waits["preprocess"] &= F.col("preprocess_job_id").isNull()
+        waits["laser_jpeg"] &= F.col("preprocess_laser_job_id").isNull()
+    dives = canonical.where(F.col("priority").isin(sorted({priority for *_, priority in tiers})))
+    frames = canonical_frames(images.where(~F.col("ignore") & (waits["preprocess"] | waits["laser_jpeg"])), dives)
+    frames = with_camera_idx(_with_label_state(frames, laser_labels, "__labelled"), cameras)
+    waits["laser_jpeg"] &= F.col("__labelled")
+    member = [
+        F.when((F.col("priority") == priority) & waits[kind], F.struct(F.lit(tier).alias("tier"), F.lit(operation).alias("operation")))
+        for tier, operation, kind, priority in tiers
+    ]
+    return frames.select(
+        F.explode(F.array_compact(F.array(*member))).alias("__in"), "path", F.col("image_md5").alias("cksum"), "camera_idx"
+    ).select("__in.*", "path", "cksum", "camera_idx")
 
 
 def priority_batches(tiered: DataFrame, n_images: int = 1000) -> DataFrame:
@@ -203,24 +225,24 @@ def backlog_by_priority(
 
     Stages: ``preprocess`` and ``laser_jpeg`` (backlog rows), ``laser_label`` and ``headtail_label``
     (images rows whose checksum would be queued for that label kind at that priority, routing aside).
-    All priorities are computed in one pass per stage.
+    ``images`` is read once; a frame gives one row for each stage it waits for.
     """
-    stages = [
-        preprocess_backlog(images, canonical, cameras, None).withColumn("stage", F.lit("preprocess")),
-        laser_jpeg_backlog(images, canonical, laser_labels, cameras, None).withColumn("stage", F.lit("laser_jpeg")),
-    ]
-    for stage, labels, column in (
-        ("laser_label", laser_labels, "preprocess_jpeg_path"),
-        ("headtail_label", headtail_labels, "preprocess_laser_jpeg_path"),
-    ):
-        rows = with_camera_idx(labeling_candidates(images, canonical, labels, column), cameras)
-        stages.append(rows.select("path", F.col("image_md5").alias("cksum"), "camera_idx", "priority",
-                                  F.lit(stage).alias("stage")))
+    frames = canonical_frames(images, canonical.where(F.col("priority").isin(PRIORITY_NAMES)))
+    frames = _with_label_state(_with_label_state(frames, laser_labels, "__laser"), headtail_labels, "__headtail")
+    has_jpeg, has_laser_jpeg = F.col("preprocess_jpeg_path").isNotNull(), F.col("preprocess_laser_jpeg_path").isNotNull()
+    has_sum = F.col("image_md5").isNotNull()
+    stages = {
+        "preprocess": ~F.col("ignore") & ~has_jpeg,
+        "laser_jpeg": ~F.col("ignore") & ~has_laser_jpeg & F.col("__laser"),
+        "laser_label": has_sum & has_jpeg & F.col("__laser").isNull(),
+        "headtail_label": has_sum & has_laser_jpeg & F.col("__headtail").isNull(),
+    }
+    waiting = F.array_compact(F.array(*[F.when(waits, F.lit(stage)) for stage, waits in stages.items()]))
     return (
-        union_all([s.select("stage", "priority", "camera_idx", "cksum") for s in stages])
-        .where(F.col("priority").isin(PRIORITY_NAMES))
+        with_camera_idx(frames, cameras)
+        .select(F.explode(waiting).alias("stage"), "priority", "camera_idx", "image_md5")
         .groupBy("stage", "priority", "camera_idx")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("cksum").alias("n_checksums"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("image_md5").alias("n_checksums"))
     )
 
 

@@ -60,12 +60,15 @@ def update_join(
     on: Sequence[str] | str,
     columns: Iterable[str],
     target_on: Sequence[str] | str | None = None,
+    keep_on_null: bool = False,
 ) -> DataFrame:
     """Table update as a join: where a change row matches, its ``columns`` replace the target's.
 
     ``changes`` must hold at most one row per key; callers reduce it first (``max_by`` and similar).
     Rows without a match keep their values, nothing is inserted and nothing is dropped.
-    Keys are matched on ``target_on`` in the target (default: the same names as ``on``).
+    Keys are matched on ``target_on`` in the target (default: the same names as ``on``). With
+    ``keep_on_null``, a null in a change row leaves that column as it is, so changes to several columns can
+    share one table and one join.
     """
     on = [on] if isinstance(on, str) else list(on)
     target_on = on if target_on is None else ([target_on] if isinstance(target_on, str) else list(target_on))
@@ -91,7 +94,8 @@ def update_join(
     out = []
     for c in target.columns:
         if c in columns:
-            out.append(F.when(F.col("__matched"), F.col(f"__v_{c}")).otherwise(target[c]).alias(c))
+            replaced = F.col(f"__v_{c}").isNotNull() if keep_on_null else F.col("__matched")
+            out.append(F.when(replaced, F.col(f"__v_{c}")).otherwise(target[c]).alias(c))
         else:
             out.append(target[c])
     return joined.select(*out).unionByName(unmatched)

@@ -288,7 +288,10 @@ def enrich_frame_metadata(images: DataFrame, times: DataFrame, serials: DataFram
     """
     dated = times.where(F.col("date").isNotNull()).select(F.col("cksum").alias("image_md5"), "date")
     named = serials.where(F.col("camera_sn").isNotNull()).select(F.col("cksum").alias("image_md5"), "camera_sn")
-    return update_join(update_join(images, dated, "image_md5", ["date"]), named, "image_md5", ["camera_sn"])
+    found = dated.unionByName(named, allowMissingColumns=True).groupBy("image_md5").agg(
+        F.max("date").alias("date"), F.max("camera_sn").alias("camera_sn")
+    )
+    return update_join(images, found, "image_md5", ["date", "camera_sn"], keep_on_null=True)
 
 
 ENRICH_FRAME_METADATA_SQL = f"""

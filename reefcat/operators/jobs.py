@@ -376,13 +376,11 @@ def record_assignments(
     order = F.struct("tier", F.col("camera_idx").isNull(), "camera_idx", "job_id").alias("order")
     frames = batches.select("job_id", "operation", order, F.explode("checksums").alias("image_md5")) \
         .where(F.col("image_md5").isNotNull())
-    out = images
-    for job_type, column in JOB_COLUMNS.items():
-        stamps = frames.where(F.col("operation") == job_type).groupBy("image_md5").agg(
-            F.max_by("job_id", "order").alias(column)
-        )
-        out = update_join(out, stamps, "image_md5", [column])
-    return new_jobs, out
+    stamps = frames.groupBy("image_md5").agg(*[
+        F.max_by("job_id", F.when(F.col("operation") == job_type, F.col("order"))).alias(column)
+        for job_type, column in JOB_COLUMNS.items()
+    ])
+    return new_jobs, update_join(images, stamps, "image_md5", list(JOB_COLUMNS.values()), keep_on_null=True)
 
 
 def job_document(batches: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from reefcat.operators import dives as D
 from reefcat.operators import ingest as G
 from reefcat.operators import lookups as K
+from reefcat.operators import moves
 from reefcat.operators import reports as R
+from reefcat.operators import versions
 from reefcat.sources import files
 from reefcat.sources.catalog import Catalog
 from reefcat.sources.sinks import write_table
@@ -57,6 +59,27 @@ def apply_canonical_checksums(catalog: Catalog, out: str) -> DataFrame:
     return decided
 
 
+def relocate_canonical_dives(images: DataFrame, canonical: DataFrame, out: str) -> DataFrame:
+    """Point canonical dives whose folder was moved to its new place, recognised by its fingerprint.
+
+    Returns and writes ``relocations``, one row per dive without frames (:func:`~reefcat.operators.moves.plan_relocations`).
+    Writes ``canonical_dives``, and ``lost_dives`` with those found nowhere.
+    """
+    found = write_table(moves.plan_relocations(images, D.dive_fingerprints(images), canonical), out, "relocations")
+    write_table(found.where("path is null").select("old_path"), out, "lost_dives")
+    write_table(moves.relocate(canonical, found), out, "canonical_dives")
+    return found
+
+
+def log_changes(old: DataFrame, new: DataFrame, out: str) -> DataFrame:
+    """What a pass changed in a table keyed by path: ``path, change, columns``.
+
+    Writes ``change_log``, which also has the old and new rows, so that
+    :func:`~reefcat.operators.versions.restore_version` can undo the pass.
+    """
+    return write_table(versions.compare_versions(old, new), out, "change_log").select("path", "change", "columns")
+
+
 def register_new_files(catalog: Catalog, listing: DataFrame, out: str) -> DataFrame:
     """Ingest: append new raw files to ``images`` and their folders to ``dives``; returns the added rows."""
     added = write_table(G.new_files(listing, catalog.images, catalog.dives), out, "registered_files")

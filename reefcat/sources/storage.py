@@ -9,6 +9,7 @@ and host for the life of a task.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from urllib.parse import quote
 
@@ -76,6 +77,43 @@ class Files:
             fh.write(content)
         fs.move(tmp, path)
 
+    def checksum(self, uri: str, chunk: int = 1 << 20) -> str:
+        """Lowercase hex MD5 of the file at ``uri``, read in blocks."""
+        digest = hashlib.md5()
+        for block in self.chunks(uri, chunk):
+            digest.update(block)
+        return digest.hexdigest()
+
+    def copy_verified(self, source: str, target: str, partial: str, checksum: str, chunk: int = 1 << 20) -> bool:
+        """Copy a file whose MD5 is ``checksum``, unless ``target`` already holds just that; tells whether it copied.
+
+        The copy is written into the folder ``partial``, read back, and moved into place only if its content is
+        right, so ``target`` is never half-written. A source that has another content by now is an ``OSError``.
+        """
+        if self.size(target) is not None and self.checksum(target) == checksum:
+            return False
+        (fs, path), (_, part) = self.resolve(target), self.resolve(f"{partial}/{uuid.uuid4().hex}")
+        for folder in (path.rsplit("/", 1)[0], part.rsplit("/", 1)[0]):
+            fs.create_dir(folder, recursive=True)
+        with fs.open_output_stream(part) as fh:
+            for block in self.chunks(source, chunk):
+                fh.write(block)
+        found = hashlib.md5()
+        with fs.open_input_stream(part) as fh:
+            while block := fh.read(chunk):
+                found.update(block)
+        if found.hexdigest() != checksum:
+            raise OSError(f"the copy of {source} has another checksum than the file had when it was listed")
+        fs.move(part, path)
+        return True
+
+    def drop_folder(self, uri: str) -> None:
+        """Remove a folder that the caller made, with what is in it; a missing one is fine."""
+        fs, path = self.resolve(uri)
+        fs.delete_dir_contents(path, missing_dir_ok=True)
+        if fs.get_file_info(path).type == pafs.FileType.Directory:
+            fs.delete_dir(path)
+
     def entries(self, root: str, folder: str):
         """``(path, is_folder, modification time, size)`` of what lies directly in ``folder`` below ``root``.
 
