@@ -7,7 +7,7 @@ occurrence of any of them in a single pass over a text's words, however many win
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import repeat
 
 import ahocorasick
@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from reefcat.llm.staging import staged
 from reefcat.llm.words import give_back_memory, text_bytes
 from reefcat.operators.common import ship_to_executors
 
@@ -29,7 +31,7 @@ BLOCK_BYTES = 1 << 20
 _NORMAL = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
-RANGES = "array<struct<start:long,end:long>>"
+FOUND = "n_words long, hits array<struct<start:long,end:long>>, items array<string>, spans array<struct<start:long,end:long>>"
 _RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _IN_WORD = np.frombuffer(_NORMAL, np.uint8) != 32
 
@@ -48,29 +50,47 @@ def contamination(
     An item of fewer words is one run as a whole; items and texts that are null or have no word match
     nothing. An item with a null id is named by the empty string.
 
-    Texts stay where they are: no shuffle. The benchmark is split into blocks of about ``block_bytes``,
-    each the size of one automaton, and a text is scanned once per block.
+    Texts stay where they are: no shuffle. A benchmark of more than about ``block_bytes``, the size of one
+    automaton, is split into blocks. Texts are then written once, scanned for one block after the other, so that
+    a task holds a single automaton, and only what was found is brought together.
     """
-    spark = docs.sparkSession
     named = items.select(
         F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(item_text_col).alias("text")
     ).where("text is not null")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    found = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.lit(0).cast("long").alias("n_words"),
-        F.array().cast(RANGES).alias("hits"), F.array().cast("array<string>").alias("items"),
-        F.array().cast(RANGES).alias("spans"),
-    )
-    for k in range(blocks):
-        block = named.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k) if blocks > 1 else named
-        passages = spark.sparkContext.broadcast([(r.item, r.text) for r in block.toLocalIterator()])
-        found = found.mapInArrow(partial(_scan, passages=passages, window=window), found.schema)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    if blocks == 1:
+        found, _ = _scanned(texts, named, window)
+    else:
+        texts = staged(texts.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id"), "text"), "texts")
+        found = _joined(texts, named.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks))), blocks, window)
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
     found = found.select("id", "n_words", n_hit.alias("n_hit"), "items", "spans")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
 
 
+def _scanned(texts: DataFrame, items: DataFrame, window: int) -> tuple[DataFrame, Broadcast]:
+    """What the texts share with one block of the benchmark, and the broadcast block."""
+    passages = texts.sparkSession.sparkContext.broadcast([(r.item, r.text) for r in items.toLocalIterator()])
+    schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL(FOUND).fields])
+    return texts.mapInArrow(partial(_scan, passages=passages, window=window), schema), passages
+
+
+def _joined(texts: DataFrame, items: DataFrame, blocks: int, window: int) -> DataFrame:
+    """What the texts, numbered by ``id.row``, share with any block. All rows of the first one are kept, for those without a hit."""
+    parts = []
+    for k in range(blocks):
+        part, passages = _scanned(texts, items.where(F.col("block") == k), window)
+        parts.append(staged(part.where(F.lit(k == 0) | (F.size("hits") > 0)), "hits"))
+        passages.unpersist()
+    gathered = reduce(DataFrame.unionByName, parts).groupBy("id.row").agg(
+        F.first("id.id").alias("id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), F.flatten(F.collect_list("spans")).alias("spans"),
+    ).drop("row")
+    return gathered.mapInArrow(_merge_blocks, gathered.schema)
+
+
 class _Passages:
     """The automaton over word numbers of one block of the benchmark."""
 
@@ -94,7 +114,7 @@ def _scan(batches: Iterator[pa.RecordBatch], passages: Broadcast, window: int) -
     known = _Passages(passages.value, window)
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        counts, hits, items, spans = [], batch.column("hits").to_pylist(), batch.column("items").to_pylist(), batch.column("spans").to_pylist()
+        counts, hits, items, spans = [], *([[] for _ in range(len(batch))] for _ in range(3))
         for i in range(len(batch)):
             raw = data[offsets[i] : offsets[i + 1]]
             words = raw.tobytes().translate(_NORMAL).split()
@@ -106,20 +126,34 @@ def _scan(batches: Iterator[pa.RecordBatch], passages: Broadcast, window: int) -
                 marks.append((end + 1 - length, end + 1))
                 names |= of
             if marks:
-                ranges = _merged(marks + [(r["start"], r["end"]) for r in hits[i]])
+                ranges = _merged(marks)
                 hits[i] = [{"start": start, "end": end} for start, end in ranges]
-                items[i] = sorted(names.union(items[i]))
+                items[i] = sorted(names)
                 spans[i] = _characters(raw, ranges)
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("id"), batch.column("text"), pa.array(counts, pa.int64()), pa.array(hits, _RANGES),
+                batch.column("id"), pa.array(counts, pa.int64()), pa.array(hits, _RANGES),
                 pa.array(items, pa.list_(pa.string())), pa.array(spans, _RANGES),
             ],
-            ["id", "text", "n_words", "hits", "items", "spans"],
+            ["id", "n_words", "hits", "items", "spans"],
         )
     give_back_memory()
 
 
+def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unite the hits of several blocks, which may overlap. The characters of a hit's ends are known from its parts."""
+    for batch in batches:
+        hits, spans = batch.column("hits").to_pylist(), batch.column("spans").to_pylist()
+        for i, (words, characters) in enumerate(zip(hits, spans, strict=True)):
+            first = {w["start"]: c["start"] for w, c in zip(words, characters, strict=True)}
+            last = {w["end"]: c["end"] for w, c in zip(words, characters, strict=True)}
+            ranges = _merged([(w["start"], w["end"]) for w in words])
+            hits[i] = [{"start": start, "end": end} for start, end in ranges]
+            spans[i] = [{"start": first[start], "end": last[end]} for start, end in ranges]
+        columns = {**dict(zip(batch.schema.names, batch.columns, strict=True)), "hits": pa.array(hits, _RANGES), "spans": pa.array(spans, _RANGES)}
+        yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The union of half-open ranges as sorted ranges that neither overlap nor touch."""
     merged: list[tuple[int, int]] = []

@@ -30,7 +30,9 @@ ship_to_executors(__name__)
 
 SIDE_BY_SIDE = 128  # vectors compared with each other around a place in a sorted order
 BLOCK = 1000  # vectors on each side of one exact comparison
-AUDITED = 1000
+AUDITED = 1000  # vectors in an audit, doubled up to MOST_AUDITED while they have fewer than ENOUGH_LINKS
+MOST_AUDITED = 32_000
+ENOUGH_LINKS = 100
 AUDITS = 8
 SPEAKERS = 32  # members of a group in every second sorted order, so that large groups meet others there
 
@@ -48,7 +50,7 @@ def near_duplicate_vectors(
 
     Equal vectors are reduced to one first. While any list of ``neighbours`` is full of links, the search goes on
     for neighbours outside the groups found so far. The members of a group are compared exactly, in blocks, so all
-    their links count. An audit compares a sample of vectors with all others; while less than the share ``recall``
+    their links count. An audit compares a sample of vectors, large enough to have some links, with all others; while less than the share ``recall``
     of their links to different vectors is found, ``orders`` more sorted orders are searched. After ``AUDITS``
     failed audits it is an error.
     """
@@ -218,13 +220,17 @@ def _near(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 def _recall(points: DataFrame, counts: DataFrame, threshold: float) -> float:
     """The share of the links of some vectors to different ones, looked for among all, that the groups hold."""
-    asked = points.join(counts, "id", "left").orderBy(F.xxhash64("id")).limit(AUDITED)
-    asked = asked.select("id", "space", "unit", F.coalesce("different", F.lit(0)).alias("different")).toPandas()
-    queries = {s: (g["id"].to_numpy(), np.stack(g["unit"].to_numpy())) for s, g in asked.groupby("space")}
-    queries = points.sparkSession.sparkContext.broadcast(queries)
-    linked = points.select("id", "space", "unit").mapInArrow(partial(_all_links, queries=queries, threshold=threshold), "links long")
-    links = linked.agg(F.sum("links")).first()[0]
-    return float(asked["different"].sum() / links) if links else 1.0
+    known = points.join(counts, "id", "left").select("id", "space", "unit", F.coalesce("different", F.lit(0)).alias("different"))
+    size = AUDITED
+    while True:
+        asked = known.orderBy(F.xxhash64("id")).limit(size).toPandas()
+        queries = {s: (g["id"].to_numpy(), np.stack(g["unit"].to_numpy())) for s, g in asked.groupby("space")}
+        queries = points.sparkSession.sparkContext.broadcast(queries)
+        linked = points.select("id", "space", "unit").mapInArrow(partial(_all_links, queries=queries, threshold=threshold), "links long")
+        links = linked.agg(F.sum("links")).first()[0] or 0
+        if links >= ENOUGH_LINKS or len(asked) < size or size >= MOST_AUDITED:
+            return float(asked["different"].sum() / links) if links else 1.0
+        size *= 2
 
 
 def _all_links(batches: Iterator[pa.RecordBatch], queries: Broadcast, threshold: float) -> Iterator[pa.RecordBatch]:
