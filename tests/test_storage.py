@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from reefcat.sources.files import walk_roots
 from reefcat.sources.storage import Files
 
 
@@ -24,3 +25,13 @@ def test_uris_with_spaces(tmp_path):
         files.write_atomic(uri, b"x")
         assert files.size(uri) == 1
     assert sorted(p.name for p in (tmp_path / "a b").iterdir()) == ["c%20d.txt", "e f.txt"]
+
+
+def test_folders_of_a_level_are_listed_by_several_tasks(spark, tmp_path):
+    for k in range(250):
+        (tmp_path / "root" / f"dive{k}").mkdir(parents=True)
+        (tmp_path / "root" / f"dive{k}" / "a.ORF").write_bytes(b"x")
+    roots = spark.createDataFrame([(1, f"{tmp_path}/root/")], "idx int, local_root string")
+    tree = walk_roots(roots, f"{tmp_path}/listing")
+    assert tree.where("not is_folder").count() == 250
+    assert len(list((tmp_path / "listing" / "level=1").glob("part-*.parquet"))) > 1
