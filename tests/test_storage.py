@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from reefcat.sources import storage
+from reefcat.sources.blobs import store_derivatives
 from reefcat.sources.files import walk_roots
 from reefcat.sources.storage import Files
 
@@ -35,3 +37,13 @@ def test_folders_of_a_level_are_listed_by_several_tasks(spark, tmp_path):
     tree = walk_roots(roots, f"{tmp_path}/listing")
     assert tree.where("not is_folder").count() == 250
     assert len(list((tmp_path / "listing" / "level=1").glob("part-*.parquet"))) > 1
+
+
+def test_small_blobs_are_stored_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "FILES_PER_TASK", 10)
+    images = spark.range(100).selectExpr("concat('d/', id) path", "'d' dive", "md5(string(id)) image_md5", "false ignore", "string(null) preprocess_jpeg_path")
+    canonical = spark.createDataFrame([("d",)], "path string")
+    uploads = images.selectExpr("image_md5 key", "cast(path as binary) content")
+    stored, _ = store_derivatives(uploads, images, canonical, f"{tmp_path}/store")
+    assert stored.count() == len(list((tmp_path / "store").iterdir())) == 100
+    assert len(stored.inputFiles()) > 1
