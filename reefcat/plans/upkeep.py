@@ -81,7 +81,8 @@ def discover_changed_folders(
     touched = _values(changed, "part")
     images = catalog.read("images").where(F.col("part").isin(touched)).drop("part")
     new_rows, _ = G.catalogue_rows(added)
-    images = images.join(new_rows.select("path"), "path", "left_anti").select(images.columns).unionByName(new_rows)
+    # After an interruption some are there already. Only paths are compared, so stored rows stay where they are.
+    images = images.unionByName(new_rows.join(images.select("path"), "path", "left_anti").select(images.columns))
     catalog.replace("images", G.enrich_frame_metadata(images, times, serials))
 
     # Folders: fingerprints and dates of the changed ones.
