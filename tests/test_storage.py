@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 from reefcat.sources import storage
 from reefcat.sources.blobs import store_derivatives
 from reefcat.sources.files import walk_roots
+from reefcat.sources.sinks import replace_partitions, write_table
 from reefcat.sources.storage import Files
 
 
@@ -47,3 +50,11 @@ def test_small_blobs_are_stored_by_several_tasks(spark, tmp_path, monkeypatch):
     stored, _ = store_derivatives(uploads, images, canonical, f"{tmp_path}/store")
     assert stored.count() == len(list((tmp_path / "store").iterdir())) == 100
     assert len(stored.inputFiles()) > 1
+
+
+def test_tables_are_stored_with_the_denser_compression(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "cast(id % 2 as int) part")
+    assert write_table(rows, str(tmp_path), "whole").count() == 100
+    replace_partitions(rows, f"{tmp_path}/parts.parquet", "part")
+    written = list(tmp_path.glob("*/**/*.parquet"))
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in written if f.is_file()} == {"ZSTD"}
