@@ -9,6 +9,12 @@ concentration bounds of independent samples, at a cost near that of reading the
 
 Sketches are cut into bands; texts that agree on a whole band are candidates, and candidates are linked
 only when their full shingle sets are similar enough.
+
+Bands find nearly all links, and by them the groups. What they may miss is found by *marks*, which leave out
+nothing: shingles are dealt into a fixed number of parts by their hash, and two sets that differ by at most d
+shingles differ in at most d parts. So if each text orders its parts by one common rule and marks the first
+d + 1, similar texts share a mark (prefix filtering, over parts instead of single shingles). The rule puts
+parts of rare shingles first, so other texts seldom share one.
 """
 
 from __future__ import annotations
@@ -19,7 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefcat.llm.components import connected_components
@@ -29,9 +35,12 @@ from reefcat.operators.common import ship_to_executors
 
 ship_to_executors(__name__)
 
-VISITED, ASKING = 5000, 1000
+VISITED, ASKING = 1000, 250
+
+# Shingles are weighed by the cell of a table that their hash falls into; those not seen often weigh most.
+CELL_BITS, RARE = 22, 40
 
-SIGNED = "id long, n long, key1 long, key2 long, bands array<long>"
+SIGNED = "id long, n long, key1 long, key2 long, bands array<long>, marks array<long>"
 
 
 def fast_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -51,16 +60,73 @@ def fast_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
     return bins
 
 
-def _sign(batches: Iterator[pa.RecordBatch], n_words: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+def part_marks(shingles: np.ndarray, percent: int, table: np.ndarray) -> np.ndarray:
+    """Marks of a non-empty set of 64-bit hashes: sets with a Jaccard similarity of ``percent`` or more share one.
+
+    ``table`` weighs the shingles of a cell; any weights from 1 to ``RARE`` do, if they are the same for all sets.
+    The number of parts depends on the bit length of the larger set's size, so a set has marks for each bit length
+    that a similar set of at least its own size can have.
+    """
+    n, largest = len(shingles), 100 * len(shingles) // percent
+    weights = table[shingles >> np.uint64(64 - CELL_BITS)]
+    hashes = mix(shingles ^ np.uint64(0x2545F4914F6CDD1D))
+    low, high = (hashes & np.uint64(0xFFFFFFFF)).astype(float), (hashes >> np.uint64(32)).astype(float)
+    found = []
+    for bits in range(n.bit_length(), largest.bit_length() + 1):
+        top = (1 << bits) - 1
+        n_parts = (100 - percent) * top // percent * 5 // 4 + 8
+        differing = (100 - percent) * (n + min(top, largest)) // (100 + percent)
+        part = (mix(hashes + np.uint64(bits)) % np.uint64(n_parts)).astype(np.int64)
+        # Sums of whole numbers below 2 ** 53, so they are exact and do not depend on the order.
+        heavy = np.minimum(np.bincount(part, weights, n_parts), 4095).astype(np.uint64)
+        content = mix(np.arange(n_parts, dtype=np.uint64) + np.uint64(bits << 40))
+        for half in (low, high):
+            content = mix(content + np.bincount(part, half, n_parts).astype(np.uint64))
+        found.append(np.unique((heavy << np.uint64(52)) | (content >> np.uint64(12)))[::-1][: differing + 1])
+    return np.concatenate(found).view(np.int64)
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells = [np.unique(s >> np.uint64(64 - CELL_BITS)) for s in shingle_sets(batch.column("text"), n_words)]
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True) if cells else (np.zeros(0), np.zeros(0))
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64)), pa.array(counts.astype(np.int64))], ["cell", "texts"])
+
+
+def common_cells(texts: DataFrame, n_words: int, sample: int = 5000) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of shingles that more than one in 500 texts has, and their weights: the more common, the lighter.
+
+    Counted over about ``sample`` texts. Weights only decide how many texts are compared in vain, never which are linked.
+    """
+    drawn = F.xxhash64("id")
+    last = texts.select(drawn.alias("drawn")).orderBy("drawn").limit(sample).agg(F.max("drawn"), F.count("*")).first()
+    if not last[1]:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint8)
+    counted = texts.where(drawn <= last[0]).mapInArrow(partial(_count_cells, n_words=n_words), "cell long, texts long")
+    counted = counted.groupBy("cell").agg(F.sum("texts").alias("texts")).where(F.col("texts") > max(4, last[1] // 500)).toPandas()
+    share = np.minimum(counted["texts"].to_numpy() / last[1], 1)
+    return counted["cell"].to_numpy(), np.minimum(1 - 4 * np.log2(share), RARE).astype(np.uint8)
+
+
+def _sign(
+    batches: Iterator[pa.RecordBatch], n_words: int, bands: int, rows: int, percent: int, common: tuple[np.ndarray, np.ndarray],
+) -> Iterator[pa.RecordBatch]:
     weights = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows) | np.uint64(1)
+    table = np.full(1 << CELL_BITS, RARE, np.uint8)
+    table[common[0]] = common[1]
+    marked: set[int] = set()
     for batch in batches:
-        sizes, keys, found = [], [], []
+        sizes, keys, found, marks = [], [], [], []
         for shingles in shingle_sets(batch.column("text"), n_words):
             sizes.append(len(shingles))
             keys.append((shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)))
             if len(shingles):
                 sketch = fast_sketch(shingles, bands * rows).reshape(bands, rows)
                 found.append(mix((mix(sketch) * weights).sum(1, dtype=np.uint64)).view(np.int64))
+            # Equal sets have equal marks, so a task gives them once.
+            new = len(shingles) > 0 and int(keys[-1][0]) not in marked
+            marks.append(part_marks(shingles, percent, table) if new else np.zeros(0, np.int64))
+            marked.add(int(keys[-1][0]))
         ends = np.cumsum([0, *(bands * (n > 0) for n in sizes)])
         flat = np.concatenate(found) if found else np.zeros(0, np.int64)
         keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
@@ -68,8 +134,9 @@ def _sign(batches: Iterator[pa.RecordBatch], n_words: int, bands: int, rows: int
             [
                 batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, marks)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *marks]))),
             ],
-            ["id", "n", "key1", "key2", "bands"],
+            ["id", "n", "key1", "key2", "bands", "marks"],
         )
     give_back_memory()
 
@@ -111,18 +178,18 @@ def near_duplicates(
     is one shingle. Null texts and texts without words link with nothing. Rows that repeat an id count
     as one document. A null id gets a null component and is never linked.
 
-    With the default 40 bands of 6 bins, a pair at exactly 0.8 shares no band, and so is missed, with a
-    probability of 5 in a million; more similar pairs are missed less often.
+    No link between groups is missed: bands find the groups, and marks then lead to every link that may be left.
 
     Texts with equal shingle sets are first reduced to one representative each. In every bucket of a band
     all members are compared with two of them only, which joins a large group of near copies by a number
-    of comparisons in proportion to its size. Where a bucket still holds several components, its members
-    outside the largest one are compared with all of that component and with each other, so no link between
-    components is lost. Tasks read such cells as a stream and emit links only, not pairs.
+    of comparisons in proportion to its size. Where texts of several components share a mark, those outside
+    the largest one are compared with each other and with all of the largest that share such a mark. Tasks
+    read such cells as a stream and emit links only, not pairs.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where("id is not null")
-    signed = staged(texts.mapInArrow(partial(_sign, n_words=n_words, bands=bands, rows=rows), SIGNED), "signatures")
+    sign = partial(_sign, n_words=n_words, bands=bands, rows=rows, percent=percent, common=common_cells(texts, n_words))
+    signed = staged(texts.mapInArrow(sign, SIGNED), "signatures")
     classes = signed.where("n > 0").groupBy("key1", "key2").agg(
         F.min("id").alias("rep"), F.min_by(F.struct("n", "bands"), "id").alias("of")
     )
@@ -130,27 +197,18 @@ def near_duplicates(
     entries = classes.select(F.col("rep").alias("id"), "n", F.posexplode("bands").alias("band", "value"))
     entries = entries.select("id", "n", F.xxhash64("band", "value").alias("bucket"))
 
-    ends = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    shared = staged(entries.join(ends, "bucket"), "buckets")  # the few buckets of several texts
-    texts = staged(texts.join(shared.select("id").distinct(), "id", "left_semi"), "texts")  # only these are ever compared
+    same = Window.partitionBy("bucket")
+    shared = entries.select("*", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high")).where("low != high")
+    shared = staged(shared, "buckets")  # the few buckets of several texts
     met = shared.select("id", "n", F.explode(F.array("low", "high")).alias("cell")).distinct()
     met = met.join(classes.select(F.col("rep").alias("cell"), F.col("n").alias("m")), "cell")
     met = met.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select("cell", "id", (F.col("cell") == F.col("id")).alias("asks"))
-    link = partial(_links, texts=texts, visit=partial(_visit, n_words=n_words, percent=percent))
-    links = staged(link(met), "links")
+    visit = partial(_visit, n_words=n_words, percent=percent)
+    links = staged(_links(met, texts, visit), "links")
 
     parts = staged(connected_components(links, "a", "b"), "parts")
-    sizes = parts.groupBy("component").agg(F.count("*").alias("members"))
-    placed = shared.join(parts, "id", "left")
-    placed = placed.select("bucket", "id", F.coalesce("component", "id").alias("component")).join(sizes, "component", "left")
-    mixed = placed.groupBy("bucket").agg(
-        F.max(F.struct(F.coalesce("members", F.lit(1)), "component")).alias("top"),
-        F.min("component").alias("first"), F.max("component").alias("last"),
-    ).where("first != last").select("bucket", F.col("top.component").alias("cell"))
-    outside = staged(placed.join(mixed, "bucket").where("component != cell").select("cell", "id").distinct(), "outside")
-    everyone = classes.select(F.col("rep").alias("id")).join(parts, "id", "left").select(F.coalesce("component", "id").alias("cell"), "id")
-    asked = everyone.join(outside.select("cell").distinct(), "cell", "left_semi").withColumn("asks", F.lit(False))
-    more = staged(link(asked.unionByName(outside.withColumn("asks", F.lit(True)))), "links")
+    left = staged(_left_to_compare(signed, classes, parts, percent), "left")
+    more = staged(_links(left, texts, visit), "links")
 
     groups = connected_components(links.unionByName(more), "a", "b")
     members = classes.join(groups, classes.rep == groups.id, "left").select(
@@ -168,6 +226,29 @@ def near_duplicates(
     return found.unionByName(nameless)
 
 
+def _left_to_compare(signed: DataFrame, classes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Meetings for all representatives of different components that share a mark and can be similar by their sizes.
+
+    Where a mark is shared by several components, its texts meet in the largest one, and those from outside it ask.
+    """
+    same = Window.partitionBy("mark")
+    marks = signed.select("key1", F.explode("marks").alias("mark"))
+    marks = marks.select("mark", "key1", F.min("key1").over(same).alias("low"), F.max("key1").over(same).alias("high"))
+    marks = staged(marks.where("low != high").select("mark", "key1"), "marks")  # few are shared
+
+    sizes = parts.groupBy("component").agg(F.count("*").alias("members"))
+    known = classes.select("key1", F.col("rep").alias("id"), "n").join(parts, "id", "left").join(sizes, "component", "left")
+    known = known.select("key1", "id", "n", F.coalesce("component", "id").alias("component"), F.coalesce("members", F.lit(1)).alias("members"))
+    by_size = same.orderBy("n")
+    placed = marks.join(known, "key1").select("*", F.lag("n").over(by_size).alias("smaller"), F.lead("n").over(by_size).alias("larger"))
+    placed = placed.where((100 * F.col("smaller") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("larger")))
+    placed = placed.select(
+        "id", "component", F.max(F.struct("members", "component")).over(same)["component"].alias("cell"),
+        F.min("component").over(same).alias("first"), F.max("component").over(same).alias("last"),
+    )
+    return placed.where("first != last").select("cell", "id", (F.col("component") != F.col("cell")).alias("asks")).distinct()
+
+
 def _links(meetings: DataFrame, texts: DataFrame, visit: Callable) -> DataFrame:
     """Links between texts that meet in a cell where at least one of them asks.
 
@@ -182,7 +263,8 @@ def _links(meetings: DataFrame, texts: DataFrame, visit: Callable) -> DataFrame:
 
     asking = dealt.where("asks").select("cell", F.explode(up_to("parts")).alias("part"), "turn", "id", "asks")
     asked = dealt.select("cell", "part", F.explode(up_to("turns")).alias("turn"), "id", F.lit(False).alias("asks"))
-    rows = asking.unionByName(asked).join(texts, "id")
+    rows = staged(asking.unionByName(asked), "meetings")  # with its size known, a short list of meetings spares a shuffle of all texts
+    rows = rows.join(texts, "id")
     keys = ["cell", "part", "turn"]
     rows = rows.repartition(*keys).sortWithinPartitions(*keys, F.desc("asks"))
     return rows.select(*keys, "id", "asks", "text").mapInArrow(visit, "a long, b long").where("a != b").distinct()

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 from reefcat.llm import jobs
@@ -15,7 +16,7 @@ from reefcat.llm.bpe import decode, encode
 from reefcat.llm.chat import ChatTemplate, format_conversations, read_back
 from reefcat.llm.decontamination import contamination
 from reefcat.llm.lines import remove_boilerplate
-from reefcat.llm.minhash import near_duplicates
+from reefcat.llm.minhash import CELL_BITS, near_duplicates, part_marks
 from reefcat.llm.repeats import remove_repeats
 from reefcat.llm.sharding import assign_shards
 from reefcat.llm.toxicity import toxicity_scores
@@ -72,6 +73,35 @@ def test_near_duplicates_equal_all_pairs(spark, n_words):
     assert all(r.kept == (r.id == r.component_id) for r in got.values())
 
 
+def test_near_duplicates_that_share_no_band_are_found(spark):
+    """A single band of many bins leaves out most links; the groups are those of all pairs all the same."""
+    rng, texts = random.Random(5), []
+    for size in (5, 6, 9, 10, 17, 40, 130, 260):
+        base = [f"s{size}w{k}" for k in range(size)]
+        texts.append(" ".join(base))
+        for changed in {size // 10, size // 9, size // 8, size // 5}:
+            texts.append(" ".join(base[changed:]))  # shorter at one end
+            texts.append(" ".join(base[changed:] + [f"s{size}x{rng.random()}" for _ in range(changed)]))
+    sets = [shingles(t, 2) for t in texts]
+    assert any(100 * len(a & b) == 80 * len(a | b) for a in sets for b in sets)
+    want = groups(sets, lambda a, b: 100 * len(a & b) >= 80 * len(a | b))
+    got = {r.id: r.component_id for r in near_duplicates(table(spark, texts), n_words=2, bands=1, rows=60).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
+@pytest.mark.parametrize("percent", [30, 80, 95, 100])
+def test_similar_sets_share_a_mark(percent):
+    rng = np.random.default_rng(percent)
+    weights = rng.integers(1, 41, 1 << CELL_BITS).astype(np.uint8)
+    for size in [*range(1, 40), *rng.integers(40, 3000, 60)]:
+        union = np.unique(rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
+        common = -(-percent * len(union) // 100)  # as few as similar sets can have
+        alone = rng.integers(0, len(union) - common + 1)
+        a, b = union[rng.permutation(len(union))[: common + alone]], None
+        b = np.concatenate([rng.permutation(a)[:common], np.setdiff1d(union, a)])
+        assert np.intersect1d(part_marks(np.sort(a), percent, weights), part_marks(np.sort(b), percent, weights)).size
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
