@@ -15,6 +15,10 @@ nothing: shingles are dealt into a fixed number of parts by their hash, and two
 shingles differ in at most d parts. So if each text orders its parts by one common rule and marks the first
 d + 1, similar texts share a mark (prefix filtering, over parts instead of single shingles). The rule puts
 parts of rare shingles first, so other texts seldom share one.
+
+Texts that share a mark by chance are told apart by their *outlines*, bitmaps of the parity of shingles per cell:
+two sets differ by at least as many shingles as their outlines differ in bits. So only texts that may well be
+similar are read again and compared.
 """
 
 from __future__ import annotations
@@ -40,7 +44,10 @@ VISITED, ASKING = 1000, 250
 # Shingles are weighed by the cell of a table that their hash falls into; those not seen often weigh most.
 CELL_BITS, RARE = 22, 40
 
-SIGNED = "id long, n long, key1 long, key2 long, bands array<long>, marks array<long>"
+SIGNED = "id long, n long, key1 long, key2 long, outline binary, bands array<long>"
+
+# Texts are looked up through a bitmap of their ids, in words of 64 bits; its size is bounded, whatever the number of texts.
+LOOKUP_BITS = 20
 
 
 def fast_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -108,59 +115,93 @@ def common_cells(texts: DataFrame, n_words: int, sample: int = 5000) -> tuple[np
     return counted["cell"].to_numpy(), np.minimum(1 - 4 * np.log2(share), RARE).astype(np.uint8)
 
 
-def _sign(
-    batches: Iterator[pa.RecordBatch], n_words: int, bands: int, rows: int, percent: int, common: tuple[np.ndarray, np.ndarray],
-) -> Iterator[pa.RecordBatch]:
+def outline(shingles: np.ndarray) -> bytes:
+    """The size of a set of 64-bit hashes, and a bit for each cell that tells whether it holds an odd number of them."""
+    n_cells = 1 << max(6, len(shingles).bit_length())
+    cells = np.bincount((shingles & np.uint64(n_cells - 1)).astype(np.int64), minlength=n_cells)
+    return np.append(np.uint64(len(shingles)), np.packbits((cells & 1).astype(np.uint8)).view(np.uint64)).tobytes()
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """False only if the sets of two outlines have a Jaccard similarity below ``percent``."""
+    sizes, (a, b) = int(a[0]) + int(b[0]), sorted((a[1:], b[1:]), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return (100 + percent) * int(np.bitwise_count(a ^ b).sum()) <= (100 - percent) * sizes
+
+
+def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have a Jaccard similarity of ``percent`` or more."""
+    small, large = sorted((a, b), key=len)
+    if not len(small) or 100 * len(small) < percent * len(large):
+        return False
+    at = np.searchsorted(large, small)
+    common = int(np.count_nonzero(large[np.minimum(at, len(large) - 1)] == small))
+    return 100 * common >= percent * (len(small) + len(large) - common)
+
+
+def _outlines(column: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(o, np.uint64) for o in column.to_pylist())
+
+
+def _sign(batches: Iterator[pa.RecordBatch], n_words: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     weights = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows) | np.uint64(1)
-    table = np.full(1 << CELL_BITS, RARE, np.uint8)
-    table[common[0]] = common[1]
-    marked: set[int] = set()
     for batch in batches:
-        sizes, keys, found, marks = [], [], [], []
+        sizes, keys, found, outlines = [], [], [], []
         for shingles in shingle_sets(batch.column("text"), n_words):
             sizes.append(len(shingles))
             keys.append((shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)))
+            outlines.append(outline(shingles))
             if len(shingles):
                 sketch = fast_sketch(shingles, bands * rows).reshape(bands, rows)
                 found.append(mix((mix(sketch) * weights).sum(1, dtype=np.uint64)).view(np.int64))
-            # Equal sets have equal marks, so a task gives them once.
-            new = len(shingles) > 0 and int(keys[-1][0]) not in marked
-            marks.append(part_marks(shingles, percent, table) if new else np.zeros(0, np.int64))
-            marked.add(int(keys[-1][0]))
         ends = np.cumsum([0, *(bands * (n > 0) for n in sizes)])
         flat = np.concatenate(found) if found else np.zeros(0, np.int64)
         keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
+                batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(outlines, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, marks)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *marks]))),
             ],
-            ["id", "n", "key1", "key2", "bands", "marks"],
+            ["id", "n", "key1", "key2", "outline", "bands"],
         )
     give_back_memory()
 
 
-def _visit(batches: Iterator[pa.RecordBatch], n_words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links between the texts that ask in a cell and all others there. Rows come cell by cell, asking ones first."""
+def _mark(batches: Iterator[pa.RecordBatch], n_words: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A row for each mark of each set; equal sets have equal marks, so a task gives them once."""
+    table = np.full(1 << CELL_BITS, RARE, np.uint8)
+    table[common[0]] = common[1]
+    marked: set[int] = set()
+    for batch in batches:
+        keys, marks = [], [np.zeros(0, np.int64)]
+        for shingles in shingle_sets(batch.column("text"), n_words):
+            key = int(shingles.sum(dtype=np.uint64).view(np.int64))
+            if len(shingles) and key not in marked:
+                marked.add(key)
+                keys.append(key)
+                marks.append(part_marks(shingles, percent, table))
+        owners = np.repeat(np.array(keys, np.int64), [len(m) for m in marks[1:]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(marks)), pa.array(owners)], ["mark", "key1"])
+    give_back_memory()
+
+
+def _visit(batches: Iterator[pa.RecordBatch], column: str, sets: Callable, similar: Callable) -> Iterator[pa.RecordBatch]:
+    """Links between the texts that ask in a cell and all others there. Rows come cell by cell, asking ones first.
+
+    ``sets`` reads what ``similar`` compares from ``column``.
+    """
     cell, asking = None, []
     for batch in batches:
         links: list[tuple[int, int]] = []
         cells = zip(*(batch.column(c).to_pylist() for c in ("cell", "part", "turn")), strict=True)
-        rows = zip(cells, batch.column("id").to_pylist(), batch.column("asks").to_pylist(), shingle_sets(batch.column("text"), n_words), strict=True)
-        for key, i, asks, shingles in rows:
+        rows = zip(cells, batch.column("id").to_pylist(), batch.column("asks").to_pylist(), sets(batch.column(column)), strict=True)
+        for key, i, asks, value in rows:
             if key != cell:
                 cell, asking = key, []
-            for other, known in asking:
-                small, large = sorted((known, shingles), key=len)
-                if 100 * len(small) < percent * len(large):
-                    continue
-                at = np.searchsorted(large, small)
-                common = int(np.count_nonzero(large[np.minimum(at, len(large) - 1)] == small))
-                if 100 * common >= percent * (len(small) + len(large) - common):
-                    links.append((other, i))
+            links += [(other, i) for other, known in asking if similar(known, value)]
             if asks:
-                asking.append((i, shingles))
+                asking.append((i, value))
         a, b = zip(*links, strict=True) if links else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
     give_back_memory()
@@ -188,8 +229,7 @@ def near_duplicates(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where("id is not null")
-    sign = partial(_sign, n_words=n_words, bands=bands, rows=rows, percent=percent, common=common_cells(texts, n_words))
-    signed = staged(texts.mapInArrow(sign, SIGNED), "signatures")
+    signed = staged(texts.mapInArrow(partial(_sign, n_words=n_words, bands=bands, rows=rows), SIGNED), "signatures")
     classes = signed.where("n > 0").groupBy("key1", "key2").agg(
         F.min("id").alias("rep"), F.min_by(F.struct("n", "bands"), "id").alias("of")
     )
@@ -203,12 +243,12 @@ def near_duplicates(
     met = shared.select("id", "n", F.explode(F.array("low", "high")).alias("cell")).distinct()
     met = met.join(classes.select(F.col("rep").alias("cell"), F.col("n").alias("m")), "cell")
     met = met.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select("cell", "id", (F.col("cell") == F.col("id")).alias("asks"))
-    visit = partial(_visit, n_words=n_words, percent=percent)
-    links = staged(_links(met, texts, visit), "links")
+    links = _linked(met, signed, texts, n_words, percent)
 
     parts = staged(connected_components(links, "a", "b"), "parts")
-    left = staged(_left_to_compare(signed, classes, parts, percent), "left")
-    more = staged(_links(left, texts, visit), "links")
+    marks = texts.mapInArrow(partial(_mark, n_words=n_words, percent=percent, common=common_cells(texts, n_words)), "mark long, key1 long")
+    left = staged(_left_to_compare(marks, classes, parts, percent), "left")
+    more = _linked(left, signed, texts, n_words, percent)
 
     groups = connected_components(links.unionByName(more), "a", "b")
     members = classes.join(groups, classes.rep == groups.id, "left").select(
@@ -226,13 +266,12 @@ def near_duplicates(
     return found.unionByName(nameless)
 
 
-def _left_to_compare(signed: DataFrame, classes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def _left_to_compare(marks: DataFrame, classes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Meetings for all representatives of different components that share a mark and can be similar by their sizes.
 
     Where a mark is shared by several components, its texts meet in the largest one, and those from outside it ask.
     """
     same = Window.partitionBy("mark")
-    marks = signed.select("key1", F.explode("marks").alias("mark"))
     marks = marks.select("mark", "key1", F.min("key1").over(same).alias("low"), F.max("key1").over(same).alias("high"))
     marks = staged(marks.where("low != high").select("mark", "key1"), "marks")  # few are shared
 
@@ -249,8 +288,25 @@ def _left_to_compare(signed: DataFrame, classes: DataFrame, parts: DataFrame, pe
     return placed.where("first != last").select("cell", "id", (F.col("component") != F.col("cell")).alias("asks")).distinct()
 
 
+def _linked(meetings: DataFrame, signed: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Links between similar texts that meet: those whose outlines allow it are compared by their full shingle sets."""
+    glance = partial(_visit, column="outline", sets=_outlines, similar=partial(may_be_similar, percent=percent))
+    confirm = partial(_visit, column="text", sets=partial(shingle_sets, n_words=n_words), similar=partial(are_similar, percent=percent))
+    close = staged(_links(meetings, signed.select("id", "outline"), glance), "close")
+    close = close.select(F.col("a").alias("cell"), F.explode(F.array("a", "b")).alias("id")).distinct()
+    return staged(_links(close.withColumn("asks", F.col("cell") == F.col("id")), texts, confirm), "links")
+
+
+def _may_be_in(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``wanted``, and few others, without a shuffle of ``texts``."""
+    word = F.shiftrightunsigned(F.xxhash64("id"), 64 - LOOKUP_BITS).alias("word")
+    bit = F.xxhash64("id").bitwiseAND(F.lit(63)).cast("int")
+    words = wanted.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return texts.select("*", word).join(F.broadcast(words), "word").where(F.getbit("bits", bit) == 1).select(texts.columns)
+
+
 def _links(meetings: DataFrame, texts: DataFrame, visit: Callable) -> DataFrame:
-    """Links between texts that meet in a cell where at least one of them asks.
+    """Links that ``visit`` finds between texts that meet in a cell where at least one of them asks.
 
     Cells are split so that a task holds no more than ``ASKING`` texts: each part of a cell's texts meets each
     turn of its asking ones.
@@ -263,8 +319,8 @@ def _links(meetings: DataFrame, texts: DataFrame, visit: Callable) -> DataFrame:
 
     asking = dealt.where("asks").select("cell", F.explode(up_to("parts")).alias("part"), "turn", "id", "asks")
     asked = dealt.select("cell", "part", F.explode(up_to("turns")).alias("turn"), "id", F.lit(False).alias("asks"))
-    rows = staged(asking.unionByName(asked), "meetings")  # with its size known, a short list of meetings spares a shuffle of all texts
-    rows = rows.join(texts, "id")
+    rows = staged(asking.unionByName(asked), "meetings")
+    rows = rows.join(_may_be_in(texts, rows), "id")
     keys = ["cell", "part", "turn"]
     rows = rows.repartition(*keys).sortWithinPartitions(*keys, F.desc("asks"))
-    return rows.select(*keys, "id", "asks", "text").mapInArrow(visit, "a long, b long").where("a != b").distinct()
+    return rows.select(*keys, *texts.columns, "asks").mapInArrow(visit, "a long, b long").where("a != b").distinct()

@@ -16,7 +16,7 @@ from reefcat.llm.bpe import decode, encode
 from reefcat.llm.chat import ChatTemplate, format_conversations, read_back
 from reefcat.llm.decontamination import contamination
 from reefcat.llm.lines import remove_boilerplate
-from reefcat.llm.minhash import CELL_BITS, near_duplicates, part_marks
+from reefcat.llm.minhash import CELL_BITS, _may_be_in, may_be_similar, near_duplicates, outline, part_marks
 from reefcat.llm.repeats import remove_repeats
 from reefcat.llm.sharding import assign_shards
 from reefcat.llm.toxicity import toxicity_scores
@@ -102,6 +102,28 @@ def test_similar_sets_share_a_mark(percent):
         assert np.intersect1d(part_marks(np.sort(a), percent, weights), part_marks(np.sort(b), percent, weights)).size
 
 
+@pytest.mark.parametrize("percent", [30, 80, 95, 100])
+def test_outlines_allow_every_similar_pair_and_few_others(percent):
+    rng, others = np.random.default_rng(percent), 0
+    for size in [*range(1, 40), *rng.integers(40, 3000, 60)]:
+        union = np.unique(rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2) + rng.integers(0, 2, size, np.uint64))
+        alone = rng.integers(0, len(union) - -(-percent * len(union) // 100) + 1)
+        a, b, c = union[alone:], union[: len(union) - (len(union) * (100 - percent) // 100 - alone)], rng.integers(0, 1 << 63, size, np.uint64)
+        a, b, c = (np.frombuffer(outline(s), np.uint64) for s in (a, b, c))
+        assert may_be_similar(a, b, percent) and may_be_similar(b, a, percent)
+        others += size > 40 and may_be_similar(a, c, percent)
+    assert others == 0 or percent == 30
+
+
+def test_texts_are_looked_up_without_a_shuffle_of_all(spark):
+    texts = spark.range(20_000).selectExpr("id - 10000 AS id", "'text' AS text")
+    wanted = texts.where("id % 100 = 0")
+    found = _may_be_in(texts, wanted.unionByName(wanted))
+    assert found.join(wanted, "id", "left_semi").count() == 200 and found.count() < 220
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
