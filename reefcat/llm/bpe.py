@@ -12,7 +12,6 @@ import hashlib
 import json
 import os
 import pickle
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,7 +27,8 @@ from reefcat.operators.common import ship_to_executors
 
 ship_to_executors(__name__)
 
-# About this many bytes of chunks and words are remembered by a task; beyond it the memory starts anew.
+# A task remembers about this many bytes of chunks, and as many of words. Beyond it, chunks are forgotten, and so are
+# the words that have not been met for long.
 REMEMBERED_BYTES = 64 << 20
 
 # The library needs about a hundred bytes for each token it returns, so it gets this much text at a time.
@@ -44,7 +44,16 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 # other than those of the Unicode spaces (U+0085, U+00A0, U+1680, U+2000 to U+205F, U+3000).
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = _VISIBLE[0xC3:0xE0] = _VISIBLE[0xE4:0xF5] = True
-_WORD_START = re.compile(rb"(?= [\x21-\x7e\xc3-\xdf\xe4-\xf4])")
+
+# ASCII letters, digits, other visible characters and white space. A word ends wherever one of the first three is followed by
+# another kind, but for an apostrophe, as it may begin an ending like "'s".
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[0x21:0x7F] = 3
+_KINDS[0x30:0x3A] = 2
+_KINDS[0x41:0x5B] = _KINDS[0x61:0x7B] = 1
+_KINDS[[9, 10, 11, 12, 13, 32]] = 4
+_ENDS = np.where(_KINDS == 4, 0, _KINDS)
+_ENDS[ord("'")] = 0
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
@@ -130,16 +139,33 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return places[data[places] & 0xC0 != 0x80]  # never inside a character
 
 
+def _spaced_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where a space begins a word, as a visible character of the same text follows; texts end at ``bounds``."""
+    last = np.zeros(len(data) + 1, bool)
+    last[bounds - 1] = True
+    return np.flatnonzero((data[:-1] == 32) & _VISIBLE[data[1:]] & ~last[: len(data) - 1])
+
+
+def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """``bounds`` and all places between them where words are sure to begin, whatever stands around them."""
+    ends, kinds = _ENDS[data[:-1]], _KINDS[data[1:]]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = (ends != 0) & (kinds != 0) & (ends != kinds)
+    begins[_spaced_words(data, bounds)] = begins[bounds] = True
+    return np.flatnonzero(begins)
+
+
 class _Memory:
     """Tokens of the chunks that a task has met, and of the words in them."""
 
     def __init__(self, encoder: _Encoder) -> None:
-        self.encoder, self.known, self.words, self.size = encoder, {}, {}, 0
+        self.encoder, self.known, self.size = encoder, {}, 0
+        self.words, self.older_words = {}, {}
 
     def tokens(self, chunks: list[bytes]) -> list[np.ndarray]:
         """The tokens of each chunk by itself; only new ones are encoded."""
         if self.size > REMEMBERED_BYTES:
-            self.known, self.words, self.size = {}, {}, 0
+            self.known, self.size = {}, 0
         names = [hashlib.blake2b(c, digest_size=16).digest() for c in chunks]
         new = {n: c for n, c in zip(names, chunks, strict=True) if n not in self.known}
         for name, ids in zip(new, self._encoded([*new.values()]), strict=True):
@@ -149,15 +175,35 @@ class _Memory:
 
     def _encoded(self, chunks: list[bytes]) -> list[np.ndarray]:
         """Chunks are put together from words, as the library takes most of the time and words come again and again."""
-        split = [_WORD_START.split(c) for c in chunks]
-        new = {word for words in split for word in words}.difference(self.words)
-        self.size += 250 * len(new)
-        together = [word for word in new if _WORD_START.match(word)]
+        if not chunks:
+            return []
+        raw, bounds = b"".join(chunks), np.cumsum([0, *map(len, chunks)])
+        places = _word_bounds(np.frombuffer(raw, np.uint8), bounds)
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(raw)]).dictionary_encode()
+        found = self._tokens_of_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        lengths, at = np.fromiter(map(len, found), np.int64, len(found)) // 4, words.indices.to_numpy()
+        ids = gather_runs(np.frombuffer(b"".join(found), np.int32), (np.cumsum(lengths) - lengths)[at], lengths[at])
+        ends = np.append(0, np.cumsum(lengths[at]))[np.searchsorted(places, bounds)]
+        return [ids[a:b].copy() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _tokens_of_words(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of distinct words, each as the bytes of its ids."""
+        if 250 * len(self.words) > REMEMBERED_BYTES:
+            self.words, self.older_words = {}, self.words
+        new = []
+        for word in words:
+            if word not in self.words:
+                ids = self.older_words.get(word)
+                if ids is None:
+                    new.append(word)
+                else:
+                    self.words[word] = ids
+        together = [word for word in new if word[0] == 32 and len(word) > 1 and _VISIBLE[word[1]]]
         for first, last in slices(np.cumsum([0, *map(len, together)]), TEXT_BYTES):
             self._remember_together(together[first:last])
-        alone = list(new.difference(self.words))
+        alone = [word for word in new if word not in self.words]
         self.words |= zip(alone, (ids.tobytes() for ids in self.encoder.whole(alone)), strict=True)
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
+        return [self.words[word] for word in words]
 
     def _remember_together(self, words: list[bytes]) -> None:
         """Encode words as one text, which is faster, and deal out its tokens, if none belongs to two words."""
@@ -177,7 +223,7 @@ class _Memory:
             return encoder.whole(texts)
         places = np.unique(np.concatenate([_cuts(data), bounds]))
         chunks = self.tokens([raw[a:b] for a, b in zip(places[:-1], places[1:], strict=True)])
-        words = np.flatnonzero((data[:-1] == 32) & _VISIBLE[data[1:]])
+        words = _spaced_words(data, bounds)
         # A word that begins with the last byte of a chunk can't be told there.
         first = np.append(words, len(data))[np.searchsorted(words, places[:-1])]
         last = np.append(-1, words)[np.searchsorted(words, places[1:] - 1)]
@@ -217,7 +263,7 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast, decoded: bool
     memory = _Memory(pickle.loads(encoder.value))
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        for first, last in slices(offsets, TEXT_BYTES):
+        for first, last in slices(offsets):
             bounds = offsets[first : last + 1]
             ids = memory.encode(data[bounds[0] : bounds[-1]], bounds - bounds[0])
             ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())

@@ -47,3 +47,28 @@ def test_shared_chunks_are_encoded_once(definition, monkeypatch):
     shifted = b"something else first " + passage
     memory.encode(np.frombuffer(shifted, np.uint8), np.array([0, len(shifted)]))
     assert before > 50 and len(memory.known) - before < 5
+
+
+def _encoded_bytes(memory: bpe._Memory, texts: list[bytes]) -> int:
+    """How many bytes the library gets while ``texts`` are encoded, one after the other."""
+    given, whole = [], memory.encoder.whole
+    memory.encoder.whole = lambda parts: given.extend(map(len, parts)) or whole(parts)
+    for text in texts:
+        memory.encode(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    return sum(given)
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(definition):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefg", k=8)) for _ in range(2000)]
+    texts = [f"{end} ".join(words).encode() for end in ("", ",", ".", ":", ".\n", "'s", "|")]
+    assert _encoded_bytes(bpe._Memory(bpe._Encoder(definition)), texts) < 1.2 * len(texts[0])
+
+
+def test_frequent_words_stay_known_when_memory_is_full(definition, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 250 * 3000)
+    rng = random.Random(9)
+    frequent = ["".join(rng.choices("abcdefg", k=8)) for _ in range(2000)]
+    rare = [["".join(rng.choices("hijklmn", k=8)) for _ in range(500)] for _ in range(20)]
+    texts = [" ".join(rng.sample(frequent, 2000) + part).encode() for part in rare]
+    assert _encoded_bytes(bpe._Memory(bpe._Encoder(definition)), texts) < 1.2 * 9 * (2000 + 20 * 500)
